@@ -73,8 +73,12 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
                     "consumption", "reason"))
 
 
-def enrich(readings: DataFrame, batch_id: int = -1, tz: str = HOME_TZ) -> DataFrame:
-    """Add calendar parts of ``start_ts`` in ``tz``, mean power and the batch id."""
+def enrich(readings: DataFrame, batch_id: int = -1, tz: str = HOME_TZ,
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add calendar parts of ``start_ts`` in ``tz``, mean power and the batch id.
+
+    Returns the silver columns, plus ``keep`` columns of the input.
+    """
     parts = local_parts(F.col("start_ts"), tz)
     return (readings
             .withColumn("year", parts["year"])
@@ -83,7 +87,7 @@ def enrich(readings: DataFrame, batch_id: int = -1, tz: str = HOME_TZ) -> DataFr
             .withColumn("power", mean_power_kw(F.col("consumption"), F.col("start_ts"),
                                                F.col("end_ts")))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .select(*SILVER_COLUMNS))
+            .select(*SILVER_COLUMNS, *keep))
 
 
 def first_delivery(readings: DataFrame) -> DataFrame:
