@@ -37,18 +37,24 @@ def page_readings(bronze: DataFrame) -> DataFrame:
     ``start_ts``/``end_ts`` are offset-aware text turned into instants (null
     when missing or unparseable). Null, malformed, null-node and empty pages
     give nothing.
+
+    Each payload is parsed and typed exactly once: the nodes are typed inside
+    one ``transform`` and turned into rows by ``inline_outer``. A plain
+    ``explode`` would make the optimizer infer a non-empty filter on the
+    parsed array and evaluate the parse a second time below it.
     """
-    nodes = (parse_pages(bronze)
-             .select("file_name", "meter_id", "ingest_time", F.explode("page.nodes").alias("n")))
-    return nodes.select(
-        "file_name", "meter_id", "ingest_time",
-        parse_offset_time(F.col("n.from")).alias("start_ts"),
-        parse_offset_time(F.col("n.to")).alias("end_ts"),
-        F.col("n.consumption").alias("consumption"),
-        F.col("n.consumptionUnit").alias("unit"),
-        F.col("n.cost").alias("cost"),
-        F.col("n.currency").alias("currency"),
-    )
+    def typed(n):
+        return F.struct(F.lit(True).alias("is_node"),
+                        parse_offset_time(n["from"]).alias("start_ts"),
+                        parse_offset_time(n["to"]).alias("end_ts"),
+                        n["consumption"].alias("consumption"),
+                        n["consumptionUnit"].alias("unit"),
+                        n["cost"].alias("cost"),
+                        n["currency"].alias("currency"))
+
+    nodes = F.transform(F.from_json("consumption", METER_PAYLOAD)["nodes"], typed)
+    rows = bronze.select("file_name", "meter_id", "ingest_time", F.inline_outer(nodes))
+    return rows.where(F.col("is_node").isNotNull()).drop("is_node")
 
 
 def reject_reason() -> F.Column:

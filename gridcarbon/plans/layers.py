@@ -29,9 +29,14 @@ def silver_production(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def generation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Silver production of generation codes only."""
-    return production.generation_only(silver_production(spark, base_dir),
-                                      read_table(spark, base_dir, "series_codes"))
+    """Silver production of generation codes only.
+
+    The code filter runs on the points before the per-point reduce, so load,
+    price and forecast series never reach the shuffle.
+    """
+    points = production.generation_only(production_points(spark, base_dir),
+                                        read_table(spark, base_dir, "series_codes"))
+    return production.latest_points(points)
 
 
 def bronze_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
