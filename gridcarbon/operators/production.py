@@ -67,6 +67,18 @@ def latest_points(points: DataFrame, batch_id: int = -1) -> DataFrame:
             .select(*SILVER_COLUMNS))
 
 
+def latest_values(points: DataFrame, batch_id: int = -1) -> DataFrame:
+    """Like ``latest_points`` but keeps only the key, production and ingest time.
+
+    The winner is the same; reports use this narrow form so the landing
+    metadata never travels through the shuffle.
+    """
+    narrow = points.select(*POINT_KEY, "production", "ingest_time")
+    order = [F.col("ingest_time"), F.col("production")]
+    return (one_per_key(narrow, POINT_KEY, order, keep="max")
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+
 def earliest_points(points: DataFrame) -> DataFrame:
     """One row per point: the earliest landing wins; ties keep the larger production."""
     order = [F.col("ingest_time"), F.col("production").isNull(), -F.col("production")]

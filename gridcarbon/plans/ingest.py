@@ -83,8 +83,8 @@ def _split_loads(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 def production_update_if_newer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing points updated from a later load only where it is strictly newer."""
     early, late = _split_loads(spark, base_dir)
-    target = production.latest_points(early).select(*_POINT_COLUMNS)
-    source = production.latest_points(late).select(*_POINT_COLUMNS)
+    target = production.latest_values(early).select(*_POINT_COLUMNS)
+    source = production.latest_values(late).select(*_POINT_COLUMNS)
     return merge.update_if_newer(target, source, production.POINT_KEY, "ingest_time") \
         .select(*_POINT_COLUMNS)
 
@@ -92,7 +92,7 @@ def production_update_if_newer(spark: SparkSession, base_dir: str) -> DataFrame:
 def production_insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing points kept; points of a later load added only for new keys."""
     early, late = _split_loads(spark, base_dir)
-    target = production.latest_points(early).select(*_POINT_COLUMNS)
+    target = production.latest_values(early).select(*_POINT_COLUMNS)
     source = late.select(*_POINT_COLUMNS)
     order = [F.col("ingest_time"), F.col("production").isNull(), -F.col("production")]
     return merge.insert_if_absent(target, source, production.POINT_KEY, order) \
@@ -102,15 +102,15 @@ def production_insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame
 def production_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """A later load merged into existing points: latest version wins, existing row wins ties."""
     early, late = _split_loads(spark, base_dir)
-    target = production.latest_points(early).select(*_POINT_COLUMNS)
-    source = production.latest_points(late).select(*_POINT_COLUMNS)
+    target = production.latest_values(early).select(*_POINT_COLUMNS)
+    source = production.latest_values(late).select(*_POINT_COLUMNS)
     return merge.upsert_latest(target, source, production.POINT_KEY, "ingest_time") \
         .select(*_POINT_COLUMNS)
 
 
 def label_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver production labelled with the kind and name of its series code."""
-    labelled = production.label_series(layers.silver_production(spark, base_dir),
+    labelled = production.label_series(layers.silver_values(spark, base_dir),
                                        read_table(spark, base_dir, "series_codes"))
     return labelled.select("filter_code", "region", "resolution", "ts", "production",
                            "kind", "label")
@@ -118,5 +118,5 @@ def label_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snap_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production times rounded to the nearest 360 seconds."""
-    return production.snap_timestamps(layers.silver_production(spark, base_dir), 360) \
+    return production.snap_timestamps(layers.silver_values(spark, base_dir), 360) \
         .select("filter_code", "region", "resolution", "ts", "snapped_ts", "production")

@@ -28,15 +28,20 @@ def silver_production(spark: SparkSession, base_dir: str) -> DataFrame:
     return production.latest_points(production_points(spark, base_dir))
 
 
+def silver_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver production narrowed to key, production, ingest time and batch id."""
+    return production.latest_values(production_points(spark, base_dir))
+
+
 def generation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Silver production of generation codes only.
+    """Silver production values of generation codes only.
 
     The code filter runs on the points before the per-point reduce, so load,
     price and forecast series never reach the shuffle.
     """
     points = production.generation_only(production_points(spark, base_dir),
                                         read_table(spark, base_dir, "series_codes"))
-    return production.latest_points(points)
+    return production.latest_values(points)
 
 
 def bronze_consumption(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -145,7 +145,7 @@ def generation_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and event-time span contributed by each load of silver production."""
-    return reports.load_history(layers.silver_production(spark, base_dir))
+    return reports.load_history(layers.silver_values(spark, base_dir))
 
 
 def revised_production_points(spark: SparkSession, base_dir: str) -> DataFrame:
