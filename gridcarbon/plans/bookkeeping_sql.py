@@ -5,7 +5,7 @@ from gridcarbon.plans.common_sql import (BRONZE_PRODUCTION, FACTOR_HISTORY, SILV
 
 _CHUNKS = """
 chunks AS (
-  SELECT filter_code, region, resolution, make_timestamp(ms * 1000)::TIMESTAMPTZ AS chunk_start,
+  SELECT filter_code, region, resolution, timezone('UTC', make_timestamp(ms * 1000)) AS chunk_start,
          min(fetched_at) AS first_seen
   FROM (SELECT filter_code, region, resolution, fetched_at, unnest(timestamps) AS ms
         FROM chunk_index)

@@ -10,8 +10,8 @@ BRONZE_PRODUCTION = """
 bronze_production AS (
   SELECT file_name,
          parts[1] AS filter_code, parts[2] AS region, parts[3] AS resolution,
-         coalesce(try_strptime(parts[4], '%Y%m%dT%H%M%S'),
-                  try_strptime(parts[4], '%Y-%m-%dT%H:%M:%S'))::TIMESTAMPTZ AS chunk_start,
+         timezone('UTC', coalesce(try_strptime(parts[4], '%Y%m%dT%H%M%S'),
+                                  try_strptime(parts[4], '%Y-%m-%dT%H:%M:%S'))) AS chunk_start,
          meta_data, series, _rescued_data, ingest_time
   FROM (SELECT *, string_split(url_decode(regexp_extract(file_name, '[^/]*$')), '_') AS parts
         FROM grid_chunks)
@@ -20,7 +20,7 @@ bronze_production AS (
 PRODUCTION_POINTS = BRONZE_PRODUCTION + """,
 production_points AS (
   SELECT filter_code, region, resolution,
-         make_timestamp(try_cast(pair[1] AS BIGINT) * 1000)::TIMESTAMPTZ AS ts,
+         timezone('UTC', make_timestamp(try_cast(pair[1] AS BIGINT) * 1000)) AS ts,
          CASE WHEN isnan(try_cast(pair[2] AS DOUBLE)) THEN NULL
               ELSE try_cast(pair[2] AS DOUBLE) END AS production,
          chunk_start, meta_data, _rescued_data, ingest_time

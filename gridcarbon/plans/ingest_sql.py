@@ -136,7 +136,7 @@ FROM silver_production p LEFT JOIN series_codes c ON p.filter_code = c.filter_co
 
 SNAP_TIMESTAMPS = "WITH" + SILVER_PRODUCTION + """
 SELECT filter_code, region, resolution, ts,
-       make_timestamp(CAST(floor((epoch_us(ts) + 180000000) / 360000000) AS BIGINT)
-                      * 360000000)::TIMESTAMPTZ AS snapped_ts,
+       timezone('UTC', make_timestamp(CAST(floor((epoch_us(ts) + 180000000) / 360000000)
+                                           AS BIGINT) * 360000000)) AS snapped_ts,
        production
 FROM silver_production"""
