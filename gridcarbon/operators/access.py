@@ -16,6 +16,18 @@ def granted_meters(grants: DataFrame, consumer: str) -> DataFrame:
             .select("meter_id").distinct())
 
 
+def masked_readings(readings: DataFrame, grants: DataFrame, consumer: str,
+                    salt: str) -> DataFrame:
+    """Readings of the meters granted to ``consumer``, with meter ids replaced by salted hashes.
+
+    The same salt gives the same pseudonym for a meter, so a consumer can
+    follow one home over time without learning its id.
+    """
+    allowed = readings.join(granted_meters(grants, consumer), "meter_id", "left_semi")
+    pseudonym = F.sha2(F.concat(F.lit(salt), F.col("meter_id")), 256)
+    return allowed.withColumn("meter_id", pseudonym)
+
+
 def restricted_daily_consumption(readings: DataFrame, meters: DataFrame, grants: DataFrame,
                                  consumer: str, min_group: int = 3,
                                  tz: str = HOME_TZ) -> DataFrame:

@@ -24,6 +24,17 @@ def changes_to_bronze(changes: DataFrame) -> DataFrame:
                           "effective_date", "ingest_time")
 
 
+def open_validity(changes: DataFrame, on=None) -> DataFrame:
+    """Mark newly entered factor rows valid from ``on`` (default today) to the open end, active.
+
+    For factor lists that carry no effective date of their own.
+    """
+    start = F.current_date() if on is None else F.lit(on).cast("date")
+    return (changes.withColumn("valid_from", start)
+            .withColumn("valid_to", F.lit(OPEN_END).cast("date"))
+            .withColumn("is_active", F.lit(True)))
+
+
 def scd2_history(bronze: DataFrame, batch_id: int = -1) -> DataFrame:
     """Type-2 history: one version per change, half-open validity, one active version per code.
 

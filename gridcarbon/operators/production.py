@@ -21,6 +21,16 @@ SILVER_COLUMNS = ["filter_code", "region", "resolution", "ts", "production",
                   "chunk_start", "meta_data", "_rescued_data", "ingest_time", "batch_id"]
 
 
+def stamp_ingest_time(df: DataFrame, at=None) -> DataFrame:
+    """Set ``ingest_time`` to the load's time (``at``, or the current timestamp).
+
+    All rows of one load share it; it is the version later merges compare.
+    Passing ``at`` makes a load repeatable.
+    """
+    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    return df.withColumn("ingest_time", stamp)
+
+
 def chunks_to_bronze(landed: DataFrame) -> DataFrame:
     """Tag landed chunk files with series code, region, resolution and chunk start.
 

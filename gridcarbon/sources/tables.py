@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread_thin_scan(df) if name in PAYLOAD_TABLES else df
 
 
+def read_factor_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Hand-maintained emission factors from CSV (with a header) or JSON lines.
+
+    Columns: powerplant_id, powerplant_name, g_per_kwh, effective_date, ingest_time; read with
+    the fixed schema, so a mistyped value becomes null instead of changing the column type.
+    """
+    reader = spark.read.schema(TABLES["factor_changes"]).option("mode", "PERMISSIVE")
+    if fmt == "csv":
+        return reader.option("header", "true").csv(path)
+    if fmt == "json":
+        return reader.json(path)
+    raise ValueError(f"unsupported factor file format {fmt!r}; use 'csv' or 'json'")
+
+
 def spread_thin_scan(df: DataFrame) -> DataFrame:
     """Round-robin rows over all cores when the scan yields fewer tasks than cores.
 

@@ -319,3 +319,50 @@ def test_factor_codes_unknown_to_production_are_kept_apart(spark, tmp_path):
     assert {r["powerplant_id"] for r in ingest.active_factors(spark, base).collect()} == \
         {"1223", "4071", "4067", "9999"}
     assert emissions.emissions_per_source(spark, base).count() == 9
+
+
+def test_masked_readings_hide_ids(spark, tmp_path):
+    from gridcarbon.operators import access
+    from gridcarbon.plans import layers
+    readings = [node("2024-01-01T10:00:00Z", "2024-01-01T11:00:00Z", 1.0, 0.2)]
+    pages = [page(m, readings, utc(2024, 1, 2), f"{m}.json") for m in ["a", "b"]]
+    base = write_tables(spark, str(tmp_path), {"meter_pages": pages,
+                                               "access_grants": [("billing", "a")]})
+    grants = spark.read.parquet(f"{base}/access_grants.parquet")
+    masked = access.masked_readings(layers.silver_consumption(spark, base), grants, "Billing",
+                                    "made-up-salt").collect()
+    assert len(masked) == 1 and masked[0]["meter_id"] not in ("a", "b")
+    assert len(masked[0]["meter_id"]) == 64
+
+
+def test_stamp_and_open_validity(spark):
+    from gridcarbon.operators import factors, production
+    df = spark.createDataFrame([("4071", "gas", 400.0)], "powerplant_id string, "
+                               "powerplant_name string, g_per_kwh double")
+    [row] = factors.open_validity(production.stamp_ingest_time(df, utc(2024, 5, 1)),
+                                  dt.date(2024, 5, 1)).collect()
+    assert row["ingest_time"] == dt.datetime(2024, 5, 1)
+    assert (row["valid_from"], row["valid_to"], row["is_active"]) == \
+        (dt.date(2024, 5, 1), dt.date(9999, 1, 1), True)
+
+
+def test_factor_file_and_corrupt_landing_lines(spark, tmp_path):
+    from gridcarbon.sources.schemas import METER_PAGE
+    from gridcarbon.sources.tables import read_factor_file
+    from gridcarbon.streaming.landing import read_landing
+    csv = tmp_path / "factors.csv"
+    csv.write_text("powerplant_id,powerplant_name,g_per_kwh,effective_date,ingest_time\n"
+                   "4071,natural gas,400,2024-01-01,2024-01-02T00:00:00Z\n"
+                   "4068,solar,not-a-number,2024-01-01,2024-01-02T00:00:00Z\n")
+    rows = {r["powerplant_id"]: r["g_per_kwh"] for r in
+            read_factor_file(spark, str(csv)).collect()}
+    assert rows == {"4071": 400.0, "4068": None}
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A made-up broken landed line next to a good one.
+    (landing / "a.json").write_text('{"file_name":"p1","id":"m1","consumption":"{}",'
+                                    '"ingest_time":"2024-01-02T00:00:00.000000Z"}\n'
+                                    '{"file_name":"p2","id":\n')
+    got = read_landing(spark, str(landing), METER_PAGE, keep_corrupt=True).collect()
+    assert sorted((r["file_name"] or "", r["_corrupt_record"] is not None) for r in got) == \
+        [("", True), ("p1", False)]
