@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gridcarbon.codes import HOME_TZ
 from gridcarbon.functions.energy import norm_key
 from gridcarbon.functions.timefns import local_date
+from gridcarbon.operators.attribution import MAX_BROADCAST_METERS
+from gridcarbon.sources.tables import bounded_broadcast
 
 
 def granted_meters(grants: DataFrame, consumer: str) -> DataFrame:
@@ -39,7 +41,7 @@ def restricted_daily_consumption(readings: DataFrame, meters: DataFrame, grants:
     """
     allowed = readings.join(granted_meters(grants, consumer), "meter_id", "left_semi")
     zones = meters.select("meter_id", norm_key(F.col("zone")).alias("zone"))
-    placed = allowed.join(zones, "meter_id", "left")
+    placed = allowed.join(bounded_broadcast(zones, MAX_BROADCAST_METERS), "meter_id", "left")
     return (placed.groupBy("zone", local_date(F.col("start_ts"), tz).alias("day"))
             .agg(F.count_distinct("meter_id").alias("meters"),
                  F.sum("consumption").alias("consumption"))

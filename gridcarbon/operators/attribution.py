@@ -12,18 +12,17 @@ from gridcarbon.functions.energy import norm_key
 from gridcarbon.functions.timefns import floor_to_grid, local_parts, seconds_between
 from gridcarbon.sources.tables import bounded_broadcast
 
-# Meter registries larger than this are joined with a shuffle instead of broadcast.
-MAX_BROADCAST_METERS = 2_000_000
+# Meter registries larger than this (about 50 MB of ids and zones) are joined
+# with a shuffle instead of broadcast.
+MAX_BROADCAST_METERS = 500_000
 
 
-def split_to_slots(readings: DataFrame, energy: str = "consumption",
-                   slot_seconds: int = 3600) -> DataFrame:
-    """Split each reading's energy across the grid slots it overlaps, by overlap share.
+def split_parts(readings: DataFrame, energy: str = "consumption",
+                slot_seconds: int = 3600) -> DataFrame:
+    """Each reading's share of energy in every grid slot it overlaps (one row per pair).
 
-    Readings with null energy or a non-positive length are left out. Returns
-    one row per (meter_id, slot_ts) with the summed ``kwh``; per meter the
-    sum of ``kwh`` equals the energy of the included readings. The explode is
-    narrow (a few slots per reading) and the sum is combined map-side.
+    Readings with null energy or a non-positive length are left out. The
+    explode is narrow: a reading yields as many rows as slots it touches.
     """
     start, end = F.col("start_ts"), F.col("end_ts")
     step = F.expr(f"INTERVAL {slot_seconds} SECONDS")
@@ -37,7 +36,18 @@ def split_to_slots(readings: DataFrame, energy: str = "consumption",
     overlap = seconds_between(F.greatest(F.col("s"), F.col("slot_ts")),
                               F.least(F.col("e"), slot_end))
     share = F.col("energy") * overlap / seconds_between(F.col("s"), F.col("e"))
-    return slots.groupBy("meter_id", "slot_ts").agg(F.sum(share).alias("kwh"))
+    return slots.select("meter_id", "slot_ts", share.alias("kwh"))
+
+
+def split_to_slots(readings: DataFrame, energy: str = "consumption",
+                   slot_seconds: int = 3600) -> DataFrame:
+    """Energy per (meter_id, slot_ts), split from readings in proportion to overlap.
+
+    Per meter the sum of ``kwh`` equals the energy of the included readings;
+    the sum is combined map-side before its shuffle.
+    """
+    return (split_parts(readings, energy, slot_seconds)
+            .groupBy("meter_id", "slot_ts").agg(F.sum("kwh").alias("kwh")))
 
 
 def meter_places(meters: DataFrame) -> DataFrame:
@@ -67,12 +77,14 @@ def attach_intensity(slots: DataFrame, intensity: DataFrame, place: str,
 
 
 def monthly_attribution(slots: DataFrame, models: dict[str, str], tz: str = HOME_TZ,
-                        energy_out: str = "kwh") -> DataFrame:
+                        energy_out: str = "kwh", carry: Sequence[str] = ()) -> DataFrame:
     """Per meter and local month: energy, grams per model and unattributed energy.
 
     ``models`` maps an intensity column to the output prefix. For each model,
     ``{prefix}emissions`` sums ``kwh * intensity`` over slots with an
     intensity; ``{prefix}unattributed`` sums the other slots' energy.
+    ``carry`` names columns that depend on the meter only (such as its zone);
+    they are kept as grouping columns, which saves joining the registry again.
     """
     parts = local_parts(F.col("slot_ts"), tz)
     kwh = F.col("kwh")
@@ -83,5 +95,5 @@ def monthly_attribution(slots: DataFrame, models: dict[str, str], tz: str = HOME
         aggs.append(F.coalesce(F.sum(F.when(~has, kwh)), F.lit(0.0))
                     .alias(f"{prefix}unattributed"))
     return (slots.withColumn("year", parts["year"]).withColumn("month", parts["month"])
-            .groupBy("meter_id", "year", "month").agg(*aggs))
+            .groupBy("meter_id", *carry, "year", "month").agg(*aggs))
 

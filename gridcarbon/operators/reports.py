@@ -7,7 +7,7 @@ holds a large share of the readings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.codes import EV_CHARGER_KW, HOME_TZ
@@ -189,19 +189,24 @@ def resume_points(readings: DataFrame) -> DataFrame:
         F.max("ingest_time").alias("last_ingest"))
 
 
-def stale_first_versions(first: DataFrame, latest: DataFrame) -> DataFrame:
-    """Readings whose first-delivered consumption or cost differs from the latest delivery."""
+def stale_first_versions(readings: DataFrame) -> DataFrame:
+    """Readings whose first-delivered consumption or cost differs from the latest delivery.
+
+    First and latest delivery of every key come from one aggregate (one
+    shuffle): the earliest (ingest time, file name) and the latest.
+    """
     keys = ["meter_id", "start_ts", "end_ts"]
-    f = first.select(*keys, F.col("consumption").alias("first_consumption"),
-                     F.col("cost").alias("first_cost"))
-    la = latest.select(*keys, F.col("consumption").alias("latest_consumption"),
-                       F.col("cost").alias("latest_cost"))
-    differs = (~F.col("first_consumption").eqNullSafe(F.col("latest_consumption"))
-               | ~F.col("first_cost").eqNullSafe(F.col("latest_cost")))
-    return (f.join(la, keys).where(differs)
-            .select(*keys, "first_consumption", "latest_consumption", "first_cost",
-                    "latest_cost",
-                    (F.col("first_cost").isNull() & F.col("latest_cost").isNotNull())
+    keyed = readings.where(F.col("meter_id").isNotNull() & F.col("start_ts").isNotNull()
+                           & F.col("end_ts").isNotNull())
+    version = F.struct("ingest_time", "file_name", "consumption", "unit", "cost", "currency")
+    both = keyed.groupBy(*keys).agg(F.min(version).alias("f"), F.max(version).alias("la"))
+    differs = (~F.col("f.consumption").eqNullSafe(F.col("la.consumption"))
+               | ~F.col("f.cost").eqNullSafe(F.col("la.cost")))
+    return (both.where(differs)
+            .select(*keys, F.col("f.consumption").alias("first_consumption"),
+                    F.col("la.consumption").alias("latest_consumption"),
+                    F.col("f.cost").alias("first_cost"), F.col("la.cost").alias("latest_cost"),
+                    (F.col("f.cost").isNull() & F.col("la.cost").isNotNull())
                     .alias("cost_filled_later")))
 
 
@@ -250,14 +255,16 @@ def production_by_calendar(production: DataFrame, grain: str,
 
 
 def generation_mix_daily(production: DataFrame) -> DataFrame:
-    """Daily share of each source in the generation of its region and resolution."""
+    """Daily share of each source in the generation of its region and resolution.
+
+    The day total is a window over the few sources of one (region,
+    resolution, day), so no second aggregate is joined back.
+    """
     running = production.where(F.col("production") > 0)
     per_source = running.groupBy("region", "resolution", utc_date(F.col("ts")).alias("day"),
                                  "filter_code").agg(F.sum("production").alias("production"))
-    totals = per_source.groupBy("region", "resolution", "day").agg(
-        F.sum("production").alias("__total"))
-    return (per_source.join(totals, ["region", "resolution", "day"])
-            .withColumn("share", F.col("production") / F.col("__total")).drop("__total"))
+    day = Window.partitionBy("region", "resolution", "day")
+    return per_source.withColumn("share", F.col("production") / F.sum("production").over(day))
 
 
 def daily_emissions_per_source(rows: DataFrame) -> DataFrame:

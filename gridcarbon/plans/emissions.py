@@ -91,9 +91,21 @@ def _country_models(spark: SparkSession, base_dir: str) -> DataFrame:
                                     read_table(spark, base_dir, "merit_ranks"))
 
 
+def _slot_parts(spark: SparkSession, base_dir: str, energy: str = "consumption",
+                readings: DataFrame | None = None) -> DataFrame:
+    """Slot shares of the meters' readings with the meters' places attached.
+
+    Attribution sums per meter and month in the end, so the shares are not
+    summed per slot first: that saves a shuffle of all slot rows.
+    """
+    if readings is None:
+        readings = layers.silver_consumption(spark, base_dir)
+    return attribution.attach_places(attribution.split_parts(readings, energy),
+                                     read_table(spark, base_dir, "meters"))
+
+
 def _household(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
-    slots = attribution.attach_places(readings_to_slots(spark, base_dir),
-                                      read_table(spark, base_dir, "meters"))
+    slots = _slot_parts(spark, base_dir)
     if model == "local":
         table = local_intensity(spark, base_dir)
         with_i = attribution.attach_intensity(slots, table, "zone_key", ["intensity"])
@@ -131,19 +143,18 @@ def fleet_emissions_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly energy and emissions per control zone under all four models at once.
 
     Slots meet two intensity tables (country models and zone-local model)
-    once, then one aggregate per meter and month and one per zone and month.
+    once, then one aggregate per meter and month (carrying the meter's zone)
+    and one per zone and month.
     """
-    meters = read_table(spark, base_dir, "meters")
-    slots = attribution.attach_places(readings_to_slots(spark, base_dir), meters)
+    slots = _slot_parts(spark, base_dir)
     slots = attribution.attach_intensity(slots, _country_models(spark, base_dir), "region_key",
                                          ["avg_g", "merit_g", "worst_g"])
     local = local_intensity(spark, base_dir).withColumnRenamed("intensity", "local_g")
     slots = attribution.attach_intensity(slots, local, "zone_key", ["local_g"])
     monthly = attribution.monthly_attribution(
-        slots, {"avg_g": "avg_", "merit_g": "merit_", "worst_g": "worst_", "local_g": "local_"})
-    zone = attribution.meter_places(meters).select("meter_id", F.col("zone_key").alias("zone"))
-    placed = monthly.join(zone, "meter_id", "left")
-    return (placed.groupBy("zone", "year", "month")
+        slots, {"avg_g": "avg_", "merit_g": "merit_", "worst_g": "worst_", "local_g": "local_"},
+        carry=["zone_key"])
+    return (monthly.withColumnRenamed("zone_key", "zone").groupBy("zone", "year", "month")
             .agg(F.count_distinct("meter_id").alias("meters"), F.sum("kwh").alias("kwh"),
                  F.sum("avg_emissions").alias("avg_g"), F.sum("merit_emissions").alias("merit_g"),
                  F.sum("worst_emissions").alias("worst_g"),
@@ -156,8 +167,7 @@ def ev_emissions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     hours = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(3.6e9)
     ev = readings.withColumn("ev_kwh", ev_kw(F.col("power"), EV_CHARGER_KW) * hours) \
         .where(F.col("ev_kwh") > 0)
-    slots = attribution.split_to_slots(ev, energy="ev_kwh")
-    slots = attribution.attach_places(slots, read_table(spark, base_dir, "meters"))
+    slots = _slot_parts(spark, base_dir, energy="ev_kwh", readings=ev)
     slots = attribution.attach_intensity(slots, average_intensity(spark, base_dir),
                                          "region_key", ["intensity"])
     monthly = attribution.monthly_attribution(slots, {"intensity": ""}, energy_out="ev_kwh")

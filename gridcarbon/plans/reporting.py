@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.codes import HOME_TZ
-from gridcarbon.functions.energy import norm_key
 from gridcarbon.functions.timefns import local_date
-from gridcarbon.operators import access, reports
+from gridcarbon.operators import access, attribution, reports
 from gridcarbon.plans import layers
 from gridcarbon.sources.tables import read_table
 
@@ -89,8 +88,7 @@ def resume_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stale_first_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings kept from a first delivery although a later delivery differs."""
-    return reports.stale_first_versions(layers.silver_consumption(spark, base_dir),
-                                        layers.silver_consumption_latest(spark, base_dir))
+    return reports.stale_first_versions(layers.reading_occurrences(spark, base_dir))
 
 
 def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,9 +108,8 @@ def restricted_view(spark: SparkSession, base_dir: str, consumer: str = "grid-an
 def distinct_meters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct meters reporting per control zone and local day."""
     readings = layers.silver_consumption(spark, base_dir)
-    zones = read_table(spark, base_dir, "meters").select(
-        "meter_id", norm_key(F.col("zone")).alias("zone"))
-    placed = readings.join(zones, "meter_id", "left")
+    placed = attribution.attach_places(readings, read_table(spark, base_dir, "meters")) \
+        .withColumnRenamed("zone_key", "zone")
     return (placed.groupBy("zone", local_date(F.col("start_ts"), HOME_TZ).alias("day"))
             .agg(F.approx_count_distinct("meter_id", 0.01).alias("meters_approx"),
                  F.count(F.lit(1)).alias("readings")))
