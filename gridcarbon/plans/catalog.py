@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "household_emissions_local": emissions.household_emissions_local,
     "fleet_emissions_by_zone": emissions.fleet_emissions_by_zone,
     "ev_emissions_monthly": emissions.ev_emissions_monthly,
+    "household_emissions_yearly": emissions.household_emissions_yearly,
+    "intensity_hourly_profile": emissions.intensity_hourly_profile,
     # reports
     "monthly_cost": reporting.monthly_cost,
     "monthly_totals": reporting.monthly_totals,
@@ -118,6 +120,8 @@ REFERENCE_SQL: dict[str, str] = {
     "household_emissions_local": emissions_sql.HOUSEHOLD_EMISSIONS_LOCAL,
     "fleet_emissions_by_zone": emissions_sql.FLEET_EMISSIONS_BY_ZONE,
     "ev_emissions_monthly": emissions_sql.EV_EMISSIONS_MONTHLY,
+    "household_emissions_yearly": emissions_sql.HOUSEHOLD_EMISSIONS_YEARLY,
+    "intensity_hourly_profile": emissions_sql.INTENSITY_HOURLY_PROFILE,
     "monthly_cost": reporting_sql.MONTHLY_COST,
     "monthly_totals": reporting_sql.MONTHLY_TOTALS,
     "total_cost": reporting_sql.TOTAL_COST,

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.codes import EV_CHARGER_KW
+from gridcarbon.codes import EV_CHARGER_KW, HOME_TZ
 from gridcarbon.functions.energy import ev_kw
 from gridcarbon.functions.names import utc_text
+from gridcarbon.functions.timefns import local_parts
 from gridcarbon.operators import attribution, factors, intensity, reports
 from gridcarbon.plans import layers
 from gridcarbon.sources.tables import read_table
@@ -175,3 +176,38 @@ def ev_emissions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("meter_id", "year", "month", "ev_kwh",
                     F.col("emissions").alias("ev_emissions_g"),
                     F.col("unattributed").alias("unattributed_ev_kwh")))
+
+
+def household_emissions_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly energy and caused emissions per meter under all four models at once.
+
+    The local year is that of each hourly slot in Europe/Berlin; each model's
+    grams sum ``kwh * intensity`` over slots that have an intensity.
+    """
+    slots = _slot_parts(spark, base_dir)
+    slots = attribution.attach_intensity(slots, _country_models(spark, base_dir), "region_key",
+                                         ["avg_g", "merit_g", "worst_g"])
+    local = local_intensity(spark, base_dir).withColumnRenamed("intensity", "local_g")
+    slots = attribution.attach_intensity(slots, local, "zone_key", ["local_g"])
+    year = local_parts(F.col("slot_ts"), HOME_TZ)["year"]
+    kwh = F.col("kwh")
+    grams = [F.sum(F.when(F.col(c).isNotNull(), kwh * F.col(c))).alias(c)
+             for c in ["avg_g", "merit_g", "worst_g", "local_g"]]
+    return (slots.groupBy("meter_id", year.alias("year"))
+            .agg(F.sum(kwh).alias("kwh"), *grams,
+                 F.coalesce(F.sum(F.when(F.col("avg_g").isNull(), kwh)), F.lit(0.0))
+                 .alias("unattributed_kwh")))
+
+
+def intensity_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical grid intensity by local hour of day per region and resolution.
+
+    Mean of the average-model intensity over the slots of each local hour
+    (Europe/Berlin), with the number of slots that had one, so a household
+    can see when its consumption is cleanest.
+    """
+    avg = average_intensity(spark, base_dir)
+    hour = local_parts(F.col("ts"), HOME_TZ)["hour"]
+    return (avg.groupBy("region", "resolution", hour.alias("hour"))
+            .agg(F.avg("intensity").alias("avg_g"), F.min("intensity").alias("min_g"),
+                 F.max("intensity").alias("max_g"), F.count("intensity").alias("slots")))

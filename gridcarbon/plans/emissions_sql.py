@@ -143,3 +143,31 @@ SELECT meter_id, year(timezone('Europe/Berlin', slot_ts))::INT AS year,
        coalesce(sum(CASE WHEN intensity IS NULL THEN kwh END), 0) AS unattributed_ev_kwh
 FROM attributed GROUP BY ALL
 HAVING sum(kwh) > 0"""
+
+HOUSEHOLD_EMISSIONS_YEARLY = _WITH_SLOTS_AND_INTENSITIES + """,
+yearly_slots AS (
+  SELECT s.meter_id, s.slot_ts, s.kwh, c.avg_g, c.merit_g, c.worst_g, l.intensity AS local_g
+  FROM readings_to_slots s
+  LEFT JOIN meters m ON s.meter_id = m.meter_id
+  LEFT JOIN (SELECT lower(trim(a.region)) AS place, a.ts, a.intensity AS avg_g,
+                    mo.intensity AS merit_g, w.intensity AS worst_g
+             FROM average_intensity a
+             JOIN merit_order_intensity mo USING (region, resolution, ts)
+             JOIN worst_emitter_intensity w USING (region, resolution, ts)
+             WHERE a.resolution = 'hour') c
+    ON lower(trim(m.region)) = c.place AND s.slot_ts = c.ts
+  LEFT JOIN (SELECT lower(trim(region)) AS place, ts, intensity FROM local_intensity
+             WHERE resolution = 'hour') l
+    ON lower(trim(m.zone)) = l.place AND s.slot_ts = l.ts
+)
+SELECT meter_id, year(timezone('Europe/Berlin', slot_ts))::INT AS year, sum(kwh) AS kwh,
+       sum(kwh * avg_g) AS avg_g, sum(kwh * merit_g) AS merit_g, sum(kwh * worst_g) AS worst_g,
+       sum(kwh * local_g) AS local_g,
+       coalesce(sum(CASE WHEN avg_g IS NULL THEN kwh END), 0) AS unattributed_kwh
+FROM yearly_slots GROUP BY ALL"""
+
+INTENSITY_HOURLY_PROFILE = "WITH" + AVERAGE_INTENSITY + """
+SELECT region, resolution, hour(timezone('Europe/Berlin', ts))::INT AS hour,
+       avg(intensity) AS avg_g, min(intensity) AS min_g, max(intensity) AS max_g,
+       count(intensity) AS slots
+FROM average_intensity GROUP BY ALL"""
