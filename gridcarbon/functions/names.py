@@ -45,4 +45,5 @@ def chunk_name_parts(file_name: Column) -> dict[str, Column]:
 
 def utc_text(ts: Column, fmt: str) -> Column:
     """Format an instant in UTC, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+    from gridcarbon.functions.timefns import utc_wall_clock
+    return F.date_format(utc_wall_clock(ts), fmt)

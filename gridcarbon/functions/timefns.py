@@ -22,9 +22,26 @@ def parse_offset_time(text: Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in ISO_OFFSET_FORMATS])
 
 
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall-clock time of instant ``ts`` as timestamp_ntz.
+
+    Built from epoch microseconds, so it never passes through the session
+    time zone (a cast to timestamp_ntz would, and is ambiguous in that
+    zone's fall-back hour).
+    """
+    us = F.unix_micros(ts)
+    micros_in_day = F.pmod(us, F.lit(MICROS_PER_DAY))
+    day = F.date_from_unix_date(((us - micros_in_day) / F.lit(MICROS_PER_DAY)).cast("int"))
+    secs = micros_in_day.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)
+    return day.cast("timestamp_ntz") + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
+
+
 def local_wall_clock(ts: Column, tz: str) -> Column:
     """The wall-clock time of instant ``ts`` in zone ``tz`` (timestamp_ntz)."""
-    return F.convert_timezone(None, F.lit(tz), ts)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
 
 
 def local_parts(ts: Column, tz: str) -> dict[str, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridcarbon.codes import EV_CHARGER_KW, HOME_TZ
 from gridcarbon.functions.energy import ev_kw, household_kw
 from gridcarbon.functions.timefns import (hours_between, local_date, local_month_start,
-                                          local_parts, utc_date)
+                                          local_parts, utc_date, utc_wall_clock)
 from gridcarbon.operators.ordered import interval_gaps
 
 # ---------------------------------------------------------------- consumption
@@ -246,7 +246,7 @@ def production_by_calendar(production: DataFrame, grain: str,
            "month": [F.year(ts).alias("year"), F.month(ts).alias("month")],
            "day": [F.year(ts).alias("year"), F.month(ts).alias("month"),
                    F.dayofmonth(ts).alias("day")]}[grain]
-    local = production.withColumn("ts", F.convert_timezone(None, F.lit("UTC"), ts))
+    local = production.withColumn("ts", utc_wall_clock(ts))
     keys = ["region", "resolution"] + (["filter_code"] if by_source else [])
     aggs = [F.sum("production").alias("production")]
     if by_source:

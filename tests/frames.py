@@ -50,6 +50,8 @@ def _norm(v):
     if isinstance(v, (np.floating,)):
         f = float(v)
         return None if math.isnan(f) else f
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "ts":
+        return v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     return v
@@ -85,11 +87,25 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _spark_rows(spark_df) -> pd.DataFrame:
+    """Collect a Spark result; instants travel as epoch microseconds, whatever the session zone."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    stamped = [f.name for f in spark_df.schema.fields if isinstance(f.dataType, TimestampType)]
+    selected = spark_df.select(*[F.unix_micros(F.col(c)).alias(c) if c in stamped else F.col(c)
+                                 for c in spark_df.columns])
+    pdf = selected.toPandas()
+    for c in stamped:
+        pdf[c] = [None if pd.isna(v) else ("ts", int(v)) for v in pdf[c]]
+    return pdf
+
+
 def assert_same_rows(spark_df, duck_df: pd.DataFrame, name: str) -> None:
     """Same columns, same number of rows, and equal rows after sorting (floats within 1e-9)."""
     cols = list(spark_df.columns)
     assert cols == list(duck_df.columns), f"{name}: columns {cols} != {list(duck_df.columns)}"
-    left = normalized_rows(spark_df.toPandas(), cols)
+    left = normalized_rows(_spark_rows(spark_df), cols)
     right = normalized_rows(duck_df, cols)
     assert len(left) == len(right), f"{name}: {len(left)} rows in Spark, {len(right)} in DuckDB"
     for i, (a, b) in enumerate(zip(left, right)):
