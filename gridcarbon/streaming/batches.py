@@ -1,0 +1,135 @@
+"""Tables written one folder per micro-batch, grouped into epochs, with compaction.
+
+A streamed merge writes each micro-batch's reduced rows into
+``{table}/epoch=E/batch_id=N`` (E = N // EPOCH_SIZE). A retried batch
+overwrites only its own folder. The table's state is a keyed reduce over
+its rows, and the reduce is associative, so it can be taken in steps:
+``compact`` folds every batch up to some N (and the previous base) into a
+new base version, and later reads start from that base plus the batches
+after N. Readers list only the epochs they need, so neither the folders
+listed nor the rows reduced grow with the age of the stream.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+EPOCH_SIZE = 1000
+
+Reduce = Callable[[DataFrame], DataFrame]
+
+
+def batch_path(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/epoch={batch_id // EPOCH_SIZE}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows; a retry of the batch replaces only this folder."""
+    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def epochs(spark: SparkSession, table: str) -> list[int]:
+    """Epoch numbers present in ``table`` (one listing of its top folder)."""
+    fs, hadoop_path = _fs(spark, table)
+    if not fs.exists(hadoop_path):
+        return []
+    found = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("epoch="):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def _with_partitions(schema: T.StructType) -> T.StructType:
+    fields = [f for f in schema.fields if f.name != "batch_id"]
+    return T.StructType(fields + [T.StructField("epoch", T.IntegerType()),
+                                  T.StructField("batch_id", T.LongType())])
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, first: int = 0,
+                 last: int | None = None) -> DataFrame:
+    """Rows of micro-batches ``first`` to ``last`` (inclusive), with their ``batch_id``."""
+    wanted = [e for e in epochs(spark, table)
+              if e >= first // EPOCH_SIZE and (last is None or e <= last // EPOCH_SIZE)]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    rows = (spark.read.schema(_with_partitions(schema)).option("basePath", table)
+            .parquet(*[f"{table.rstrip('/')}/epoch={e}" for e in wanted]))
+    cond = F.col("batch_id") >= first
+    if last is not None:
+        cond = cond & (F.col("batch_id") <= last)
+    return rows.where(cond).select(*schema.fieldNames())
+
+
+def _base_dir(table: str) -> str:
+    return f"{table.rstrip('/')}/_base"
+
+
+def read_base(spark: SparkSession, table: str, schema: T.StructType
+              ) -> tuple[DataFrame | None, int]:
+    """The newest compacted base and the last batch it covers (or None and -1)."""
+    manifest = f"{_base_dir(table)}/_versions"
+    if not _exists(spark, manifest):
+        return None, -1
+    latest = (spark.read.parquet(manifest).orderBy(F.col("upto").desc(), F.col("version"))
+              .first())
+    base = spark.read.schema(schema).parquet(f"{_base_dir(table)}/{latest['version']}")
+    return base.select(*schema.fieldNames()), int(latest["upto"])
+
+
+def current_rows(spark: SparkSession, table: str, schema: T.StructType,
+                 last: int | None = None) -> DataFrame:
+    """Base rows plus the rows of every batch after it (up to ``last``), not yet reduced."""
+    base, upto = read_base(spark, table, schema)
+    rows = read_batches(spark, table, schema, first=upto + 1, last=last)
+    return rows if base is None else base.unionByName(rows)
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType, reduce: Reduce,
+            upto: int) -> str:
+    """Fold the base and batches up to ``upto`` into a new base version; returns its folder.
+
+    ``reduce`` must be the table's associative state reduce and keep every
+    column of ``schema``. Batch folders stay in place; reads simply start
+    after ``upto``. Compacting the same ``upto`` twice gives the same rows.
+    """
+    state = reduce(current_rows(spark, table, schema, last=upto)).select(*schema.fieldNames())
+    version = f"v{upto:012d}-{uuid.uuid4().hex[:8]}"
+    target = f"{_base_dir(table)}/{version}"
+    state.write.mode("errorifexists").parquet(target)
+    spark.createDataFrame([(version, upto)], "version string, upto long") \
+        .write.mode("append").parquet(f"{_base_dir(table)}/_versions")
+    return target
+
+
+def latest_batch(spark: SparkSession, table: str, schema: T.StructType,
+                 before: int | None = None) -> DataFrame | None:
+    """Rows of the newest batch (before ``before``), reading back one epoch at a time."""
+    for epoch in reversed(epochs(spark, table)):
+        if before is not None and epoch > before // EPOCH_SIZE:
+            continue
+        rows = read_batches(spark, table, schema, first=epoch * EPOCH_SIZE,
+                            last=(epoch + 1) * EPOCH_SIZE - 1)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        newest = rows.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            return rows.where(F.col("batch_id") == newest)
+    return None
