@@ -121,7 +121,7 @@ def bronze_to_silver_latest(bronze: DataFrame, batch_id: int = -1,
 
 def quarantine_pages(bronze: DataFrame) -> DataFrame:
     """Pages that yield no reading, with the first reason that applies (one row per landing)."""
-    parsed = bronze.withColumn("page", F.from_json("consumption", METER_PAYLOAD)) \
+    parsed = parse_pages(bronze) \
         .withColumn("is_object", F.json_object_keys("consumption").isNotNull())
     nodes = F.col("page.nodes")
     reason = (F.when(F.col("consumption").isNull(), "null_payload")

@@ -89,12 +89,6 @@ def latest_values(points: DataFrame, batch_id: int = -1) -> DataFrame:
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
-def earliest_points(points: DataFrame) -> DataFrame:
-    """One row per point: the earliest landing wins; ties keep the larger production."""
-    order = [F.col("ingest_time"), F.col("production").isNull(), -F.col("production")]
-    return one_per_key(points, POINT_KEY, order, keep="min")
-
-
 def bronze_to_silver(bronze: DataFrame, batch_id: int = -1) -> DataFrame:
     """Silver production from bronze rows: unpack, type and keep the latest landing."""
     return latest_points(explode_points(bronze), batch_id)

@@ -366,3 +366,25 @@ def test_factor_file_and_corrupt_landing_lines(spark, tmp_path):
     got = read_landing(spark, str(landing), METER_PAGE, keep_corrupt=True).collect()
     assert sorted((r["file_name"] or "", r["_corrupt_record"] is not None) for r in got) == \
         [("", True), ("p1", False)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, example_dir):
+    before = {name: sorted(job(spark, example_dir).collect()) for name, job in [
+        ("silver", ingest.consumption_bronze_to_silver),
+        ("household", emissions.household_emissions_average),
+        ("timeline", emissions.emission_timeline),
+        ("daily", reporting.daily_production)]}
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for name, job in [("silver", ingest.consumption_bronze_to_silver),
+                          ("household", emissions.household_emissions_average),
+                          ("timeline", emissions.emission_timeline),
+                          ("daily", reporting.daily_production)]:
+            after = sorted(job(spark, example_dir).collect())
+            # Instants come back rendered in the session zone; compare the calendar columns.
+            strip = [tuple(v for v in r if not isinstance(v, dt.datetime)) for r in after]
+            assert strip == [tuple(v for v in r if not isinstance(v, dt.datetime))
+                             for r in before[name]], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
