@@ -68,32 +68,38 @@ def active_factors(history: DataFrame) -> DataFrame:
         "powerplant_id", "powerplant_name", "g_per_kwh", "valid_from")
 
 
-def join_active(production: DataFrame, history: DataFrame) -> DataFrame:
+def join_active(production: DataFrame, history: DataFrame,
+                proof: DataFrame | None = None) -> DataFrame:
     """Inner join of production to the active factor of its code, with emissions.
 
     ``emission_per_source = g_per_kwh * production`` (kg when production is
     MWh). Codes without an active factor drop out; each production row
     appears at most once because there is one active version per code.
+    ``proof`` (the factor changes the history was built from) bounds the
+    number of versions for the broadcast check.
     """
     active = history.where(F.col("is_active")).select(
         F.col("powerplant_id").alias("__code"), "g_per_kwh")
-    joined = production.join(bounded_broadcast(active, MAX_BROADCAST_VERSIONS),
+    joined = production.join(bounded_broadcast(active, MAX_BROADCAST_VERSIONS, proof),
                              F.trim(production["filter_code"]) == F.col("__code"), "inner")
     return joined.drop("__code").withColumn(
         "emission_per_source", F.col("g_per_kwh") * F.col("production"))
 
 
-def join_as_of(production: DataFrame, history: DataFrame) -> DataFrame:
+def join_as_of(production: DataFrame, history: DataFrame,
+               proof: DataFrame | None = None) -> DataFrame:
     """Left join of production to the factor version valid on the UTC date of ``ts``.
 
     The version is the one with ``valid_from <= date < valid_to``; validity
-    ranges never overlap, so each row gets at most one.
+    ranges never overlap, so each row gets at most one. ``proof`` bounds the
+    number of versions for the broadcast check, as in ``join_active``.
     """
     versions = history.select(F.col("powerplant_id").alias("__code"), "g_per_kwh",
                               "valid_from", F.col("valid_to").alias("__to"))
     d = utc_date(production["ts"])
     cond = ((F.trim(production["filter_code"]) == F.col("__code"))
             & (F.col("valid_from") <= d) & (d < F.col("__to")))
-    joined = production.join(bounded_broadcast(versions, MAX_BROADCAST_VERSIONS), cond, "left")
+    joined = production.join(bounded_broadcast(versions, MAX_BROADCAST_VERSIONS, proof), cond,
+                             "left")
     return joined.drop("__code", "__to").withColumn(
         "emission_per_source", F.col("g_per_kwh") * F.col("production"))

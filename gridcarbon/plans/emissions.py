@@ -24,7 +24,8 @@ HOUSEHOLD_COLUMNS = ["meter_id", "year", "month", "kwh", "emissions_g", "unattri
 def emissions_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production points joined to the active factor of their code, with emissions."""
     joined = factors.join_active(layers.silver_values(spark, base_dir),
-                                 layers.factor_history(spark, base_dir))
+                                 layers.factor_history(spark, base_dir),
+                                 read_table(spark, base_dir, "factor_changes"))
     return joined.select("filter_code", "region", "resolution", "ts", "production",
                          "ingest_time", "g_per_kwh", "emission_per_source")
 
@@ -32,7 +33,8 @@ def emissions_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def emissions_per_source_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production points joined to the factor valid on their UTC date, with emissions."""
     joined = factors.join_as_of(layers.silver_values(spark, base_dir),
-                                layers.factor_history(spark, base_dir))
+                                layers.factor_history(spark, base_dir),
+                                read_table(spark, base_dir, "factor_changes"))
     return joined.select("filter_code", "region", "resolution", "ts", "production",
                          "g_per_kwh", "valid_from", "emission_per_source")
 

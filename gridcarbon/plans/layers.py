@@ -76,4 +76,5 @@ def factor_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def generation_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Generation points with the factor valid on their UTC date and their emissions."""
-    return factors.join_as_of(generation(spark, base_dir), factor_history(spark, base_dir))
+    return factors.join_as_of(generation(spark, base_dir), factor_history(spark, base_dir),
+                              read_table(spark, base_dir, "factor_changes"))

@@ -53,13 +53,17 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000,
+                      proof: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; else leave the join to Spark.
 
     Meant for dimension tables (code lists, ranks, factor versions). The count
-    runs on the small side only. Above the bound the join falls back to a
-    shuffle join, where adaptive execution handles skewed keys.
+    runs on the small side only, or on ``proof``: a table whose row count
+    bounds that of ``df`` and is cheaper to count (for example the raw rows a
+    derived dimension is built from). Above the bound the join falls back to
+    a shuffle join, where adaptive execution handles skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = df if proof is None else proof
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -86,3 +87,44 @@ def test_split_to_slots_conserves_energy(spark, readings):
     for r in slots:
         end = r["slot_ts"] + dt.timedelta(hours=1)
         assert any(s < end and e > r["slot_ts"] for _, s, e, _ in rows)
+
+
+@pytest.mark.parametrize("n", [7, 50, 99, 100, 300, 2500])
+def test_power_percentile_meets_rank_rule(spark, n):
+    rnd = random.Random(n)
+    powers = [round(rnd.uniform(0, 30), 3) for _ in range(n)]
+    rows = [("m", dt.datetime(2024, 5, 1) + dt.timedelta(minutes=15 * i), p)
+            for i, p in enumerate(powers)]
+    df = spark.createDataFrame(rows, "meter_id string, start_ts timestamp, power double")
+    from gridcarbon.operators import reports
+    [row] = reports.power_percentile(df, 0.95).collect()
+    ordered = sorted(powers)
+    assert row["readings"] == n and row["max_kw"] == ordered[-1]
+    if n < 100:
+        assert row["p95_kw"] == ordered[math.ceil(0.95 * n) - 1]
+    else:
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == row["p95_kw"]]
+        assert any(0.94 * n <= r <= 0.96 * n for r in ranks)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_distinct_meters_close_to_exact(spark, folder):
+    import os
+    from gridcarbon.functions.energy import norm_key
+    from gridcarbon.functions.timefns import local_date
+    from gridcarbon.plans import layers, reporting
+    from gridcarbon.sources.tables import read_table
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} folder")
+    approx = {(r["zone"], r["day"]): r["meters_approx"]
+              for r in reporting.distinct_meters_approx(spark, base).collect()}
+    zones = read_table(spark, base, "meters").select("meter_id",
+                                                     norm_key(F.col("zone")).alias("zone"))
+    exact = {(r["zone"], r["day"]): r["n"] for r in
+             layers.silver_consumption(spark, base).join(zones, "meter_id", "left")
+             .groupBy("zone", local_date(F.col("start_ts"), "Europe/Berlin").alias("day"))
+             .agg(F.count_distinct("meter_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= max(1, 0.05 * n), key
