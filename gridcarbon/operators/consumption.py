@@ -99,13 +99,13 @@ def enrich(readings: DataFrame, batch_id: int = -1, tz: str = HOME_TZ,
 def first_delivery(readings: DataFrame) -> DataFrame:
     """One row per key: earliest ``ingest_time`` wins, ties by smallest ``file_name``."""
     return one_per_key(keyed_readings(readings), READING_KEY,
-                       [F.col("ingest_time"), F.col("file_name")], keep="min")
+                       ["ingest_time", "file_name"], keep="min")
 
 
 def latest_delivery(readings: DataFrame) -> DataFrame:
     """One row per key: latest ``ingest_time`` wins (even with nulls), ties by largest ``file_name``."""
     return one_per_key(keyed_readings(readings), READING_KEY,
-                       [F.col("ingest_time"), F.col("file_name")], keep="max")
+                       ["ingest_time", "file_name"], keep="max")
 
 
 def bronze_to_silver(bronze: DataFrame, batch_id: int = -1, tz: str = HOME_TZ) -> DataFrame:

@@ -48,7 +48,7 @@ def scd2_history(bronze: DataFrame, batch_id: int = -1) -> DataFrame:
             F.trim("powerplant_id").alias("powerplant_id"), "effective_date",
             "ingest_time", "g_per_kwh", "powerplant_name"),
         ["powerplant_id", "effective_date"],
-        [F.col("ingest_time"), F.col("g_per_kwh"), F.col("powerplant_name")], keep="max")
+        ["ingest_time", "g_per_kwh", "powerplant_name"], keep="max")
     by_date = Window.partitionBy("powerplant_id").orderBy("effective_date")
     opened = (counted.withColumn("prev_g", F.lag("g_per_kwh").over(by_date))
               .where(F.col("prev_g").isNull() | (F.col("prev_g") != F.col("g_per_kwh"))))

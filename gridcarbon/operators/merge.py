@@ -17,20 +17,35 @@ from pyspark.sql import functions as F
 _PICK = "__pick"
 
 
-def _priority(order: Sequence[Column]) -> list[Column]:
-    return [e.alias(f"__o{i}") for i, e in enumerate(order)]
+def _packed(df: DataFrame, keys: Sequence[str],
+            order: Sequence[Column | str]) -> tuple[Column, list[str]]:
+    """A struct with the priority fields first, then every other non-key column once.
 
-
-def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+    A priority given as a column name is that column itself, so it is not
+    carried twice through the sort and the shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    fields, placed = [], set()
+    for i, e in enumerate(order):
+        if isinstance(e, str) and e in rest and e not in placed:
+            fields.append(F.col(e))
+            placed.add(e)
+        else:
+            fields.append((F.col(e) if isinstance(e, str) else e).alias(f"__o{i}"))
+    fields += [F.col(c) for c in rest if c not in placed]
+    return F.struct(*fields), rest
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                 keep: str = "max") -> DataFrame:
     """Reduce ``df`` to one row per key.
 
     The kept row has the largest (``keep='max'``) or smallest (``'min'``)
-    value of ``order``, compared left to right; the remaining columns break
-    any leftover tie, so the choice is total. Nulls compare below any value.
+    value of ``order`` (column names or expressions), compared left to
+    right; the remaining columns break any leftover tie, so the choice is
+    total. Nulls compare below any value.
     """
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*_priority(order), *[F.col(c) for c in rest])
+    packed, rest = _packed(df, keys, order)
     agg = F.max(packed) if keep == "max" else F.min(packed)
     return (df.groupBy(*keys).agg(agg.alias(_PICK))
               .select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in rest]))
@@ -53,8 +68,7 @@ def update_if_newer(target: DataFrame, source: DataFrame, keys: Sequence[str],
     both = _tagged_union(target, source, tag)
     # Newer version first; on a tie the target row (tag 1) wins.
     rest = [c for c in target.columns if c not in keys]
-    packed = F.struct(F.col(version).alias("__v"), F.col(tag).alias("__t"),
-                      *[F.col(c) for c in rest])
+    packed = F.struct(F.col(version), F.col(tag), *[F.col(c) for c in rest if c != version])
     return (both.groupBy(*keys)
                 .agg(F.max(packed).alias(_PICK), F.max(tag).alias("__has_target"))
                 .where(F.col("__has_target") == 1)
@@ -83,7 +97,7 @@ def upsert_latest(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """
     tag = "__is_target"
     both = _tagged_union(target, source, tag)
-    order = [F.col(version), F.col(tag), *tie_break]
+    order = [version, tag, *tie_break]
     return one_per_key(both, keys, order, keep="max").drop(tag)
 
 

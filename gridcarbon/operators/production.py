@@ -71,7 +71,7 @@ def latest_points(points: DataFrame, batch_id: int = -1) -> DataFrame:
 
     Ties on ``ingest_time`` keep the larger production (non-null first).
     """
-    order = [F.col("ingest_time"), F.col("production")]
+    order = ["ingest_time", "production"]
     return (one_per_key(points, POINT_KEY, order, keep="max")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .select(*SILVER_COLUMNS))
@@ -84,7 +84,7 @@ def latest_values(points: DataFrame, batch_id: int = -1) -> DataFrame:
     metadata never travels through the shuffle.
     """
     narrow = points.select(*POINT_KEY, "production", "ingest_time")
-    order = [F.col("ingest_time"), F.col("production")]
+    order = ["ingest_time", "production"]
     return (one_per_key(narrow, POINT_KEY, order, keep="max")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
