@@ -103,14 +103,18 @@ def current_rows(spark: SparkSession, table: str, schema: T.StructType,
 
 
 def compact(spark: SparkSession, table: str, schema: T.StructType, reduce: Reduce,
-            upto: int) -> str:
+            upto: int, cluster_by: tuple[str, ...] = ()) -> str:
     """Fold the base and batches up to ``upto`` into a new base version; returns its folder.
 
     ``reduce`` must be the table's associative state reduce and keep every
     column of ``schema``. Batch folders stay in place; reads simply start
     after ``upto``. Compacting the same ``upto`` twice gives the same rows.
+    ``cluster_by`` sorts each output file, so Parquet row-group statistics let
+    range filters on those columns skip most of the base.
     """
     state = reduce(current_rows(spark, table, schema, last=upto)).select(*schema.fieldNames())
+    if cluster_by:
+        state = state.sortWithinPartitions(*cluster_by)
     version = f"v{upto:012d}-{uuid.uuid4().hex[:8]}"
     target = f"{_base_dir(table)}/{version}"
     state.write.mode("errorifexists").parquet(target)
