@@ -88,10 +88,19 @@ def readings_to_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.split_to_slots(layers.silver_consumption(spark, base_dir))
 
 
-def _country_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Average, merit-order and worst-emitter intensity per slot from one aggregate."""
-    return intensity.country_models(layers.generation_as_of(spark, base_dir),
-                                    read_table(spark, base_dir, "merit_ranks"))
+def _with_all_models(spark: SparkSession, base_dir: str, slots: DataFrame) -> DataFrame:
+    """Attach all four intensities to slot shares: country models by the meter's region,
+    the local model by its control zone.
+
+    The four models come from one aggregate over the production pipeline,
+    referenced by both joins, so production is read and reduced once.
+    """
+    models = intensity.all_models(layers.generation_as_of(spark, base_dir),
+                                  read_table(spark, base_dir, "merit_ranks"),
+                                  read_table(spark, base_dir, "redispatch_moves"))
+    slots = attribution.attach_intensity(slots, models, "region_key",
+                                         ["avg_g", "merit_g", "worst_g"])
+    return attribution.attach_intensity(slots, models, "zone_key", ["local_g"])
 
 
 def _slot_parts(spark: SparkSession, base_dir: str, energy: str = "consumption",
@@ -149,11 +158,7 @@ def fleet_emissions_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     once, then one aggregate per meter and month (carrying the meter's zone)
     and one per zone and month.
     """
-    slots = _slot_parts(spark, base_dir)
-    slots = attribution.attach_intensity(slots, _country_models(spark, base_dir), "region_key",
-                                         ["avg_g", "merit_g", "worst_g"])
-    local = local_intensity(spark, base_dir).withColumnRenamed("intensity", "local_g")
-    slots = attribution.attach_intensity(slots, local, "zone_key", ["local_g"])
+    slots = _with_all_models(spark, base_dir, _slot_parts(spark, base_dir))
     monthly = attribution.monthly_attribution(
         slots, {"avg_g": "avg_", "merit_g": "merit_", "worst_g": "worst_", "local_g": "local_"},
         carry=["zone_key"])
@@ -186,11 +191,7 @@ def household_emissions_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     The local year is that of each hourly slot in Europe/Berlin; each model's
     grams sum ``kwh * intensity`` over slots that have an intensity.
     """
-    slots = _slot_parts(spark, base_dir)
-    slots = attribution.attach_intensity(slots, _country_models(spark, base_dir), "region_key",
-                                         ["avg_g", "merit_g", "worst_g"])
-    local = local_intensity(spark, base_dir).withColumnRenamed("intensity", "local_g")
-    slots = attribution.attach_intensity(slots, local, "zone_key", ["local_g"])
+    slots = _with_all_models(spark, base_dir, _slot_parts(spark, base_dir))
     year = local_parts(F.col("slot_ts"), HOME_TZ)["year"]
     kwh = F.col("kwh")
     grams = [F.sum(F.when(F.col(c).isNotNull(), kwh * F.col(c))).alias(c)
