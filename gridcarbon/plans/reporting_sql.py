@@ -47,7 +47,8 @@ WHERE year({_BERLIN}) = 2024 AND month({_BERLIN}) = 1"""
 EV_HOUSEHOLD_SPLIT = "WITH" + SILVER_CONSUMPTION + """,
 split AS (
   SELECT meter_id, start_ts, end_ts, power,
-         CASE WHEN power IS NULL THEN NULL WHEN power > 11 THEN 11.0 ELSE 0.0 END AS ev_kw,
+         CASE WHEN power IS NULL THEN NULL WHEN power > 11 THEN 11.0::DOUBLE ELSE 0.0::DOUBLE END
+           AS ev_kw,
          power - 11.0 * floor(power / 11.0) AS household_kw,
          (epoch(end_ts) - epoch(start_ts)) / 3600.0 AS hours
   FROM silver_consumption
@@ -200,6 +201,6 @@ per_point AS (
                IS NOT NULL AS filled
   FROM production_points GROUP BY ALL
 )
-SELECT filter_code, region, resolution, count(*) AS points, sum(n) AS landings,
+SELECT filter_code, region, resolution, count(*) AS points, CAST(sum(n) AS BIGINT) AS landings,
        count(*) FILTER (WHERE versions > 1) AS revised, count(*) FILTER (WHERE filled) AS filled
 FROM per_point GROUP BY ALL"""
