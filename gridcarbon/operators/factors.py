@@ -10,8 +10,6 @@ from gridcarbon.functions.timefns import utc_date
 from gridcarbon.operators.merge import one_per_key
 from gridcarbon.sources.tables import bounded_broadcast
 
-HISTORY_COLUMNS = ["powerplant_id", "powerplant_name", "g_per_kwh", "ingest_time",
-                   "valid_from", "valid_to", "is_active", "batch_id"]
 
 # Factor versions are hand-entered: a few per generation code and year.
 MAX_BROADCAST_VERSIONS = 200_000

@@ -18,7 +18,6 @@ from gridcarbon.operators import attribution, factors, intensity, reports
 from gridcarbon.plans import layers
 from gridcarbon.sources.tables import read_table
 
-HOUSEHOLD_COLUMNS = ["meter_id", "year", "month", "kwh", "emissions_g", "unattributed_kwh"]
 
 
 def emissions_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
