@@ -19,7 +19,6 @@ from gridcarbon.plans import layers
 from gridcarbon.sources.tables import read_table
 
 
-
 def emissions_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production points joined to the active factor of their code, with emissions."""
     joined = factors.join_active(layers.silver_values(spark, base_dir),
