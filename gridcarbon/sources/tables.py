@@ -39,17 +39,25 @@ def read_factor_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
     raise ValueError(f"unsupported factor file format {fmt!r}; use 'csv' or 'json'")
 
 
+# At most this many tasks per scan split when a thin scan is spread out.
+SPREAD_PER_SPLIT = 64
+
+
 def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when the scan yields fewer tasks than cores.
+    """Round-robin rows over more tasks when the scan yields fewer tasks than cores.
 
     A landing table stored as a few large row groups scans in a few tasks,
-    and the JSON parsing after it would run on those alone. Large inputs
-    split into at least as many tasks as cores and are left untouched, so no
-    shuffle is added where the scan already spreads the work.
+    and the JSON parsing after it would run on those alone. The spread goes
+    up to the number of cores, but at most ``SPREAD_PER_SPLIT`` tasks per
+    split, so a small table on a large cluster is not cut into thousands of
+    tiny tasks. Large inputs split into at least as many tasks as cores and
+    are left untouched, so no shuffle is added where the scan already
+    spreads the work.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        return df.repartition(min(cores, SPREAD_PER_SPLIT * max(1, splits)))
     return df
 
 
