@@ -40,3 +40,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "grid_chunks.parquet" in line]
     assert scans and all("meta_data" not in line.split("ReadSchema")[-1] for line in scans)
+
+
+def test_thin_landing_scan_is_spread_to_the_cores(spark, small_dir):
+    from gridcarbon.sources.tables import SPREAD_PER_SPLIT, read_table
+    cores = spark.sparkContext.defaultParallelism
+    pages = read_table(spark, small_dir, "meter_pages")
+    assert pages.rdd.getNumPartitions() == min(cores, SPREAD_PER_SPLIT)
+    # Dimension tables are read as they are.
+    assert read_table(spark, small_dir, "meters").rdd.getNumPartitions() == 1
