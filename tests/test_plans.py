@@ -49,3 +49,22 @@ def test_thin_landing_scan_is_spread_to_the_cores(spark, small_dir):
     assert pages.rdd.getNumPartitions() == min(cores, SPREAD_PER_SPLIT)
     # Dimension tables are read as they are.
     assert read_table(spark, small_dir, "meters").rdd.getNumPartitions() == 1
+
+
+def test_bounded_broadcast_falls_back_above_its_bound(spark):
+    from gridcarbon.sources.tables import bounded_broadcast
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    original = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        under = big.join(bounded_broadcast(small, max_rows=10), "k")
+        over = big.join(bounded_broadcast(small, max_rows=5), "k")
+        assert "BroadcastHashJoin" in physical_plan(under)
+        assert "BroadcastHashJoin" not in physical_plan(over)
+        # A cheaper table whose row count bounds the side can stand in as the proof.
+        proved = big.join(bounded_broadcast(small, max_rows=5, proof=small.limit(3)), "k")
+        assert "BroadcastHashJoin" in physical_plan(proved)
+        assert under.count() == over.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", original)
