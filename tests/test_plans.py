@@ -68,3 +68,10 @@ def test_bounded_broadcast_falls_back_above_its_bound(spark):
         assert under.count() == over.count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", original)
+
+
+@pytest.mark.parametrize("name", ["consumption_bronze_to_silver", "production_bronze_to_silver"])
+def test_dedupe_combines_before_the_shuffle(spark, small_dir, name):
+    plan = physical_plan(JOBS[name](spark, small_dir))
+    # Repeated deliveries of a key are reduced in each task before any row is shuffled.
+    assert "partial_min(" in plan or "partial_max(" in plan
