@@ -388,3 +388,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, example_dir):
                              for r in before[name]], name
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_yearly_household_emissions_all_models(spark, example_dir):
+    [row] = emissions.household_emissions_yearly(spark, example_dir).collect()
+    assert (row["meter_id"], row["year"]) == ("m1", 2024)
+    assert row["kwh"] == pytest.approx(16.0)
+    assert row["avg_g"] == pytest.approx(2157.5)
+    assert row["merit_g"] == pytest.approx(6000.0)
+    assert row["worst_g"] == pytest.approx(7400.0)
+    # The example grid only publishes the country, so the zone-local model has nothing.
+    assert row["local_g"] is None
+    assert row["unattributed_kwh"] == pytest.approx(1.0)
+    profile = {r["hour"]: r["avg_g"] for r in
+               emissions.intensity_hourly_profile(spark, example_dir).collect()}
+    assert profile[1] == pytest.approx(380.0) and profile[2] == pytest.approx(107.5)
