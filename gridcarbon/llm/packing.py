@@ -109,7 +109,7 @@ def pack_pieces(pieces: DataFrame, groups: int, max_tokens: int = 2048) -> DataF
     """
     grouped = (pieces.drop("sequence_id", "offset")
                .withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-               .repartition(groups, "sequence_id")
+               .repartition(4 * groups, "sequence_id")  # few groups then share a partition
                .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.llm import packing, token_store
+from gridcarbon.llm import fingerprints, packing, token_store
 from gridcarbon.session import new_run_dir
 
 
@@ -30,3 +30,13 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "token-store")
     token_store.write_tokens(_table(spark, base_dir, "documents"), folder, _tokenizer())
     return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far fingerprints follow an edit of half the text, and how they tell neighbouring documents apart."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = fingerprints.edited_fingerprints(_table(spark, base_dir, "documents"), buckets)
+    return found.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                        fingerprints.as_string(F.col("hashes")).alias("fingerprint"),
+                        fingerprints.as_string(F.col("edited_hashes")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")

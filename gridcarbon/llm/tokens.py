@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from gridcarbon.llm.text import string_array, text_buffers
 
 CACHED_PIECES = 600_000
-JOINED_PIECES = 4_000
+JOINED_PIECES = 200
 
 
 class Encoder:
