@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.llm import fingerprints, packing, token_store
+from gridcarbon.llm import fingerprints, packing, quality, token_store, toxicity
+from gridcarbon.llm.text import id_fold
 from gridcarbon.session import new_run_dir
 
 
@@ -40,3 +41,24 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
                         fingerprints.as_string(F.col("hashes")).alias("fingerprint"),
                         fingerprints.as_string(F.col("edited_hashes")).alias("edited_fingerprint"),
                         "near_edited", "near_next")
+
+
+LEARNING = "doc_id is not null and crc32(cast(cast(doc_id as string) as binary)) % 5 <> 0"
+
+
+def _scored(spark: SparkSession, base_dir: str, method, least: float) -> DataFrame:
+    """Fit on four fifths of the labelled documents and score all; the fifth left out is marked as held out."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    scores = quality.score_documents(docs, method.fit(docs, labels.where(LEARNING)))
+    return scores.select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that each document is of good quality."""
+    return _scored(spark, base_dir, quality, 0.3)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that each document is toxic."""
+    return _scored(spark, base_dir, toxicity, 0.5)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Text bytes that a task looks at in one go; a single longer text is taken alone.
 SLICE_BYTES = 8 << 20
 
+DITTO = "\u3003"
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -67,8 +69,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = to
 
 
-def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Words of all texts (A-Z lower-cased, split at ASCII white space) and the first word's index per text."""
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.StringArray, np.ndarray]:
+    """Words of all texts (split at ASCII white space, A-Z lower-cased) and the first word's index per text."""
     data, offsets = text_buffers(texts)
     solid = ~_SPACE[data]
     starts = solid.copy()
@@ -77,22 +79,29 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     starts[first] = solid[first]
     before = np.concatenate([[0], np.cumsum(solid)])
     at = np.flatnonzero(starts)
-    words = string_array(_LOWER[data[solid]], np.append(before[at], before[-1]))
+    kept = data[solid]
+    words = string_array(_LOWER[kept] if lower else kept, np.append(before[at], before[-1]))
     return words, np.searchsorted(at, offsets)
 
 
-def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """As ``split_words``, with each word as its index in the list of distinct words, which comes last."""
-    words, firsts = split_words(texts)
+def coded_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
+    """As ``split_words``, with each word as its index in the array of distinct words, which comes last."""
+    words, firsts = split_words(texts, lower)
     coded = words.dictionary_encode()
-    return coded.indices.to_numpy(zero_copy_only=False), firsts, coded.dictionary.to_pylist()
+    return coded.indices.to_numpy(zero_copy_only=False), firsts, coded.dictionary
+
+
+def mark_repeats(codes: np.ndarray, firsts: np.ndarray, words: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
+    """The same words, but one that only repeats the word before it becomes a ditto mark."""
+    same = np.zeros(len(codes), bool)
+    same[1:] = codes[1:] == codes[:-1]
+    same[firsts[:-1][np.diff(firsts) > 0]] = False
+    return np.where(same, len(words), codes), pa.concat_arrays([words, pa.array([DITTO])])
 
 
-def hash_words(words: list[str]) -> np.ndarray:
+def hash_words(words: pa.StringArray) -> np.ndarray:
     """A fixed 64-bit hash of each string, the same on every machine."""
-    strings = np.empty(len(words), dtype=object)
-    strings[:] = words
-    return pd.util.hash_array(strings, categorize=False)
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
 
 
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -108,3 +117,9 @@ def sums_by_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Sum of the words' values for each text; 0 for texts without words."""
     total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     return total[firsts[1:]] - total[firsts[:-1]]
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All indices from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
