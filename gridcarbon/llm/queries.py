@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.llm import fingerprints, packing, quality, token_store, toxicity
+from gridcarbon.llm import fingerprints, near_duplicates, packing, quality, secret_scan, token_store, toxicity
 from gridcarbon.llm.text import id_fold
 from gridcarbon.session import new_run_dir
 
@@ -62,3 +62,21 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that each document is toxic."""
     return _scored(spark, base_dir, toxicity, 0.5)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each known format, and where all of them lie."""
+    docs = _table(spark, base_dir, "documents")
+    found = secret_scan.scan_documents(docs, secret_scan.common_words(docs))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    base = F.filter("spans", lambda x: x["kind"] != "guess")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of near-duplicates that each document belongs to, on pairs of words, and which one to keep."""
+    found = near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), shingle_words=2)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
