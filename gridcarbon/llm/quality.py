@@ -105,3 +105,15 @@ def score_documents(docs: DataFrame, model) -> DataFrame:
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """A model from at most ``sample_rows`` of the rows of ``labels`` (doc_id, quality)."""
     return train(*labelled_sample(docs, labels, "quality", sample_rows))
+
+
+def good_documents(docs: DataFrame, model: Model, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            scores = shared.value.scores(batch.column("text").fill_null(""))
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

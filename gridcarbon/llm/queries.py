@@ -7,36 +7,40 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.llm import fingerprints, near_duplicates, packing, quality, secret_scan, token_store, toxicity
+from gridcarbon.llm import (
+    decontamination, fingerprints, near_duplicates, packing, quality, secret_scan, token_store, toxicity,
+)
 from gridcarbon.llm.text import id_fold
 from gridcarbon.session import new_run_dir
 
 
-def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One input table of a folder."""
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    packed = packing.pack_documents(_table(spark, base_dir, "documents"), _tokenizer())
+    packed = packing.pack_documents(table(spark, base_dir, "documents"), tokenizer_file())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the token store of all documents, read it back, and report each document's place and checksum."""
     folder = new_run_dir(spark, "token-store")
-    token_store.write_tokens(_table(spark, base_dir, "documents"), folder, _tokenizer())
+    token_store.write_tokens(table(spark, base_dir, "documents"), folder, tokenizer_file())
     return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far fingerprints follow an edit of half the text, and how they tell neighbouring documents apart."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = fingerprints.edited_fingerprints(_table(spark, base_dir, "documents"), buckets)
+    found = fingerprints.edited_fingerprints(table(spark, base_dir, "documents"), buckets)
     return found.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                         fingerprints.as_string(F.col("hashes")).alias("fingerprint"),
                         fingerprints.as_string(F.col("edited_hashes")).alias("edited_fingerprint"),
@@ -48,7 +52,7 @@ LEARNING = "doc_id is not null and crc32(cast(cast(doc_id as string) as binary))
 
 def _scored(spark: SparkSession, base_dir: str, method, least: float) -> DataFrame:
     """Fit on four fifths of the labelled documents and score all; the fifth left out is marked as held out."""
-    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
     scores = quality.score_documents(docs, method.fit(docs, labels.where(LEARNING)))
     return scores.select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= least).cast("int").alias("predicted"))
@@ -66,7 +70,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in each document: how many of each known format, and where all of them lie."""
-    docs = _table(spark, base_dir, "documents")
+    docs = table(spark, base_dir, "documents")
     found = secret_scan.scan_documents(docs, secret_scan.common_words(docs))
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
@@ -78,5 +82,10 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to, on pairs of words, and which one to keep."""
-    found = near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), shingle_words=2)
+    found = near_duplicates.near_duplicates(table(spark, base_dir, "documents"), shingle_words=2)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test items that training documents hold."""
+    return decontamination.contaminated(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))

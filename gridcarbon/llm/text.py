@@ -42,6 +42,8 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and where each begins in them (one offset more than texts)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
+    if texts.null_count:
+        texts = texts.fill_null("")
     if pa.types.is_large_string(texts.type):
         texts = texts.cast(pa.string())
     if not len(texts):

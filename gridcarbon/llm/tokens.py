@@ -49,16 +49,22 @@ class Encoder:
         """Ids of all texts end to end, and where each text's ids begin (one offset more than texts)."""
         if not self.by_piece:
             return _joined(self._plain(texts.to_pylist()))
-        data, offsets = text_buffers(texts)
-        cuts = np.concatenate([offsets, _word_spaces(data)])
-        cuts.sort(kind="stable")
-        cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
-        coded = string_array(data, cuts).dictionary_encode()
+        coded, firsts = pieces_of(texts)
         slots = self._slots(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
         lengths = self.ends[slots + 1] - self.ends[slots]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(ends[-1]) + np.repeat(self.ends[slots] - ends[:-1], lengths)
-        return self.ids[at], ends[np.searchsorted(cuts, offsets)]
+        return self.ids[at], ends[firsts]
+
+    def count_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Characters and ids of every piece of the texts, and the first piece's index per text."""
+        if not self.by_piece:
+            return (pc.utf8_length(texts).to_numpy(), np.diff(_joined(self._plain(texts.to_pylist()))[1]),
+                    np.arange(len(texts) + 1))
+        coded, firsts = pieces_of(texts)
+        slots, codes = self._slots(coded.dictionary), coded.indices.to_numpy(zero_copy_only=False)
+        chars = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False)
+        return chars[codes], (self.ends[slots + 1] - self.ends[slots])[codes], firsts
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -91,6 +97,15 @@ def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for ids in lists for i in ids), np.uint32, ends[-1]), ends
 
 
+def pieces_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Parts of the texts that tokenizers treat each by itself, and the first one's index per text."""
+    data, offsets = text_buffers(texts)
+    cuts = np.concatenate([offsets, _word_spaces(data)])
+    cuts.sort(kind="stable")
+    cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
+    return string_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
 def _word_spaces(data: np.ndarray) -> np.ndarray:
     """Where a single space stands between two characters that surely are no white space."""
     at = np.flatnonzero(data == 32)
