@@ -7,7 +7,7 @@
 3. Confirmed links are contracted to components. Only buckets that still hold more
    than one component are compared member by member, on the low bits of the minima:
    counting equal bits, corrected for chance, estimates the similarity of millions of
-   pairs a second. Likely pairs between components are confirmed like the first ones.
+   pairs a second. Likely pairs are confirmed on the spot.
 
 So no group is expanded into its pairs, and no link between different texts is lost
 but for the chance that a similar pair shares no band (3 in a million at 0.8).
@@ -29,7 +29,7 @@ BANDS, ROWS = 32, 5
 LOW_BITS = 4
 BLOCK = 2_048
 # Estimates below the threshold by more than this many standard errors are taken as unlike.
-ERRORS = 5.0
+ERRORS = 4.0
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -48,6 +48,15 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(found)
 
 
+def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether at least ``percent`` of all shingles of two sets are in both."""
+    if not (len(one) and len(other)):
+        return False
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    shared = int((one[at] == other).sum())
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
 def minima(shingles: np.ndarray) -> np.ndarray:
     """Least value of the shingles under each hash function."""
     low = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
@@ -104,11 +113,9 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> D
                 if b is None:
                     head = other
                     continue
-                at = np.minimum(np.searchsorted(head, other), len(head) - 1)
-                shared = int((head[at] == other).sum())
-                if 100 * shared >= percent * (len(head) + len(other) - shared):
+                if alike(head, other, percent):
                     found.append((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+            yield _pairs(found)
 
     return ordered.mapInArrow(confirm, "a long, b long")
 
@@ -139,52 +146,66 @@ def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def _likely_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in the same bucket whose low bits say that they may be alike.
+def _links_between(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between members of one bucket that are in different components.
 
-    ``members`` has band, id, component, bits and n (members of the bucket). A large
-    bucket is cut into blocks, and each pair of blocks is a task's work of its own.
+    ``members`` has band, id, component, n_shingles, bands, bits, text and n (members
+    of the bucket). A large bucket is cut into blocks, and each pair of blocks is a
+    task's work of its own. A pair is compared in the first bucket that both share,
+    and only likely pairs are compared on their sets, so no pairs travel.
     """
     blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / BLOCK)).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    names = ["band", "i", "j", "id", "component", "n_shingles", "bands", "bits", "text"]
     dealt = (members.withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "id", "component", "bits")
-             .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j"))
-    chance = 0.5 ** LOW_BITS
-    least = percent / 100 + (1 - percent / 100) * chance
-    k = BANDS * ROWS
+             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).select(*names)
+             .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "id"))
+    k, least = BANDS * ROWS, percent / 100 + (1 - percent / 100) * 0.5 ** LOW_BITS
     enough = k * least - ERRORS * (k * least * (1 - least)) ** 0.5
 
     def compare(group: list[tuple]) -> Iterator[tuple[int, int]]:
-        ids, parts = (np.array([x[i] for x in group], np.int64) for i in (4, 5))
-        bits = np.unpackbits(np.frombuffer(b"".join(x[6] for x in group), np.uint8)).reshape(len(group), k, LOW_BITS)
+        ids, parts, sizes = (np.array([x[i] for x in group], np.int64) for i in (3, 4, 5))
+        if len(set(parts.tolist())) < 2:
+            return
+        bands = np.array([x[6] for x in group], np.int64)
+        bits = np.unpackbits(np.frombuffer(b"".join(x[7] for x in group), np.uint8)).reshape(len(group), k, LOW_BITS)
         minis = np.packbits(bits, axis=2)[:, :, 0]
+        sets: dict[int, np.ndarray] = {}
+
+        def shingles(i: int) -> np.ndarray:
+            if i not in sets:
+                sets[i] = next(shingle_sets(pa.array([group[i][8]]), size))
+            return sets[i]
+
         for x in range(len(group) - 1):
-            rest = np.flatnonzero(parts[x + 1:] != parts[x]) + x + 1
-            for y in rest[(minis[rest] == minis[x]).sum(1) >= enough]:
-                yield min(ids[x], ids[y]), max(ids[x], ids[y])
+            # Sets of too different sizes can't be alike.
+            rest = np.flatnonzero((parts[x + 1:] != parts[x]) & (
+                100 * np.minimum(sizes[x + 1:], sizes[x]) >= percent * np.maximum(sizes[x + 1:], sizes[x]))) + x + 1
+            rest = rest[(minis[rest] == minis[x]).sum(1) >= enough]
+            rest = rest[bands[rest, (bands[rest] == bands[x]).argmax(1)] == group[x][0]]
+            for y in rest:
+                if parts[y] != parts[x] and alike(shingles(x), shingles(y), percent):
+                    parts[parts == parts[y]] = parts[x]
+                    yield int(ids[x]), int(ids[y])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, group, key = ["band", "i", "j", "own", "id", "component", "bits"], [], None
-        found: set[tuple[int, int]] = set()
-        for batch in batches:
+        group, key = [], None
+        for batch in slices(batches):
+            found = []
             for row in zip(*(batch.column(x).to_pylist() for x in names)):
                 if row[:3] != key:
-                    found.update(compare(group))
+                    found += compare(group) if len(group) > 1 else []
                     group, key = [], row[:3]
                 group.append(row)
             yield _pairs(found)
-            found = set()
-        yield _pairs(set(compare(group)))
+        yield _pairs(list(compare(group)) if len(group) > 1 else [])
 
-    return dealt.mapInArrow(search, "a long, b long").distinct()
+    return dealt.mapInArrow(search, "a long, b long")
 
 
-def _pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
-    rows = sorted(found)
-    return pa.RecordBatch.from_arrays([pa.array([int(x[i]) for x in rows], pa.int64()) for i in (0, 1)], ["a", "b"])
+def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,17 +235,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     several = kept("texts", texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
     starred = members.where("id <> a").select("a", F.col("id").alias("b")).distinct()
     links = kept("links", _confirmed(several, starred, shingle_words, percent))
-    joined = components(spark, links, f"{folder}/first")
-
+    joined = components(spark, links, f"{folder}/groups")
     labelled = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_ = (labelled.join(mixed.select("band"), "band")
-             .join(firsts.select(F.col("doc_id").alias("id"), "bits"), "id"))
-    likely = kept("likely", _likely_pairs(open_, percent).join(starred, ["a", "b"], "left_anti"))
-    more = kept("more", _confirmed(several, likely, shingle_words, percent))
-    final = components(spark, links.unionByName(more), f"{folder}/second")
+             .join(firsts.select(F.col("doc_id").alias("id"), "n_shingles", "bands", "bits"), "id")
+             .join(several.withColumnRenamed("doc_id", "id"), "id"))
+    more = kept("more", _links_between(open_, shingle_words, percent))
+    joined = components(spark, links.unionByName(more), f"{folder}/all-groups")
 
-    return (sizes.join(classes, "same", "left").join(final, "id", "left")
+    return (sizes.join(classes, "same", "left").join(joined, "id", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "id")).alias("component_id")))
 
