@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.llm import (
-    decontamination, fingerprints, near_duplicates, packing, quality, secret_scan, token_store, toxicity,
+    decontamination, fingerprints, near_duplicates, ngram_scores, packing, quality, secret_scan, token_store, toxicity,
 )
-from gridcarbon.llm.text import id_fold
+from gridcarbon.llm.text import id_fold, texts_of
 from gridcarbon.session import new_run_dir
 
 
@@ -89,3 +89,11 @@ def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test items that training documents hold."""
     return decontamination.contaminated(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is under a model learned from six sevenths of the documents."""
+    docs = texts_of(table(spark, base_dir, "documents"))
+    held_out = id_fold("doc_id", 7) == 2
+    return ngram_scores.katz_scores(docs.withColumn("learn", ~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
