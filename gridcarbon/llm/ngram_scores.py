@@ -119,8 +119,13 @@ def _runs(keys: np.ndarray) -> np.ndarray:
 
 
 def _requests(block: int, slot: np.ndarray, context: np.ndarray, word: np.ndarray, counts: np.ndarray,
-              lower: np.ndarray) -> Iterator[dict]:
-    """One message for each slot; keys are in order of slot, context and word."""
+              lower: np.ndarray, parts: int) -> Iterator[dict]:
+    """One message for each slot; keys are in order of slot, context and word.
+
+    Of each word's hash go the upper ``parts`` times 16 bits: among the words that
+    follow one other, 48 bits tell all apart.
+    """
+    word = np.ascontiguousarray(word.view(np.uint16).reshape(-1, 4)[:, 4 - parts:])
     starts = np.append(_runs(slot), len(slot))
     for a, b in zip(starts[:-1], starts[1:]):
         first = _runs(context[a:b])
@@ -129,10 +134,17 @@ def _requests(block: int, slot: np.ndarray, context: np.ndarray, word: np.ndarra
                "counts": pack(counts[a:b].astype(np.int32)), "lower": pack(lower[a:b])}
 
 
+def _hashes(parts: np.ndarray, n: int) -> np.ndarray:
+    whole = np.zeros((n, 4), np.uint16)
+    parts = parts.reshape(n, -1)
+    whole[:, 4 - parts.shape[1]:] = parts
+    return whole.view(np.uint64)[:, 0]
+
+
 def _answer(slot: int, rows: list[dict]) -> Iterator[dict]:
     """Sum the counts of one slot's keys over all blocks, and tell each block those it asked for."""
     runs = [unpack(x["runs"], np.int32) for x in rows]
-    words = [unpack(x["words"], np.uint64) for x in rows]
+    words = [_hashes(unpack(x["words"], np.uint16), r.sum()) for x, r in zip(rows, runs)]
     context = np.concatenate([np.repeat(unpack(x["contexts"], np.uint64), r) for x, r in zip(rows, runs)])
     word = np.concatenate(words)
     order = np.lexsort((word, context))
@@ -233,7 +245,8 @@ def katz_scores(docs: DataFrame) -> DataFrame:
         slot = 2 * (block.words % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         counts = np.bincount(block.tokens[block.learn], minlength=len(block.words))
-        return _requests(block.name, slot[order], np.zeros(len(order), np.uint64), block.words[order], counts[order], np.zeros(len(order)))
+        return _requests(block.name, slot[order], np.zeros(len(order), np.uint64), block.words[order], counts[order],
+                         np.zeros(len(order)), 4)
 
     word_sums = exchange("words", ask_words)
 
@@ -244,7 +257,7 @@ def katz_scores(docs: DataFrame) -> DataFrame:
         order = np.argsort(slot, kind="stable")
         counts = np.bincount(each[block.learn], minlength=len(word))
         return _requests(block.name, slot[order], block.words[before[order]], block.words[word[order]], counts[order],
-                         words.chance[word[order]])
+                         words.chance[word[order]], 3)
 
     pair_sums = exchange("pairs", ask_pairs)
     common = [unpack(x["common"], np.float64).reshape(-1, DISCOUNTED + 3) for x in
