@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
-# Offset-aware ISO-8601 text as meter pages carry it: 2024-03-04T01:00:00.000+01:00
-ISO_OFFSET_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX"]
+# Offset-aware ISO-8601 text as meter pages carry it: 2024-03-04T01:00:00.000+01:00, with or
+# without seconds and fractions.
+ISO_WITH_OFFSET = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)$"
+
+# Epoch milliseconds of the years 1 to 9999, the range of timestamps.
+FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 
 def parse_offset_time(text: Column) -> Column:
     """Offset-aware ISO text to an instant; null when unparseable."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in ISO_OFFSET_FORMATS])
-
-
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+    return F.when(text.rlike(ISO_WITH_OFFSET), F.coalesce(
+        F.try_to_timestamp(text), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mmXXX"))))
 
 
 def utc_wall_clock(ts: Column) -> Column:
@@ -32,11 +34,8 @@ def utc_wall_clock(ts: Column) -> Column:
     time zone (a cast to timestamp_ntz would, and is ambiguous in that
     zone's fall-back hour).
     """
-    us = F.unix_micros(ts)
-    micros_in_day = F.pmod(us, F.lit(MICROS_PER_DAY))
-    day = F.date_from_unix_date(((us - micros_in_day) / F.lit(MICROS_PER_DAY)).cast("int"))
-    secs = micros_in_day.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)
-    return day.cast("timestamp_ntz") + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
+    epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    return epoch + F.unix_micros(ts) * F.expr("interval '0.000001' second")
 
 
 def local_wall_clock(ts: Column, tz: str) -> Column:
@@ -95,5 +94,10 @@ def snap_to_grid(ts: Column, step_seconds: int) -> Column:
 
 
 def epoch_millis_text(text: Column) -> Column:
-    """Whole epoch milliseconds given as text to an instant; null when not a whole number."""
-    return F.timestamp_millis(text.try_cast("bigint"))
+    """Whole epoch milliseconds given as text to an instant; null when not a whole number or out of range."""
+    return epoch_millis(text.try_cast("bigint"))
+
+
+def epoch_millis(millis: Column) -> Column:
+    """Epoch milliseconds to an instant; null outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(millis.between(FIRST_MILLI, LAST_MILLI), millis))

@@ -62,6 +62,15 @@ def attach_places(slots: DataFrame, meters: DataFrame) -> DataFrame:
                       "meter_id", "left")
 
 
+def one_spelling(production: DataFrame) -> DataFrame:
+    """Production with regions trimmed and lower-cased.
+
+    Intensity that meters join is computed on this, so that a zone landed under two
+    spellings has one intensity a slot and no energy counts twice.
+    """
+    return production.withColumn("region", norm_key(F.col("region")))
+
+
 def attach_intensity(slots: DataFrame, intensity: DataFrame, place: str,
                      columns: Sequence[str], resolution: str = "hour") -> DataFrame:
     """Add intensity columns of the slot's place (``region_key`` or ``zone_key``) and time.

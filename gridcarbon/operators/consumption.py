@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridcarbon.codes import HOME_TZ
 from gridcarbon.functions.energy import mean_power_kw
@@ -28,7 +29,17 @@ def pages_to_bronze(landed: DataFrame) -> DataFrame:
 
 def parse_pages(bronze: DataFrame) -> DataFrame:
     """Add ``page``: the payload parsed with the fixed reading schema (null when malformed)."""
-    return bronze.withColumn("page", F.from_json("consumption", METER_PAYLOAD))
+    return bronze.withColumn("page", whole_object("consumption"))
+
+
+def whole_object(payload: str) -> F.Column:
+    """The payload as a page, null unless it is one JSON object with nothing after it.
+
+    The JSON parser stops at the end of the first object; as the only item of a
+    list, the payload must be valid to its last character.
+    """
+    items = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), ArrayType(METER_PAYLOAD))
+    return F.get(items, F.lit(0))
 
 
 def page_readings(bronze: DataFrame) -> DataFrame:
@@ -52,7 +63,7 @@ def page_readings(bronze: DataFrame) -> DataFrame:
                         n["cost"].alias("cost"),
                         n["currency"].alias("currency"))
 
-    nodes = F.transform(F.from_json("consumption", METER_PAYLOAD)["nodes"], typed)
+    nodes = F.transform(whole_object("consumption")["nodes"], typed)
     rows = bronze.select("file_name", "meter_id", "ingest_time", F.inline_outer(nodes))
     return rows.where(F.col("is_node").isNotNull()).drop("is_node")
 

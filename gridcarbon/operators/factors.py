@@ -17,7 +17,7 @@ MAX_BROADCAST_VERSIONS = 200_000
 
 def changes_to_bronze(changes: DataFrame) -> DataFrame:
     """Typed factor changes; the code is trimmed, everything else kept as entered."""
-    return changes.select(F.trim("powerplant_id").alias("powerplant_id"), "powerplant_name",
+    return changes.select(F.regexp_replace("powerplant_id", r"^\s+|\s+$", "").alias("powerplant_id"), "powerplant_name",
                           F.col("g_per_kwh").cast("double").alias("g_per_kwh"),
                           "effective_date", "ingest_time")
 
@@ -43,7 +43,7 @@ def scd2_history(bronze: DataFrame, batch_id: int = -1) -> DataFrame:
     """
     counted = one_per_key(
         bronze.where(F.col("g_per_kwh").isNotNull()).select(
-            F.trim("powerplant_id").alias("powerplant_id"), "effective_date",
+            F.regexp_replace("powerplant_id", r"^\s+|\s+$", "").alias("powerplant_id"), "effective_date",
             "ingest_time", "g_per_kwh", "powerplant_name"),
         ["powerplant_id", "effective_date"],
         ["ingest_time", "g_per_kwh", "powerplant_name"], keep="max")

@@ -28,11 +28,14 @@ def _running_with_factor(p: Column) -> Column:
 def _average_parts(p: Column, prefix: str) -> list[Column]:
     ok = _running_with_factor(p)
     return [F.sum(F.when(ok, p * F.col("g_per_kwh"))).alias(f"{prefix}_num"),
-            F.sum(F.when(ok, p)).alias(f"{prefix}_den")]
+            F.sum(F.when(ok, p)).alias(f"{prefix}_den"),
+            F.max(F.when(ok, F.col("g_per_kwh"))).alias(f"{prefix}_top")]
 
 
 def _average_value(prefix: str) -> Column:
-    return F.try_divide(F.col(f"{prefix}_num"), F.col(f"{prefix}_den"))
+    # Rounding must not lift a mean above the highest factor in it.
+    mean = F.try_divide(F.col(f"{prefix}_num"), F.col(f"{prefix}_den"))
+    return F.when(mean.isNotNull(), F.least(mean, F.col(f"{prefix}_top")))
 
 
 def average_intensity(rows: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def readings_to_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.split_to_slots(layers.silver_consumption(spark, base_dir))
 
 
+def _placed_generation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generation with factors, each region under one spelling, for intensities that meters join."""
+    return attribution.one_spelling(layers.generation_as_of(spark, base_dir))
+
+
 def _with_all_models(spark: SparkSession, base_dir: str, slots: DataFrame) -> DataFrame:
     """Attach all four intensities to slot shares: country models by the meter's region,
     the local model by its control zone.
@@ -93,7 +98,7 @@ def _with_all_models(spark: SparkSession, base_dir: str, slots: DataFrame) -> Da
     The four models come from one aggregate over the production pipeline,
     referenced by both joins, so production is read and reduced once.
     """
-    models = intensity.all_models(layers.generation_as_of(spark, base_dir),
+    models = intensity.all_models(_placed_generation(spark, base_dir),
                                   read_table(spark, base_dir, "merit_ranks"),
                                   read_table(spark, base_dir, "redispatch_moves"))
     slots = attribution.attach_intensity(slots, models, "region_key",
@@ -115,14 +120,16 @@ def _slot_parts(spark: SparkSession, base_dir: str, energy: str = "consumption",
 
 
 def _household(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
-    slots = _slot_parts(spark, base_dir)
+    rows = _placed_generation(spark, base_dir)
     if model == "local":
-        table = local_intensity(spark, base_dir)
-        with_i = attribution.attach_intensity(slots, table, "zone_key", ["intensity"])
+        table = intensity.local_intensity(rows, read_table(spark, base_dir, "redispatch_moves"))
+    elif model == "merit_order":
+        table = intensity.merit_order_intensity(rows, read_table(spark, base_dir, "merit_ranks"))
     else:
-        table = {"average": average_intensity, "merit_order": merit_order_intensity,
-                 "worst_emitter": worst_emitter_intensity}[model](spark, base_dir)
-        with_i = attribution.attach_intensity(slots, table, "region_key", ["intensity"])
+        table = {"average": intensity.average_intensity,
+                 "worst_emitter": intensity.worst_emitter_intensity}[model](rows)
+    place = "zone_key" if model == "local" else "region_key"
+    with_i = attribution.attach_intensity(_slot_parts(spark, base_dir), table, place, ["intensity"])
     monthly = attribution.monthly_attribution(with_i, {"intensity": ""})
     return monthly.select("meter_id", "year", "month", "kwh",
                           F.col("emissions").alias("emissions_g"),
@@ -174,7 +181,7 @@ def ev_emissions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = readings.withColumn("ev_kwh", ev_kw(F.col("power"), EV_CHARGER_KW) * hours) \
         .where(F.col("ev_kwh") > 0)
     slots = _slot_parts(spark, base_dir, energy="ev_kwh", readings=ev)
-    slots = attribution.attach_intensity(slots, average_intensity(spark, base_dir),
+    slots = attribution.attach_intensity(slots, intensity.average_intensity(_placed_generation(spark, base_dir)),
                                          "region_key", ["intensity"])
     monthly = attribution.monthly_attribution(slots, {"intensity": ""}, energy_out="ev_kwh")
     return (monthly.where(F.col("ev_kwh") > 0)

@@ -41,6 +41,8 @@ def read_factor_file(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
 
 # At most this many tasks per scan split when a thin scan is spread out.
 SPREAD_PER_SPLIT = 64
+# Scans with more splits than this are never spread.
+FEW_SPLITS = 8
 
 
 def spread_thin_scan(df: DataFrame) -> DataFrame:
@@ -50,13 +52,12 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     and the JSON parsing after it would run on those alone. The spread goes
     up to the number of cores, but at most ``SPREAD_PER_SPLIT`` tasks per
     split, so a small table on a large cluster is not cut into thousands of
-    tiny tasks. Large inputs split into at least as many tasks as cores and
-    are left untouched, so no shuffle is added where the scan already
-    spreads the work.
+    tiny tasks. Inputs of more than ``FEW_SPLITS`` splits are left untouched,
+    so a large table is never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
-    if splits < cores:
+    if splits < cores and splits <= FEW_SPLITS:
         return df.repartition(min(cores, SPREAD_PER_SPLIT * max(1, splits)))
     return df
 
