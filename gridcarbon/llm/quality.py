@@ -11,7 +11,7 @@ each bucket, small enough to go to every task, however many documents are scored
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,10 @@ from gridcarbon.llm.subwords import word_features, word_weights
 from gridcarbon.llm.text import coded_words, mark_repeats, ranges, slices, sums_by_text, texts_of
 
 SAMPLE_ROWS = 4_000
+# A small sample is gone through more often, up to this many steps.
+LEAST_STEPS = 300
 BUCKETS = 1 << 17
+SAMPLE = pa.schema([("text", pa.string()), ("label", pa.int32())])
 
 
 @dataclass
@@ -56,7 +59,7 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 4, epochs: int = 4, r
     codes, words = mark_repeats(codes, firsts, words)
     features, counts = word_features(words, BUCKETS)
     starts = np.cumsum(counts) - counts
-    for _ in range(epochs):
+    for _ in range(max(epochs, LEAST_STEPS * batch // len(labels))):
         order = random.permutation(len(labels))
         for rows in np.split(order, range(batch, len(order), batch)):
             n_words = firsts[rows + 1] - firsts[rows]
@@ -81,13 +84,28 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 4, epochs: int = 4, r
     return Model((output[:, 1] - output[:, 0]) @ vectors, float(bias[1] - bias[0]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``rows`` labelled documents, picked by a hash of doc_id; null labels don't count."""
+def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
+                  train: Callable[[pa.Array, np.ndarray], object]) -> tuple[np.ndarray, float]:
+    """Weights and bias that ``train`` finds on at most ``rows`` labelled documents.
+
+    They are picked by a hash of doc_id; null labels don't count. One task trains on
+    them, whose size is bounded, so the texts never reach the driver.
+    """
     picked = (labels.where(F.col(label).isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
               .agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    found = texts_of(docs).join(F.broadcast(picked), "doc_id").orderBy("doc_id", "text").toArrow()
-    return found.column("text").combine_chunks(), found.column("label").to_numpy().astype(np.int64)
+    sample = texts_of(docs).join(F.broadcast(picked), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, SAMPLE)
+        model = train(table["text"].combine_chunks(), table["label"].to_numpy().astype(np.int64))
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    found = sample.select("text", "label").mapInArrow(learn, "weights binary, bias double").first()
+    if not found:
+        model = train(pa.array([], pa.string()), np.empty(0, np.int64))
+        return model.weights, model.bias
+    return np.frombuffer(found["weights"]), found["bias"]
 
 
 def score_documents(docs: DataFrame, model) -> DataFrame:
@@ -104,7 +122,7 @@ def score_documents(docs: DataFrame, model) -> DataFrame:
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """A model from at most ``sample_rows`` of the rows of ``labels`` (doc_id, quality)."""
-    return train(*labelled_sample(docs, labels, "quality", sample_rows))
+    return Model(*fit_on_sample(docs, labels, "quality", sample_rows, train))
 
 
 def good_documents(docs: DataFrame, model: Model, least: float = 0.3) -> DataFrame:

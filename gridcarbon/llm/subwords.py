@@ -11,10 +11,17 @@ import pyarrow as pa
 from gridcarbon.llm.text import mix, text_buffers
 
 NGRAM_BYTES = (3, 4, 5, 6)
+# Words hashed in one go, which bounds the memory for it.
+WORDS_AT_ONCE = 50_000
 
 
 def word_features(words: pa.StringArray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every feature of every word, ordered by word, and how many features each word has."""
+    parts = [_features(words.slice(i, WORDS_AT_ONCE), buckets) for i in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+    return np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts])
+
+
+def _features(words: pa.StringArray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_buffers(words)
     n = len(words)
     lengths = np.diff(offsets) + 2
@@ -40,11 +47,14 @@ def word_features(words: pa.StringArray, buckets: int) -> tuple[np.ndarray, np.n
                 owners.append(word[at])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    features = (np.concatenate(found)[order] % np.uint64(buckets)).astype(np.int64)
+    features = (np.concatenate(found)[order] % np.uint64(buckets)).astype(np.int32)
     return features, np.bincount(owner, minlength=n)
 
 
 def word_weights(words: pa.StringArray, values: np.ndarray) -> np.ndarray:
     """For each word the sum of ``values`` (one number a bucket) over its features, by the root of their count."""
-    features, counts = word_features(words, len(values))
-    return np.bincount(np.repeat(np.arange(len(counts)), counts), values[features], len(counts)) / np.sqrt(counts)
+    sums = []
+    for i in range(0, len(words), WORDS_AT_ONCE):
+        features, counts = _features(words.slice(i, WORDS_AT_ONCE), len(values))
+        sums.append(np.bincount(np.repeat(np.arange(len(counts)), counts), values[features], len(counts)) / np.sqrt(counts))
+    return np.concatenate([np.empty(0), *sums])

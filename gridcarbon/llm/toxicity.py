@@ -15,11 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridcarbon.llm.quality import labelled_sample, score_documents
+from gridcarbon.llm.quality import fit_on_sample, score_documents
 from gridcarbon.llm.subwords import word_features, word_weights
 from gridcarbon.llm.text import coded_words, mark_repeats, ranges, slices, string_array, text_buffers, texts_of
 
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
+# A small sample is gone through more often, up to this many steps.
+LEAST_STEPS = 900
 BUCKETS = 1 << 18
 _STOPS = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -73,7 +75,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 15, rate: float = 0
     features, counts = word_features(words, BUCKETS)
     starts = np.cumsum(counts) - counts
     speed, bias_speed = np.full(BUCKETS, 1e-3), 1.0
-    for _ in range(epochs):
+    for _ in range(max(epochs, LEAST_STEPS * batch // len(labels))):
         order = random.permutation(len(labels))
         for rows in np.split(order, range(batch, len(order), batch)):
             span = ranges(of_text[rows], of_text[rows + 1])
@@ -101,7 +103,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 15, rate: float = 0
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """A model from at most ``sample_rows`` of the rows of ``labels`` (doc_id, toxic)."""
-    return train(*labelled_sample(docs, labels, "toxic", sample_rows))
+    return Model(*fit_on_sample(docs, labels, "toxic", sample_rows, train))
 
 
 def toxic_sentences(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
