@@ -97,8 +97,9 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
     sample = texts_of(docs).join(F.broadcast(picked), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, SAMPLE)
-        model = train(table["text"].combine_chunks(), table["label"].to_numpy().astype(np.int64))
+        held = [pa.RecordBatch.from_pylist([], SAMPLE), *batches]
+        texts, found = (pa.concat_arrays([x.column(c) for x in held]) for c in ("text", "label"))
+        model = train(texts, found.to_numpy().astype(np.int64))
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     found = sample.select("text", "label").mapInArrow(learn, "weights binary, bias double").first()

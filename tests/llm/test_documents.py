@@ -174,5 +174,7 @@ def test_classifiers_learn_and_stand_odd_rows(spark, docs, nothing, method, bad)
     assert ((model.scores(texts) >= 0.5) == labels).mean() > 0.95
     scores = [r.score for r in quality.score_documents(docs, model).collect()]
     assert len(scores) == len(TEXTS) and all(0 <= s <= 1 for s in scores)
-    empty = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    rows = spark.createDataFrame([(0, 1, 0), (1, 0, 1), (1, 0, 1), (2, None, None)], "doc_id long, quality int, toxic int")
+    assert len(method.fit(docs, rows).weights) == method.BUCKETS
+    empty = rows.limit(0)
     assert 0 <= method.fit(nothing, empty).scores(pa.array([""]))[0] <= 1
