@@ -59,7 +59,7 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 4, epochs: int = 4, r
     codes, words = mark_repeats(codes, firsts, words)
     features, counts = word_features(words, BUCKETS)
     starts = np.cumsum(counts) - counts
-    for _ in range(max(epochs, LEAST_STEPS * batch // len(labels))):
+    for _ in range(max(epochs, LEAST_STEPS // -(-len(labels) // batch))):
         order = random.permutation(len(labels))
         for rows in np.split(order, range(batch, len(order), batch)):
             n_words = firsts[rows + 1] - firsts[rows]

@@ -75,7 +75,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 15, rate: float = 0
     features, counts = word_features(words, BUCKETS)
     starts = np.cumsum(counts) - counts
     speed, bias_speed = np.full(BUCKETS, 1e-3), 1.0
-    for _ in range(max(epochs, LEAST_STEPS * batch // len(labels))):
+    for _ in range(max(epochs, LEAST_STEPS // -(-len(labels) // batch))):
         order = random.permutation(len(labels))
         for rows in np.split(order, range(batch, len(order), batch)):
             span = ranges(of_text[rows], of_text[rows + 1])
