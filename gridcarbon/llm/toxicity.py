@@ -4,6 +4,9 @@ A sentence's log odds are the sum of its words' learned weights and a bias. A
 document is toxic if any sentence is: the sentences' probabilities are combined by
 noisy-or, and its gradient carries the document's label back to the sentences. So
 the model also tells which sentences are to blame.
+
+Words of the training documents get surer weights than the same words deserve in new
+ones. So a fifth of the sample is left out of training, and sets the scale of the odds.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ SAMPLE_ROWS = 8_000
 # A small sample is gone through more often, up to this many steps.
 LEAST_STEPS = 900
 BUCKETS = 1 << 18
+# Slopes and midpoints of the sentence odds that are tried on the documents left out of training.
+# With a slope below 1, the many harmless sentences of a long text would add up to a toxic one.
+SLOPES, MIDPOINTS = 2.0 ** np.arange(0, 2.5, 0.5), np.arange(-8, 4.1, 0.25)
 _STOPS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -49,11 +55,11 @@ class Model:
     bias: float
 
     def odds(self, spans: pa.StringArray) -> np.ndarray:
-        """Log odds of each sentence."""
+        """Log odds of each sentence; one without words, such as closing white space, can't be toxic."""
         codes, firsts, words = coded_words(spans)
         codes, words = mark_repeats(codes, firsts, words)
         total = np.concatenate([[0.0], np.cumsum(word_weights(words, self.weights)[codes])])
-        return total[firsts[1:]] - total[firsts[:-1]] + self.bias
+        return np.where(np.diff(firsts) > 0, np.diff(total[firsts]) + self.bias, -np.inf)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability that a text is toxic; 0 without a sentence."""
@@ -61,9 +67,39 @@ class Model:
         return -np.expm1(np.minimum(_log_none(self.odds(spans), firsts), 0))
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 15, rate: float = 0.3, batch: int = 100,
-          decay: float = 2e-4, seed: int = 1) -> Model:
-    """Fit the sentence model to document labels by adaptive gradient descent."""
+def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Model:
+    """Fit the sentence model to document labels, with its scale set on a fifth of the documents.
+
+    Where that fifth or the rest lacks a class, all documents train the model and its scale stays.
+    """
+    left_out = np.random.default_rng(seed).permutation(len(labels)) % 5 == 0
+    if any(len(set(labels[part].tolist())) < 2 for part in (left_out, ~left_out)):
+        return descend(texts, labels, seed=seed)
+    model = descend(texts.filter(pa.array(~left_out)), labels[~left_out], seed=seed)
+    return calibrate(model, texts.filter(pa.array(left_out)), labels[left_out])
+
+
+def calibrate(model: Model, texts: pa.Array, labels: np.ndarray) -> Model:
+    """The model with the slope and midpoint of its sentence odds that suit these documents best.
+
+    The targets stay a little off 0 and 1, by the number of documents of each class,
+    so that a few documents can't ask for boundless odds.
+    """
+    spans, firsts = sentences(texts)
+    odds, toxic = model.odds(spans), labels.sum()
+    target = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+
+    def loss(slope: float, midpoint: float) -> float:
+        none = np.minimum(_log_none(slope * (odds - midpoint), firsts), -1e-12)
+        return -float(np.sum(target * np.log(-np.expm1(none)) + (1 - target) * none))
+
+    slope, midpoint = min(((a, b) for a in SLOPES for b in MIDPOINTS), key=lambda x: loss(*x))
+    return Model(model.weights * slope, float(slope * (model.bias - midpoint)))
+
+
+def descend(texts: pa.Array, labels: np.ndarray, epochs: int = 15, rate: float = 0.3, batch: int = 100,
+            decay: float = 2e-4, seed: int = 1) -> Model:
+    """Fit weights and bias by adaptive gradient descent."""
     weights, bias = np.zeros(BUCKETS), -6.0
     if len(set(labels.tolist())) < 2:
         return Model(weights, 6.0 if labels.sum() else -6.0)
@@ -87,7 +123,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 15, rate: float = 0
             bucket = features[ranges(starts[used], starts[used] + counts[used])]
             scale = np.sqrt(counts[used])
             weight = np.bincount(owner, weights[bucket], len(used)) / scale
-            odds = np.bincount(span_of_word, weight[local], len(span)) + bias
+            odds = np.where(n_words > 0, np.bincount(span_of_word, weight[local], len(span)) + bias, -np.inf)
             likely = np.exp(-np.logaddexp(0, -odds))
             none = np.minimum(np.bincount(text_of_span, -np.logaddexp(0, odds), len(rows)), -1e-9)
             blame = np.where(labels[rows] == 1, balance * np.exp(none) / np.expm1(none), 1.0)

@@ -178,3 +178,11 @@ def test_classifiers_learn_and_stand_odd_rows(spark, docs, nothing, method, bad)
     assert len(method.fit(docs, rows).weights) == method.BUCKETS
     empty = rows.limit(0)
     assert 0 <= method.fit(nothing, empty).scores(pa.array([""]))[0] <= 1
+
+
+def test_toxicity_scale_follows_documents_left_out():
+    model = toxicity.Model(np.zeros(toxicity.BUCKETS), -3.0)
+    texts = pa.array(["fine."] * 50)
+    assert toxicity.calibrate(model, texts, np.arange(50) % 2).scores(texts)[0] == pytest.approx(0.5, abs=0.1)
+    surer = toxicity.calibrate(model, texts, (np.arange(50) == 0).astype(int)).scores(texts)[0]
+    assert surer < 0.15
