@@ -18,6 +18,11 @@ def granted_meters(grants: DataFrame, consumer: str) -> DataFrame:
             .select("meter_id").distinct())
 
 
+def granted_only(rows: DataFrame, grants: DataFrame, consumer: str) -> DataFrame:
+    """The rows (pages or readings) of the meters granted to ``consumer``."""
+    return rows.join(granted_meters(grants, consumer), "meter_id", "left_semi").select(*rows.columns)
+
+
 def masked_readings(readings: DataFrame, grants: DataFrame, consumer: str,
                     salt: str) -> DataFrame:
     """Readings of the meters granted to ``consumer``, with meter ids replaced by salted hashes.
@@ -25,7 +30,7 @@ def masked_readings(readings: DataFrame, grants: DataFrame, consumer: str,
     The same salt gives the same pseudonym for a meter, so a consumer can
     follow one home over time without learning its id.
     """
-    allowed = readings.join(granted_meters(grants, consumer), "meter_id", "left_semi")
+    allowed = granted_only(readings, grants, consumer)
     pseudonym = F.sha2(F.concat(F.lit(salt), F.col("meter_id")), 256)
     return allowed.withColumn("meter_id", pseudonym)
 
@@ -39,7 +44,7 @@ def restricted_daily_consumption(readings: DataFrame, meters: DataFrame, grants:
     Groups built from fewer than ``min_group`` distinct meters are withheld
     entirely, so no single home can be singled out.
     """
-    allowed = readings.join(granted_meters(grants, consumer), "meter_id", "left_semi")
+    allowed = granted_only(readings, grants, consumer)
     zones = meters.select("meter_id", norm_key(F.col("zone")).alias("zone"))
     placed = allowed.join(bounded_broadcast(zones, MAX_BROADCAST_METERS), "meter_id", "left")
     return (placed.groupBy("zone", local_date(F.col("start_ts"), tz).alias("day"))

@@ -27,11 +27,6 @@ def pages_to_bronze(landed: DataFrame) -> DataFrame:
     return landed.select("file_name", F.col("id").alias("meter_id"), "consumption", "ingest_time")
 
 
-def parse_pages(bronze: DataFrame) -> DataFrame:
-    """Add ``page``: the payload parsed with the fixed reading schema (null when malformed)."""
-    return bronze.withColumn("page", whole_object("consumption"))
-
-
 def whole_object(payload: str) -> F.Column:
     """The payload as a page, null unless it is one JSON object with nothing after it.
 
@@ -132,14 +127,15 @@ def bronze_to_silver_latest(bronze: DataFrame, batch_id: int = -1,
 
 def quarantine_pages(bronze: DataFrame) -> DataFrame:
     """Pages that yield no reading, with the first reason that applies (one row per landing)."""
-    parsed = parse_pages(bronze) \
-        .withColumn("is_object", F.json_object_keys("consumption").isNotNull())
-    nodes = F.col("page.nodes")
-    reason = (F.when(F.col("consumption").isNull(), "null_payload")
-               .when(F.col("page").isNull() | ~F.col("is_object"), "malformed_json")
-               .when(nodes.isNull(), "no_nodes")
-               .when(F.size(nodes) == 0, "empty_page"))
-    flagged = (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    def reason(page):
+        return F.struct(F.when(F.col("consumption").isNull(), "null_payload")
+                        .when(page.isNull() | F.json_object_keys("consumption").isNull(), "malformed_json")
+                        .when(page["nodes"].isNull(), "no_nodes")
+                        .when(F.size(page["nodes"]) == 0, "empty_page").alias("reason"))
+
+    # As the rows of a generator, the reasons are filtered without parsing the payload again.
+    reasons = F.transform(F.array(whole_object("consumption")), reason)
+    flagged = (bronze.select("*", F.inline_outer(reasons)).where(F.col("reason").isNotNull())
                .select("file_name", "ingest_time", "meter_id", "reason",
                        F.col("consumption").alias("raw")))
     return one_per_key(flagged, PAGE_KEY, [])

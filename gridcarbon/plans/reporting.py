@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcarbon.codes import HOME_TZ
 from gridcarbon.functions.timefns import local_date
-from gridcarbon.operators import access, attribution, reports
+from gridcarbon.operators import access, attribution, consumption, reports
 from gridcarbon.plans import layers
 from gridcarbon.sources.tables import read_table
 
@@ -99,10 +99,15 @@ def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restricted_view(spark: SparkSession, base_dir: str, consumer: str = "grid-analytics",
                     min_group: int = 3) -> DataFrame:
-    """Daily consumption per zone for one data consumer, without meter ids or small groups."""
+    """Daily consumption per zone for one data consumer, without meter ids or small groups.
+
+    Pages of other meters are left out before their payloads are parsed.
+    """
+    grants = read_table(spark, base_dir, "access_grants")
+    pages = access.granted_only(layers.bronze_consumption(spark, base_dir), grants, consumer)
     return access.restricted_daily_consumption(
-        layers.silver_consumption(spark, base_dir), read_table(spark, base_dir, "meters"),
-        read_table(spark, base_dir, "access_grants"), consumer, min_group)
+        consumption.bronze_to_silver(pages), read_table(spark, base_dir, "meters"), grants, consumer,
+        min_group)
 
 
 def distinct_meters_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,11 +25,23 @@ def test_no_cartesian_or_python(spark, small_dir, name):
         assert node not in plan, f"{name} plans {node}"
 
 
-def test_payload_parsed_once(spark, small_dir):
-    plan = physical_plan(JOBS["consumption_bronze_to_silver"](spark, small_dir))
+@pytest.mark.parametrize("name", ["consumption_bronze_to_silver", "malformed_pages_quarantine"])
+def test_payload_parsed_once(spark, small_dir, name):
+    plan = physical_plan(JOBS[name](spark, small_dir))
     assert plan.count("from_json(") == 1
 
 
+def test_page_audit_parses_once_a_branch(spark, small_dir):
+    # One branch has the pages, the other their totals per day.
+    plan = physical_plan(JOBS["page_audit"](spark, small_dir))
+    assert plan.count("from_json(") == 2
+
+
+def test_pages_without_a_grant_are_not_parsed(spark, small_dir):
+    plan = physical_plan(JOBS["restricted_view"](spark, small_dir))
+    assert "LeftSemi" in plan[plan.index("from_json("):]
+
+
 def test_dimensions_are_broadcast(spark, small_dir):
     plan = physical_plan(JOBS["household_emissions_average"](spark, small_dir))
     assert "BroadcastHashJoin" in plan
