@@ -34,7 +34,7 @@ COMMON_SHARE = 5e-5
 END = np.uint64(0x5851F42D4C957F2D)
 
 _ZSTD = pa.Codec("zstd", 1)
-REPLY = "block long, slot long, counts binary, contexts binary, sums array<double>, common binary"
+REPLY = "block long, slot long, counts binary, contexts binary, sums array<double>, common array<struct<context:long,facts:array<double>>>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -162,17 +162,19 @@ def _answer(slot: int, rows: list[dict]) -> Iterator[dict]:
     at = 0
     for row, asked in zip(rows, words):
         ctx = np.searchsorted(contexts[first], unpack(row["contexts"], np.uint64))
-        yield {"block": row["block"], "slot": slot, "counts": pack(totals[at:at + len(asked)].astype(np.int32)),
+        yield {"block": row["block"], "slot": slot, "counts": pack(totals[at:at + len(asked)]),
                "contexts": pack(facts[ctx].T.copy()) if slot % 2 == 0 else None, "sums": None, "common": None}
         at += len(asked)
     yield {"block": -1, "slot": slot, "counts": None, "contexts": None,
            "sums": [float(sums.sum()), float(known.sum()), *(float((sums == r).sum()) for r in range(1, DISCOUNTED + 2))],
-           "common": pack(np.concatenate([contexts[first].view(np.float64)[:, None], facts], 1)) if slot % 2 else None}
+           "common": [{"context": c, "facts": f} for c, f in zip(contexts[first].view(np.int64).tolist(), facts.tolist())]
+           if slot % 2 else None}
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("block", pa.int64()), ("slot", pa.int64()), ("counts", pa.binary()), ("contexts", pa.binary()),
-                        ("sums", pa.list_(pa.float64())), ("common", pa.binary())])
+                        ("sums", pa.list_(pa.float64())),
+                        ("common", pa.list_(pa.struct([("context", pa.int64()), ("facts", pa.list_(pa.float64()))])))])
     rows: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
@@ -199,7 +201,7 @@ class Words:
     def __init__(self, block: Block, folder: str, buckets: int, sums: np.ndarray):
         self.order = np.argsort(block.words % np.uint64(buckets), kind="stable")
         self.counts = np.empty(len(block.words), np.int64)
-        self.counts[self.order] = np.concatenate([unpack(x["counts"], np.int32) for x in _read_answers(folder, block.name)])
+        self.counts[self.order] = np.concatenate([unpack(x["counts"], np.int64) for x in _read_answers(folder, block.name)])
         kept = discounts(sums[1:])
         divisor, rest = left_over(sums[0], sums[2:2 + DISCOUNTED], kept)
         self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / max(divisor, 1), rest)
@@ -260,12 +262,10 @@ def katz_scores(docs: DataFrame) -> DataFrame:
                          words.chance[word[order]], 3)
 
     pair_sums = exchange("pairs", ask_pairs)
-    common = [unpack(x["common"], np.float64).reshape(-1, DISCOUNTED + 3) for x in
-              spark.read.schema(REPLY).parquet(f"{folder}/pairs").where("block = -1 and common is not null").select("common").toLocalIterator()]
-    merged: dict[int, np.ndarray] = {}
-    for part in common:
-        for key, facts in zip(part[:, 0].copy().view(np.uint64).tolist(), part[:, 1:]):
-            merged[key] = merged.get(key, 0) + facts
+    # One row for each common word, so 1/COMMON_SHARE at most.
+    common = (spark.read.schema(REPLY).parquet(f"{folder}/pairs").where("block = -1").select(F.inline("common")).groupBy("context")
+              .agg(F.array(*[F.sum(F.col("facts")[i]) for i in range(DISCOUNTED + 2)]).alias("facts")).collect())
+    merged = {x["context"] % 2 ** 64: np.array(x["facts"]) for x in common}
     shared = spark.sparkContext.broadcast(merged)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +279,7 @@ def katz_scores(docs: DataFrame) -> DataFrame:
                 order = np.argsort(slot, kind="stable")
                 answers = _read_answers(f"{folder}/pairs", block.name)
                 counts = np.empty(len(order), np.int64)
-                counts[order] = np.concatenate([unpack(x["counts"], np.int32) for x in answers])
+                counts[order] = np.concatenate([unpack(x["counts"], np.int64) for x in answers])
                 facts = np.zeros((len(block.words), DISCOUNTED + 2))
                 asked, slots = before[order], slot[order]
                 first = np.flatnonzero(np.append(True, (asked[1:] != asked[:-1]) | (slots[1:] != slots[:-1])))

@@ -62,3 +62,10 @@ def test_scores_equal_the_definition(spark, monkeypatch, common):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, learn boolean")
     assert ngram_scores.katz_scores(docs).count() == 0
+
+
+def test_counts_of_all_blocks_together_exceed_32_bits():
+    one = np.ones(1, np.uint64)
+    ask = lambda block: next(ngram_scores._requests(block, np.zeros(1, np.int64), one, one, np.array([2 ** 31 - 1]), np.zeros(1), 4))
+    first, second, _ = ngram_scores._answer(0, [ask(1), ask(2)])
+    assert [ngram_scores.unpack(x["counts"], np.int64).tolist() for x in (first, second)] == [[2 ** 32 - 2]] * 2
