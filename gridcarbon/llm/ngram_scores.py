@@ -1,20 +1,22 @@
-"""Katz backoff scores of whole documents under a word-pair model of the corpus.
+"""Katz backoff scores of whole documents under an n-gram model of the corpus.
 
 Counts are discounted by Good-Turing; what that frees goes to words not seen after a
-word, in proportion to their own probability, so that all probabilities after each
-word sum to exactly one. Words never learned share one entry of the vocabulary.
-
-Documents are gathered in blocks. A block asks for each distinct word, and then for
-each distinct word pair in it, just once; requests of all blocks for the same key
-meet in one bucket, where the counts are summed and answered. Words that follow very
-common words are spread over all buckets. The answers are tables partitioned by
-block, so a task reads only what its own texts need, however large the model is.
+context, in proportion to their probability after the context without its first word,
+so that all probabilities after each context sum to exactly one. Words never learned
+share one entry of the vocabulary.
+
+Documents are gathered in blocks. A block asks for each distinct n-gram in it just
+once, from single words up; requests of all blocks for the same key meet in one
+bucket, where the counts are summed and answered. What follows very common contexts is
+spread over all buckets, and what follows a context that no other block has is counted
+in the block itself. The answers are tables partitioned by block, so a task reads only
+what its own texts need, however large the model is.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,11 @@ from gridcarbon.session import new_run_dir
 BLOCK_TOKENS = 2_000_000
 # Counts above this are taken as they are.
 DISCOUNTED = 5
-# After a word with more than this share of all tokens, pairs go to buckets of their own: 1/share words at most.
+# What follows a context with more than this share of all tokens is spread over all buckets: 1/share contexts at most.
 COMMON_SHARE = 5e-5
 END = np.uint64(0x5851F42D4C957F2D)
+# Words of the longest n-grams.
+ORDER = 3
 
 _ZSTD = pa.Codec("zstd", 1)
 REPLY = "block long, slot long, counts binary, contexts binary, sums array<double>, common array<struct<context:long,facts:array<double>>>"
@@ -82,12 +86,6 @@ class Block:
         self.doc_ids, self.lengths = unpack(row["doc_ids"], np.int64), unpack(row["lengths"], np.int64)
         self.learn = np.repeat(unpack(row["learn"], np.bool_), self.lengths)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs as ranks of the word before and the word, and the pair of each token. An end comes before each text."""
-        before = np.concatenate([[np.searchsorted(self.words, END)], self.tokens[:-1]])
-        keys, each = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        return keys // len(self.words), keys % len(self.words), each
-
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
@@ -120,10 +118,10 @@ def _runs(keys: np.ndarray) -> np.ndarray:
 
 def _requests(block: int, slot: np.ndarray, context: np.ndarray, word: np.ndarray, counts: np.ndarray,
               lower: np.ndarray, parts: int) -> Iterator[dict]:
-    """One message for each slot; keys are in order of slot, context and word.
+    """One message for each slot; keys are in order of slot, and those of one context lie together.
 
     Of each word's hash go the upper ``parts`` times 16 bits: among the words that
-    follow one other, 48 bits tell all apart.
+    follow one context, 48 bits tell all apart.
     """
     word = np.ascontiguousarray(word.view(np.uint16).reshape(-1, 4)[:, 4 - parts:])
     starts = np.append(_runs(slot), len(slot))
@@ -131,7 +129,7 @@ def _requests(block: int, slot: np.ndarray, context: np.ndarray, word: np.ndarra
         first = _runs(context[a:b])
         yield {"slot": int(slot[a]), "block": block, "contexts": pack(context[a:b][first]),
                "runs": pack(np.diff(np.append(first, b - a)).astype(np.int32)), "words": pack(word[a:b]),
-               "counts": pack(counts[a:b].astype(np.int32)), "lower": pack(lower[a:b])}
+               "counts": pack(counts[a:b].astype(np.int32)), "lower": pack(lower[a:b]), "sums": None}
 
 
 def _hashes(parts: np.ndarray, n: int) -> np.ndarray:
@@ -141,8 +139,28 @@ def _hashes(parts: np.ndarray, n: int) -> np.ndarray:
     return whole.view(np.uint64)[:, 0]
 
 
+def _sums(counts: np.ndarray) -> np.ndarray:
+    """Sum of the counts, how many keys are known, and how many have each count from 1 to 6."""
+    return np.array([counts.sum(), (counts > 0).sum(), *((counts == r).sum() for r in range(1, DISCOUNTED + 2))], np.float64)
+
+
+def _facts(counts: np.ndarray, lower: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each context, whose keys begin at ``first``: their sum, how many have each count from 1 to 5, and the
+    probability that the known ones have without the context's first word."""
+    columns = [counts, *((counts == r) for r in range(1, DISCOUNTED + 1)), lower * (counts > 0)]
+    return np.stack([np.add.reduceat(x.astype(np.float64), first) if len(first) else np.empty(0) for x in columns], 1)
+
+
 def _answer(slot: int, rows: list[dict]) -> Iterator[dict]:
-    """Sum the counts of one slot's keys over all blocks, and tell each block those it asked for."""
+    """Sum the counts of one slot's keys over all blocks, and tell each block those it asked for.
+
+    Each count goes out doubled, plus one if more than one block asked.
+    """
+    local = sum((np.array(x["sums"]) for x in rows if x["sums"]), np.zeros(DISCOUNTED + 3))
+    rows = [x for x in rows if not x["sums"]]
+    if not rows:
+        yield {"block": -1, "slot": slot, "counts": None, "contexts": None, "sums": local.tolist(), "common": None}
+        return
     runs = [unpack(x["runs"], np.int32) for x in rows]
     words = [_hashes(unpack(x["words"], np.uint16), r.sum()) for x, r in zip(rows, runs)]
     context = np.concatenate([np.repeat(unpack(x["contexts"], np.uint64), r) for x, r in zip(rows, runs)])
@@ -153,12 +171,10 @@ def _answer(slot: int, rows: list[dict]) -> Iterator[dict]:
     sums = np.add.reduceat(np.concatenate([unpack(x["counts"], np.int32) for x in rows])[order].astype(np.int64), starts)
     lower = np.concatenate([unpack(x["lower"], np.float64) for x in rows])[order][starts]
     totals = np.empty(len(order), np.int64)
-    totals[order] = sums[np.cumsum(new) - 1]
+    totals[order] = (2 * sums + (np.diff(np.append(starts, len(order))) > 1))[np.cumsum(new) - 1]
     contexts = context[order][starts]
     first = _runs(contexts)
-    known = sums > 0
-    columns = [sums, *((sums == r) for r in range(1, DISCOUNTED + 1)), lower * known]
-    facts = np.stack([np.add.reduceat(x.astype(np.float64), first) for x in columns], 1)
+    facts = _facts(sums, lower, first)
     at = 0
     for row, asked in zip(rows, words):
         ctx = np.searchsorted(contexts[first], unpack(row["contexts"], np.uint64))
@@ -166,7 +182,7 @@ def _answer(slot: int, rows: list[dict]) -> Iterator[dict]:
                "contexts": pack(facts[ctx].T.copy()) if slot % 2 == 0 else None, "sums": None, "common": None}
         at += len(asked)
     yield {"block": -1, "slot": slot, "counts": None, "contexts": None,
-           "sums": [float(sums.sum()), float(known.sum()), *(float((sums == r).sum()) for r in range(1, DISCOUNTED + 2))],
+           "sums": (local + _sums(sums)).tolist(),
            "common": [{"context": c, "facts": f} for c, f in zip(contexts[first].view(np.int64).tolist(), facts.tolist())]
            if slot % 2 else None}
 
@@ -189,119 +205,156 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _read_answers(folder: str, block: int) -> list[dict]:
     """One block's answers, in order of slot."""
     system, path = fs.FileSystem.from_uri(f"{folder}/block={block}")
-    files = system.get_file_info(fs.FileSelector(path))
+    files = system.get_file_info(fs.FileSelector(path, allow_not_found=True))  # a block may have had nothing to ask
     rows = [row for x in files if x.base_name.endswith(".parquet")
             for row in pq.ParquetFile(system.open_input_file(x.path)).read(["slot", "counts", "contexts"]).to_pylist()]
     return sorted(rows, key=lambda x: x["slot"])
 
 
-class Words:
-    """The word level of the model, for the words of one block."""
-
-    def __init__(self, block: Block, folder: str, buckets: int, sums: np.ndarray):
-        self.order = np.argsort(block.words % np.uint64(buckets), kind="stable")
-        self.counts = np.empty(len(block.words), np.int64)
-        self.counts[self.order] = np.concatenate([unpack(x["counts"], np.int64) for x in _read_answers(folder, block.name)])
-        kept = discounts(sums[1:])
-        divisor, rest = left_over(sums[0], sums[2:2 + DISCOUNTED], kept)
-        self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / max(divisor, 1), rest)
-        self.common = self.counts > COMMON_SHARE * sums[0]
-
-
-def _slots(block: Block, words: Words, buckets: int, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Even slots take all pairs after a word; odd ones take pairs after common words, by both words."""
-    n, common = np.uint64(buckets), words.common[before]
-    after = mix(block.words[before], block.words[word]) % n
-    return np.where(common, 2 * after + np.uint64(1), 2 * (block.words[before] % n)).astype(np.int64)
+class Level:
+    """One order of the model for the n-grams of one block, each as the shorter n-gram before its last word and that word.
 
+    ``each`` has the n-gram that ends at each token, or -1 where the text has too few
+    words before it. An end comes before each text.
+    """
 
-def katz_scores(docs: DataFrame) -> DataFrame:
+    def __init__(self, block: Block, lower: Level | None, buckets: int, common: float):
+        self.block, self.lower, n = block, lower, np.uint64(buckets)
+        if lower is None:
+            self.each, self.word = block.tokens, np.arange(len(block.words))
+            self.before, self.context, self.hashes = np.zeros_like(self.word), np.zeros_like(block.words), block.words
+            self.less, asked, spread = np.zeros(len(self.word)), np.ones(len(self.word), bool), np.zeros(len(self.word), bool)
+            slot = 2 * (block.words % n)
+        else:
+            before = np.concatenate([[-1], lower.each[:-1]])
+            before[np.cumsum(block.lengths) - block.lengths] = np.searchsorted(block.words, END) if lower.lower is None else -1
+            at = np.flatnonzero(before >= 0)
+            keys, each = np.unique(before[at] * len(block.words) + block.tokens[at], return_inverse=True)
+            self.each = np.full(len(before), -1)
+            self.each[at] = each
+            self.before, self.word = keys // len(block.words), keys % len(block.words)
+            self.context = lower.hashes[self.before]
+            self.hashes = mix(self.context, block.words[self.word])
+            shorter = np.empty(len(keys), np.int64)
+            shorter[each] = lower.each[at]
+            self.less = lower.chance[shorter]
+            asked, spread = lower.shared[self.before], lower.counts[self.before] > common
+            slot = np.where(spread, 2 * (self.hashes % n) + np.uint64(1), 2 * (self.context % n))
+        self.slot, self.spread, self.local = slot.astype(np.int64), spread, np.flatnonzero(~asked)
+        asked = np.flatnonzero(asked)
+        self.order = asked[np.argsort(self.slot[asked], kind="stable")]
+        self.counts = np.bincount(self.each[block.learn & (self.each >= 0)], minlength=len(self.word))
+
+    def ask(self, buckets: int) -> Iterator[dict]:
+        """Requests for the n-grams that other blocks may have too, and the sums of the others."""
+        to = self.order
+        yield from _requests(self.block.name, self.slot[to], self.context[to], self.block.words[self.word[to]], self.counts[to],
+                             self.less[to], 3 if self.lower else 4)
+        if len(self.local):
+            yield {"slot": 2 * (self.block.name % buckets), "block": self.block.name, "contexts": None, "runs": None, "words": None,
+                   "counts": None, "lower": None, "sums": _sums(self.counts[self.local]).tolist()}
+
+    def read(self, folder: str, sums: np.ndarray, contexts: np.ndarray, common: np.ndarray) -> None:
+        """Take the answers; ``common`` has the facts of the very common ``contexts``, which are in order."""
+        answers, kept, to = _read_answers(folder, self.block.name), discounts(sums[1:]), self.order
+        self.shared = np.zeros(len(self.word), bool)
+        if answers:
+            counts = np.concatenate([unpack(x["counts"], np.int64) for x in answers])
+            self.counts[to], self.shared[to] = counts >> 1, counts & 1
+        if self.lower is None:
+            divisor, rest = left_over(sums[0], sums[2:2 + DISCOUNTED], kept)
+            self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / max(divisor, 1), rest)
+            return
+        facts = np.zeros((len(self.lower.word), DISCOUNTED + 2))
+        first = _runs(self.before[self.local])
+        facts[self.before[self.local][first]] = _facts(self.counts[self.local], self.less[self.local], first)
+        whole = to[~self.spread[to]]
+        whole = whole[_runs(self.before[whole])]
+        if len(whole):
+            facts[self.before[whole]] = np.concatenate([unpack(x["contexts"], np.float64).reshape(DISCOUNTED + 2, -1).T
+                                                        for x in answers if x["contexts"] is not None])
+        spread = to[self.spread[to]]
+        if len(spread):
+            facts[self.before[spread]] = common[np.searchsorted(contexts, self.context[spread])]
+        total = facts[:, 0]
+        divisor, rest = left_over(total, facts[:, 1:-1], kept)
+        backoff = np.where(total > 0, rest / np.maximum(1 - facts[:, -1], 1e-300), 1.0)
+        self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / np.maximum(divisor, 1)[self.before],
+                               backoff[self.before] * self.less)
+
+
+def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Scores of all documents: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     ``docs`` has doc_id (long), text and learn (boolean: count this document in the
     model). Every text ends with one end token, so a null or empty text has one
-    token. score is the log10 probability of the text; base_score that of single
-    words with one added to each count. Repeated rows are scored and counted each.
+    token. score is the log10 probability of the text, each word after the ``order`` - 1
+    before it or as many as the text has; base_score that of single words with one added
+    to each count. Repeated rows are scored and counted each.
     """
-    spark = docs.sparkSession
+    if order < 1:
+        raise ValueError("order must be 1 or more")
+    spark, share = docs.sparkSession, COMMON_SHARE
     folder = new_run_dir(spark, "ngram-scores")
     docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn")).mapInArrow(
         _blocks, "block long, words binary, tokens binary, doc_ids binary, lengths binary, learn binary").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     buckets = max(1, blocks.count())
-
-    def exchange(name: str, ask: Callable[[Block], Iterator[dict]]) -> np.ndarray:
+    asked = pa.schema([("slot", pa.int64()), ("block", pa.int64()), *((x, pa.binary()) for x in ("contexts", "runs", "words", "counts", "lower")),
+                       ("sums", pa.list_(pa.float64()))])
+
+    def levels(block: Block, model: list) -> Level | None:
+        """The highest order in ``model``, with all below it."""
+        level = None
+        for n, (sums, shared) in enumerate(model, 1):
+            level = Level(block, level, buckets, share * model[0][0][0])
+            level.read(f"{folder}/{n}", sums, *shared.value)
+        return level
+
+    def learn(model: list) -> tuple:
+        """The next order: its sums, and the facts of its very common contexts."""
         def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    yield pa.RecordBatch.from_pylist(list(ask(Block(batch.slice(i, 1).to_pylist()[0]))))
-
-        asked = blocks.mapInArrow(requests, "slot long, block long, contexts binary, runs binary, words binary, counts binary, lower binary")
-        (asked.repartition(2 * buckets, "slot").sortWithinPartitions("slot", "block").mapInArrow(_answers, REPLY)
-         .repartition("block").write.partitionBy("block").parquet(f"{folder}/{name}"))
-        sums = spark.read.schema(REPLY).parquet(f"{folder}/{name}").where("block = -1").agg(
-            *[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0.0)) for i in range(DISCOUNTED + 3)]).first()
-        return np.array(sums)
-
-    def ask_words(block: Block) -> Iterator[dict]:
-        slot = 2 * (block.words % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(slot, kind="stable")
-        counts = np.bincount(block.tokens[block.learn], minlength=len(block.words))
-        return _requests(block.name, slot[order], np.zeros(len(order), np.uint64), block.words[order], counts[order],
-                         np.zeros(len(order)), 4)
-
-    word_sums = exchange("words", ask_words)
-
-    def ask_pairs(block: Block) -> Iterator[dict]:
-        words = Words(block, f"{folder}/words", buckets, word_sums)
-        before, word, each = block.pairs()
-        slot = _slots(block, words, buckets, before, word)
-        order = np.argsort(slot, kind="stable")
-        counts = np.bincount(each[block.learn], minlength=len(word))
-        return _requests(block.name, slot[order], block.words[before[order]], block.words[word[order]], counts[order],
-                         words.chance[word[order]], 3)
-
-    pair_sums = exchange("pairs", ask_pairs)
-    # One row for each common word, so 1/COMMON_SHARE at most.
-    common = (spark.read.schema(REPLY).parquet(f"{folder}/pairs").where("block = -1").select(F.inline("common")).groupBy("context")
-              .agg(F.array(*[F.sum(F.col("facts")[i]) for i in range(DISCOUNTED + 2)]).alias("facts")).collect())
-    merged = {x["context"] % 2 ** 64: np.array(x["facts"]) for x in common}
-    shared = spark.sparkContext.broadcast(merged)
+                    block = Block(batch.slice(i, 1).to_pylist()[0])
+                    level = Level(block, levels(block, model), buckets, share * model[0][0][0] if model else 0)
+                    yield pa.RecordBatch.from_pylist(list(level.ask(buckets)), asked)
+
+        name = f"{folder}/{len(model) + 1}"
+        (blocks.mapInArrow(requests, "slot long, block long, contexts binary, runs binary, words binary, counts binary, lower binary, sums array<double>")
+         .repartition(2 * buckets, "slot").sortWithinPartitions("slot", "block").mapInArrow(_answers, REPLY)
+         .repartition("block").write.partitionBy("block").parquet(name))
+        answers = spark.read.schema(REPLY).parquet(name).where("block = -1")
+        sums = answers.agg(*[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0.0)) for i in range(DISCOUNTED + 3)]).first()
+        # One row for each very common context, so 1/COMMON_SHARE at most.
+        common = answers.select(F.inline("common")).groupBy("context").agg(
+            F.array(*[F.sum(F.col("facts")[i]) for i in range(DISCOUNTED + 2)]).alias("facts")).collect()
+        contexts = np.array([x["context"] for x in common], np.int64).view(np.uint64)
+        facts = np.array([x["facts"] for x in common], np.float64).reshape(-1, DISCOUNTED + 2)
+        at = np.argsort(contexts)
+        return np.array(sums), spark.sparkContext.broadcast((contexts[at], facts[at]))
+
+    model: list[tuple] = []
+    for _ in range(order):
+        model.append(learn(list(model)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = discounts(pair_sums[1:])
+        total, known_words = model[0][0][:2]
         for batch in batches:
             for i in range(batch.num_rows):
                 block = Block(batch.slice(i, 1).to_pylist()[0])
-                words = Words(block, f"{folder}/words", buckets, word_sums)
-                before, word, each = block.pairs()
-                slot = _slots(block, words, buckets, before, word)
-                order = np.argsort(slot, kind="stable")
-                answers = _read_answers(f"{folder}/pairs", block.name)
-                counts = np.empty(len(order), np.int64)
-                counts[order] = np.concatenate([unpack(x["counts"], np.int64) for x in answers])
-                facts = np.zeros((len(block.words), DISCOUNTED + 2))
-                asked, slots = before[order], slot[order]
-                first = np.flatnonzero(np.append(True, (asked[1:] != asked[:-1]) | (slots[1:] != slots[:-1])))
-                first = first[slots[first] % 2 == 0]
-                if len(first):
-                    facts[asked[first]] = np.concatenate([unpack(x["contexts"], np.float64).reshape(DISCOUNTED + 2, -1).T
-                                                          for x in answers if x["contexts"] is not None])
-                for w in np.flatnonzero(words.common):
-                    facts[w] = shared.value.get(int(block.words[w]), facts[w])
-                total = facts[:, 0]
-                divisor, rest = left_over(total, facts[:, 1:-1], kept)
-                backoff = np.where(total > 0, rest / np.maximum(1 - facts[:, -1], 1e-300), 1.0)
-                chance = np.where(counts > 0, discounted(counts, kept) / np.maximum(divisor, 1)[before],
-                                  backoff[before] * words.chance[word])
+                level = levels(block, model)
+                chance = np.zeros(len(block.tokens))
+                while level:  # the first words of a text have only shorter n-grams
+                    chance = np.where((chance == 0) & (level.each >= 0), level.chance[level.each], chance)
+                    known, level = level.counts[level.each], level.lower
                 starts = np.cumsum(block.lengths) - block.lengths
                 add = lambda values: np.add.reduceat(values, starts)
-                known = words.counts[block.tokens]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(block.doc_ids), pa.array(block.lengths), pa.array(add((known > 0).astype(np.int64))),
-                    pa.array(np.full(len(starts), int(word_sums[0]))),
-                    pa.array(add(np.log10((known + 1) / (word_sums[0] + word_sums[1] + 1)))),
-                    pa.array(add(np.log10(chance)[each]))],
+                    pa.array(np.full(len(starts), int(total))),
+                    pa.array(add(np.log10((known + 1) / (total + known_words + 1)))),
+                    pa.array(add(np.log10(chance)))],
                     ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return blocks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -12,47 +12,44 @@ TEXTS = ["the cat sat on the mat", "The cat ran", "a dog sat on a mat", "the the
          "  the\tdog\nran on  ", "the cat sat on the mat", "new words only here"]
 
 
-def plain_scores(texts, learn):
-    """Score by the definition, one token at a time, and the sum over the vocabulary after each word."""
-    split = [[*(t or "").lower().split(), "</s>"] for t in texts]
-    words, pairs = Counter(), Counter()
+def plain_scores(texts, learn, order):
+    """Score by the definition, one token at a time, and the sum over the vocabulary after each context."""
+    split = [["</s>", *(t or "").lower().split(), "</s>"] for t in texts]
+    grams = [Counter() for _ in range(order + 1)]
     for tokens, on in zip(split, learn):
-        if on:
-            words.update(tokens)
-            pairs.update(zip(["</s>", *tokens], tokens))
+        for n in range(1, order + 1):
+            grams[n].update(tuple(tokens[i + 1 - n:i + 1]) for i in range(max(1, n - 1), len(tokens)) if on)
     many = lambda c: np.array([0.0, *(sum(v == r for v in c.values()) for r in range(1, 7))])
-    kept1, kept2, total = ngram_scores.discounts(many(words)), ngram_scores.discounts(many(pairs)), sum(words.values())
-    cut = lambda n, kept: n * (kept[n] if n <= 5 else 1)
+    kept = [ngram_scores.discounts(many(c)) for c in grams]
+    words, total = grams[1], sum(grams[1].values())
 
-    def level(counts, kept):
-        n, mass = sum(counts.values()), sum(cut(x, kept) for x in counts.values())
-        n = n if mass < n else n + 1
-        return {w: cut(x, kept) / n for w, x in counts.items()}, 1 - mass / n
-
-    one, unknown = level(words, kept1)
-    single = lambda w: one.get(w, unknown)
-
-    def after(before, w):
-        seen = {b: n for (a, b), n in pairs.items() if a == before}
+    def after(context, w):
+        n = len(context) + 1
+        seen = {g[-1]: c for g, c in grams[n].items() if g[:-1] == context}
         if not seen:
-            return single(w)
-        two, rest = level(seen, kept2)
-        return two[w] if w in two else rest * single(w) / (1 - sum(map(single, seen)))
-
-    scores = [sum(math.log10(after(a, b)) for a, b in zip(["</s>", *t], t)) for t in split]
-    base = [sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in t) for t in split]
-    sums = [sum(after(a, w) for w in [*words, "never seen"]) for a in words]
+            return after(context[1:], w)
+        cut = {x: c * (kept[n][c] if c <= 5 else 1) for x, c in seen.items()}
+        whole = sum(seen.values())
+        whole += sum(cut.values()) >= whole
+        if w in seen:
+            return cut[w] / whole
+        rest = 1 - sum(cut.values()) / whole
+        return rest * after(context[1:], w) / (1 - sum(after(context[1:], x) for x in seen)) if context else rest
+
+    scores = [sum(math.log10(after(tuple(t[max(0, i + 1 - order):i]), t[i])) for i in range(1, len(t))) for t in split]
+    base = [sum(math.log10((words[w,] + 1) / (total + len(words) + 1)) for w in t[1:]) for t in split]
+    sums = [sum(after(c, w) for w in [*(x for x, in list(words)), "never seen"]) for c in {g[:-1] for g in grams[order]}]
     return scores, base, sums
 
 
-@pytest.mark.parametrize("common", [1.0, 0.05])
-def test_scores_equal_the_definition(spark, monkeypatch, common):
+@pytest.mark.parametrize("order, common, parts", [(2, 1.0, 3), (2, 0.05, 3), (3, 1.0, 3), (3, 0.02, 3), (4, 0.02, 1)])
+def test_scores_equal_the_definition(spark, monkeypatch, order, common, parts):
     monkeypatch.setattr(ngram_scores, "COMMON_SHARE", common)
     learn = [i != 8 for i in range(len(TEXTS))]
     docs = spark.createDataFrame([(i, t, on) for i, (t, on) in enumerate(zip(TEXTS, learn))],
-                                 "doc_id long, text string, learn boolean").repartition(3)
-    rows = ngram_scores.katz_scores(docs).orderBy("doc_id").collect()
-    scores, base, sums = plain_scores(TEXTS, learn)
+                                 "doc_id long, text string, learn boolean").repartition(parts)
+    rows = ngram_scores.katz_scores(docs, order).orderBy("doc_id").collect()
+    scores, base, sums = plain_scores(TEXTS, learn, order)
     assert [r.score for r in rows] == pytest.approx(scores)
     assert [r.base_score for r in rows] == pytest.approx(base)
     assert sums == pytest.approx([1.0] * len(sums))
@@ -68,4 +65,4 @@ def test_counts_of_all_blocks_together_exceed_32_bits():
     one = np.ones(1, np.uint64)
     ask = lambda block: next(ngram_scores._requests(block, np.zeros(1, np.int64), one, one, np.array([2 ** 31 - 1]), np.zeros(1), 4))
     first, second, _ = ngram_scores._answer(0, [ask(1), ask(2)])
-    assert [ngram_scores.unpack(x["counts"], np.int64).tolist() for x in (first, second)] == [[2 ** 32 - 2]] * 2
+    assert [ngram_scores.unpack(x["counts"], np.int64).tolist() for x in (first, second)] == [[2 * (2 ** 32 - 2) + 1]] * 2
