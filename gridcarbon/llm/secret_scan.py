@@ -23,10 +23,11 @@ from gridcarbon.llm.text import coded_words, slices, texts_of
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CONTEXT = re.compile(r"""\b(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|credentials?|login|pin)\b["']?"""
-                     r"""(?:\x20+(?:is|was):?\x20+|\x20*(?:=>|:=|[:=])\x20*)["'`]?([^\s"'`<>]{6,})""", re.A)
+# The keyword may be part of a longer name, such as DB_PASSWORD or secretKey, but not of words like "secretary" or "opinion".
+CONTEXT = re.compile(r"""(?i:pass(?:word|wd|phrase|code)|pwd|secret(?!ar[iy])|token(?!i[sz])|api[ _-]?key|credential|login|(?<![a-z])pin(?![a-z]))"""
+                     r"""[\w-]{0,100}["']?(?:\x20+(?:is|was):?\x20+|\x20*(?:=>|:=|[:=])\x20*)["'`]?([^\s"'`<>]{6,})""", re.A)
 # Texts without any of these hold nothing that the patterns above could match.
-HINT = r"(?i)pass(word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|credential|login|\bpin\b|AKIA|[0-9a-f]{32}"
+HINT = r"(?i)pass(word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|credential|login|(^|[^a-z])pin([^a-z]|$)|AKIA|[0-9a-f]{32}"
 
 KINDS = ("assign", "access", "hex", "guess")
 HARD_TO_GUESS = 8.0
@@ -87,14 +88,15 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
 
 
 def find_secrets(text: str, ranks: dict[str, int], hard: float = HARD_TO_GUESS) -> list[tuple[str, int, int]]:
-    """(kind, start, end) in characters, by start and then kind; a guess never overlaps another span."""
+    """(kind, start, end) in characters, by start and then kind; a guess may reach beyond a known format that it holds."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
     for match in CONTEXT.finditer(text):
-        if all(match.end() <= start or match.start() >= end for _, start, end in known):
-            if guess_cost(match[1].rstrip(".,;:!?)"), ranks) >= hard:
+        value = match[1].rstrip(".,;:!?)")
+        if not any(start <= match.start(1) and match.start(1) + len(value) <= end for _, start, end in known):
+            if guess_cost(value, ranks) >= hard:
                 found.append(("guess", *match.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -137,6 +137,17 @@ def test_secrets(spark, nothing):
     assert secret_scan.common_words(nothing) == {}
 
 
+def test_secrets_under_longer_names_and_beyond_known_formats():
+    # The credentials are made up for this test.
+    for text in ("DB_PASSWORD=Xk#9vQ!2mZ", "client_secret: 'a$Kq2!vRw9'", "AWS_SECRET_ACCESS_KEY=q7$Lw/2nVx+Zt", "user_pin2 = 'x9$Kq2!vRw'"):
+        (kind, _, end), = [x for x in secret_scan.find_secrets(text, {}) if x[0] == "guess"]
+        assert text[end:] in ("", "'")
+    text = "password=Tr0ub4dor&3xQ!z"
+    assert secret_scan.find_secrets(text, {}) == [("assign", 0, 18), ("guess", 0, len(text))]
+    for text in ("the secretary was Wojciechowska", "her opinion: Wojciechowska"):
+        assert secret_scan.find_secrets(text, {}) == []
+
+
 def test_decontamination(spark, docs, nothing):
     question = "Which of the seven old bridges over the river was built first? The stone bridge near the mill."
     items = spark.createDataFrame([(7, question), (8, None), (9, "")], "item_id long, text string")
