@@ -102,25 +102,20 @@ def find_secrets(text: str, ranks: dict[str, int], hard: float = HARD_TO_GUESS)
 
 
 def common_words(docs: DataFrame, share: float = WORD_SHARE) -> dict[str, int]:
-    """Rank of every word that makes up at least ``share`` of all words, so of 1/share words at most.
+    """Rank of every word of 3 to 24 letters that makes up at least ``share`` of all words, so of 1/share words at most.
 
-    A word that common overall is that common in some task's part, so only such
-    words leave a task.
+    All counts of a word are summed before the bound applies, so the ranks don't
+    depend on how the documents are partitioned.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, total = [pa.array([], pa.string())], [np.empty(0, np.int64)], 0
         for batch in slices(batches):
             codes, _, distinct = coded_words(batch.column("text"))
-            words.append(distinct)
-            counts.append(np.bincount(codes, minlength=len(distinct)))
-            total += len(codes)
-        table = pa.table({"word": pa.concat_arrays(words), "n": np.concatenate(counts)})
-        table = table.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
-        yield from table.filter(pc.greater_equal(table["n"], max(1, share * total))).to_batches()
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([total])], ["word", "n"])
+            table = pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(codes, minlength=len(distinct)))], ["word", "n"])
+            yield table.filter(pc.match_substring_regex(distinct, r"^\p{L}{3,24}$"))
+            yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([len(codes)])], ["word", "n"])
 
     counted = texts_of(docs).select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = counted.where("word is null or word rlike '^[\\\\p{L}]{3,24}$'").orderBy(F.desc("n"), "word")
+    rows = counted.orderBy(F.desc("n"), "word")
     rows = rows.limit(2 + int(1 / share)).toArrow().to_pydict()  # the first row has the number of all words
     least = share * max((n for word, n in zip(rows["word"], rows["n"]) if word is None), default=0)
     return {word: rank for rank, word in enumerate(

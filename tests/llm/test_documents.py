@@ -148,6 +148,16 @@ def test_secrets_under_longer_names_and_beyond_known_formats():
         assert secret_scan.find_secrets(text, {}) == []
 
 
+def test_common_words_do_not_depend_on_partitions(spark):
+    # "rare" has 3 % of all words, but only 1 % of those in the second part.
+    texts = ["rare " * 5 + "filler " * 95, "rare " + "filler " * 99]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for parts in (docs.coalesce(1), docs.where("doc_id = 0").union(docs.where("doc_id = 1"))):
+        assert secret_scan.common_words(parts, 0.03) == {"filler": 1, "rare": 2}
+    # Summed counts: 5 + 1 of 200 words.
+    assert secret_scan.common_words(docs, 0.031) == {"filler": 1}
+
+
 def test_decontamination(spark, docs, nothing):
     question = "Which of the seven old bridges over the river was built first? The stone bridge near the mill."
     items = spark.createDataFrame([(7, question), (8, None), (9, "")], "item_id long, text string")
