@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcarbon.llm.text import coded_words, slices, split_words, texts_of
+from gridcarbon.llm.text import coded_words, ranges, slices, split_words, texts_of
+from gridcarbon.session import new_run_dir
 
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 4
@@ -27,8 +28,12 @@ LEAST_SCORE = 0.7
 LEAST_OVERLAP = 0.5
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 64
-# Items of more text than this are indexed and searched in several turns.
-INDEX_BYTES = 32 << 20
+# Items whose finished index would be larger than this are indexed and searched in several turns.
+INDEX_BYTES = 256 << 20
+# What a word of an item takes there at most: its posting, its block's maximum, a shingle and the word itself.
+WORD_BYTES = 512
+# Block maxima that a task adds up in one go.
+MAXIMA = 1 << 22
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -44,35 +49,52 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 
 
 class Index:
-    """Inverted index of test items with the greatest score of each word in each block of items."""
+    """Inverted index of test items with the greatest score of each word in each block of items that has it.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``spread`` has the number of items with each word, ``lengths`` the number, the mean
+    and the greatest length of the items that have words; without them, ``items`` are all.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], spread: dict[str, int] | None = None,
+                 lengths: tuple[int, float, int] | None = None):
         split = lambda text: split_words(pc.utf8_lower(pa.array([text])))[0].to_pylist()
         texts = [(item, split(text), *map(split, question_and_answer(text))) for item, text in items]
         texts = [x for x in texts if x[1]]
         self.ids = [x[0] for x in texts]
         self.parts = [(shingles(x[2]) or set(x[2]), set(x[3])) for x in texts]  # short questions word by word
-        self.passage = max([PASSAGE_WORDS, *(len(x[1]) for x in texts)])
-        spread, mean = Counter(w for x in texts for w in set(x[1])), np.mean([len(x[1]) for x in texts] or [1])
+        if spread is None or lengths is None:
+            spread, sizes = Counter(w for x in texts for w in set(x[1])), [len(x[1]) for x in texts] or [1]
+            lengths = len(texts), float(np.mean(sizes)), max(sizes)
+        count, mean, longest = lengths
+        self.passage = max(PASSAGE_WORDS, longest)
         lists = defaultdict(list)
         for i, (_, words, *_) in enumerate(texts):
             norm = K1 * (1 - B + B * len(words) / mean)
-            scores = {w: np.log(1 + (len(texts) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + norm)
+            scores = {w: np.log(1 + (count - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                       for w, n in Counter(words).items()}
             for w, score in scores.items():
                 lists[w].append((i, float(score / sum(scores.values()))))
         self.words = pa.array(lists, pa.string())
         self.postings = list(lists.values())
-        self.blocks = np.zeros((1 + len(texts) // ITEMS_PER_BLOCK, len(lists)), np.float32)
-        for w, postings in enumerate(self.postings):
-            for i, score in postings:
-                self.blocks[i // ITEMS_PER_BLOCK, w] = max(self.blocks[i // ITEMS_PER_BLOCK, w], score)
-        self.greatest = self.blocks.max(0)
+        self.blocks = 1 + len(texts) // ITEMS_PER_BLOCK
+        # Word and block as one number, in order, and the word's greatest score there.
+        keys = np.array([w * self.blocks + i // ITEMS_PER_BLOCK for w, x in enumerate(self.postings) for i, _ in x], np.int64)
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        scores = np.array([score for x in self.postings for _, score in x])
+        self.keys, self.best = keys[first], np.maximum.reduceat(scores, first) if len(first) else scores
+        self.starts = np.searchsorted(self.keys, np.arange(len(lists) + 1) * self.blocks)
+        self.greatest = np.maximum.reduceat(self.best, self.starts[:-1]) if len(first) else scores
+
+    def bound(self, block: int, words: np.ndarray) -> float:
+        """The most that an item of the block can score with these words."""
+        keys = words * self.blocks + block
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return float(self.best[at[self.keys[at] == keys]].sum())
 
     def search(self, words: list[int], least: float) -> list[tuple[int, float]]:
         """Every item whose score for the passage's distinct words is ``least`` or more."""
         lists = {w: self.postings[w] for w in words}
-        at, found = dict.fromkeys(words, 0), []
+        at, found, terms = dict.fromkeys(words, 0), [], np.array(words, np.int64)
 
         def skip(w: int, to: int) -> None:
             while at[w] < len(lists[w]) and lists[w][at[w]][0] < to:
@@ -83,13 +105,13 @@ class Index:
             bound, pivot = 0.0, None
             for item, w in order:
                 bound += float(self.greatest[w])
-                if bound >= least:
+                if bound >= least - 1e-9:
                     pivot = item
                     break
             if pivot is None:
                 return found
             block = pivot // ITEMS_PER_BLOCK
-            if self.blocks[block, words].sum() < least:  # nothing in this block can reach it
+            if self.bound(block, terms) < least - 1e-9:  # nothing in this block can reach it
                 after = (block + 1) * ITEMS_PER_BLOCK
             else:
                 for item, w in order:
@@ -106,8 +128,17 @@ class Index:
         left = np.flatnonzero(np.bincount(part, self.greatest[term]) >= least) if len(part) else part
         keep = np.isin(part, left)
         left, part = np.unique(part[keep], return_inverse=True)
-        bounds = [np.bincount(part, block[term[keep]], len(left)) for block in self.blocks]
-        return left[np.max(bounds, 0) >= least]
+        starts, ends = self.starts[term[keep]], self.starts[term[keep] + 1]
+        work = np.cumsum(np.bincount(part, ends - starts, len(left)) + self.blocks)
+        hopeful, a = np.zeros(len(left), bool), 0
+        while a < len(left):
+            b = max(a + 1, int(np.searchsorted(work, (work[a - 1] if a else 0) + MAXIMA, "right")))
+            here = slice(*np.searchsorted(part, (a, b)))
+            at = ranges(starts[here], ends[here])
+            place = np.repeat(part[here] - a, ends[here] - starts[here]) * self.blocks + self.keys[at] % self.blocks
+            hopeful[a:b] = np.bincount(place, self.best[at], (b - a) * self.blocks).reshape(b - a, -1).max(1) >= least
+            a = b
+        return left[hopeful]
 
     def matches(self, texts: pa.Array, least: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
         """(row, item_id, score, question overlap, answer overlap) of each text and each item in it."""
@@ -137,6 +168,22 @@ class Index:
         return [(i, self.ids[item], *x) for (i, item), x in sorted(best.items())]
 
 
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        n = np.diff(split_words(pc.utf8_lower(batch.column("text")))[1])
+        yield pa.RecordBatch.from_pylist([{"items": int((n > 0).sum()), "words": int(n.sum()), "longest": int(n.max())}])
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many items of each turn each word is."""
+    for batch in slices(batches):
+        codes, firsts, words = coded_words(pc.utf8_lower(batch.column("text")))
+        many = max(1, len(words))
+        once = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(firsts)) * many + codes)
+        keys, n = np.unique(batch.column("turn").to_numpy()[once // many] * many + once % many, return_counts=True)
+        yield pa.RecordBatch.from_arrays([words.take(pa.array(keys % many)), pa.array(keys // many), pa.array(n)], ["word", "turn", "n"])
+
+
 def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE, overlap: float = LEAST_OVERLAP) -> DataFrame:
     """Documents that hold test items: doc_id, item_id, score, question_overlap, answer_overlap.
 
@@ -145,12 +192,21 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE,
     """
     spark = docs.sparkSession
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
-    turns = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES
+    count, total, longest = items.select("text").mapInArrow(_lengths, "items long, words long, longest long").agg(
+        *[F.coalesce(x, F.lit(0)) for x in (F.sum("items"), F.sum("words"), F.max("longest"))]).first()
+    turns = 1 + total * WORD_BYTES // INDEX_BYTES
+    items = items.withColumn("turn", F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)))
+    folder = new_run_dir(spark, "item-words")
+    items.select("text", "turn").mapInArrow(_spread, "word string, turn long, n long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.collect_set("turn").alias("turns")).write.parquet(folder + "/words")
+    spread = spark.read.schema("word string, n long, turns array<long>").parquet(folder + "/words")
     texts = texts_of(docs)
 
     def turn(k: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == k).orderBy("item_id", "text").collect()
-        index = spark.sparkContext.broadcast(Index([(x["item_id"], x["text"]) for x in rows]))
+        rows = items.where(F.col("turn") == k).orderBy("item_id", "text").collect()
+        words = spread.where(F.array_contains("turns", F.lit(k).cast("long"))).select("word", "n").collect()
+        index = spark.sparkContext.broadcast(Index([(x["item_id"], x["text"]) for x in rows], {x["word"]: x["n"] for x in words},
+                                                   (count, total / max(1, count), longest)))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):

@@ -170,6 +170,24 @@ def test_decontamination(spark, docs, nothing):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_items_found_do_not_depend_on_turns(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    words = [[f"w{w}" for w in random.zipf(1.3, n) % 500] for n in random.integers(15, 60, 40)]
+    items = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(words)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(x[:len(x) * 4 // 5])) for i, x in enumerate(words)], "doc_id long, text string")
+    find = lambda: sorted(tuple(x) for x in decontamination.contaminated(docs, items, overlap=0.0).collect())
+    whole = find()
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", sum(map(len, words)) * 512 // 3)
+    parts = find()
+    assert whole and [x[:2] for x in parts] == [x[:2] for x in whole]
+    assert [x[2] for x in parts] == pytest.approx([x[2] for x in whole])
+
+
+def test_index_grows_with_the_words_of_items_only():
+    index = decontamination.Index([(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(2000)])
+    assert sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray)) < 64 * 2000 * 20
+
+
 def test_index_finds_all_that_a_full_search_finds():
     random = np.random.default_rng(4)
     items = [(i, " ".join(f"w{w}" for w in random.zipf(1.4, 20) % 200)) for i in range(60)]
