@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.llm import (
-    decontamination, fingerprints, near_duplicates, ngram_scores, packing, quality, secret_scan, token_store, toxicity,
+    decontamination, fingerprints, line_dedup, near_duplicates, ngram_scores, packing, quality, secret_scan, token_store,
+    toxicity,
 )
 from gridcarbon.llm.text import id_fold, texts_of
 from gridcarbon.session import new_run_dir
@@ -97,3 +98,10 @@ def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = id_fold("doc_id", 7) == 2
     return ngram_scores.katz_scores(docs.withColumn("learn", ~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_common_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents have them, and a digest of what stays."""
+    stored = line_dedup.store_lines(table(spark, base_dir, "documents"))
+    clean = line_dedup.without_common_lines(stored, line_dedup.count_lines(stored))
+    return clean.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
