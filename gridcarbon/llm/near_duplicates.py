@@ -29,7 +29,7 @@ BANDS, ROWS = 32, 5
 LOW_BITS = 4
 BLOCK = 2_048
 # Estimates below the threshold by more than this many standard errors are taken as unlike.
-ERRORS = 4.0
+ERRORS = 6.0
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -142,6 +142,8 @@ def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError("links have not settled into groups; more rounds are needed")
     return links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).unionByName(
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 

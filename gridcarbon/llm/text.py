@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes that a task looks at in one go; a single longer text is taken alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 DITTO = "\u3003"
 
