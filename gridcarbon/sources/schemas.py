@@ -20,6 +20,10 @@ METER_PAGE = T.StructType([
     T.StructField("ingest_time", T.TimestampType()),
 ])
 
+# What landed files hold themselves; their name and arrival time are added on reading.
+GRID_FILE = T.StructType([f for f in GRID_CHUNK.fields if f.name not in ("file_name", "ingest_time")])
+METER_FILE = T.StructType([f for f in METER_PAGE.fields if f.name not in ("file_name", "ingest_time")])
+
 # Hand-entered emission factor changes.
 FACTOR_CHANGE = T.StructType([
     T.StructField("powerplant_id", T.StringType()),
@@ -70,6 +74,7 @@ SERIES_CODES = T.StructType([
 
 TABLES = {
     "grid_chunks": GRID_CHUNK,
+    "area_chunks": GRID_CHUNK,
     "meter_pages": METER_PAGE,
     "factor_changes": FACTOR_CHANGE,
     "chunk_index": CHUNK_INDEX,
