@@ -64,6 +64,11 @@ def local_month_start(ts: Column, tz: str) -> Column:
     return F.trunc(local_date(ts, tz), "month")
 
 
+def known_at_closing(ingest_time: Column, month: Column, tz: str) -> Column:
+    """Whether a row had arrived when ``month`` (its first day) was closed, at the end of the month after it."""
+    return local_month_start(ingest_time, tz) <= F.add_months(month, 1)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of ``ts`` in UTC."""
     return local_date(ts, "UTC")

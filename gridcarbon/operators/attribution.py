@@ -10,33 +10,40 @@ from pyspark.sql import functions as F
 from gridcarbon.codes import HOME_TZ
 from gridcarbon.functions.energy import norm_key
 from gridcarbon.functions.timefns import floor_to_grid, local_parts, seconds_between
+from gridcarbon.session import new_run_dir
 from gridcarbon.sources.tables import bounded_broadcast
 
 # Meter registries larger than this (about 50 MB of ids and zones) are joined
 # with a shuffle instead of broadcast.
 MAX_BROADCAST_METERS = 500_000
 
+# Rows of a table by place and slot that may be broadcast: about 60 MB, or eleven regions for ten years of hours.
+MAX_BROADCAST_SLOTS = 1_000_000
 
-def split_parts(readings: DataFrame, energy: str = "consumption",
-                slot_seconds: int = 3600) -> DataFrame:
-    """Each reading's share of energy in every grid slot it overlaps (one row per pair).
 
-    Readings with null energy or a non-positive length are left out. The
-    explode is narrow: a reading yields as many rows as slots it touches.
+def slot_shares(readings: DataFrame, slot_seconds: int = 3600, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for every grid slot that a reading overlaps, with the ``share`` of the reading in it.
+
+    Readings with a non-positive length are left out. The explode is narrow: a
+    reading yields as many rows as slots it touches. ``keep`` columns come along.
     """
     start, end = F.col("start_ts"), F.col("end_ts")
     step = F.expr(f"INTERVAL {slot_seconds} SECONDS")
-    valid = readings.where(F.col(energy).isNotNull() & (end > start))
     last = F.timestamp_micros(F.unix_micros(end) - 1)
-    slots = valid.select(
-        "meter_id", start.alias("s"), end.alias("e"), F.col(energy).alias("energy"),
+    slots = readings.where(end > start).select(
+        "meter_id", start.alias("s"), end.alias("e"), *keep,
         F.explode(F.sequence(floor_to_grid(start, slot_seconds),
                              floor_to_grid(last, slot_seconds), step)).alias("slot_ts"))
-    slot_end = F.col("slot_ts") + step
     overlap = seconds_between(F.greatest(F.col("s"), F.col("slot_ts")),
-                              F.least(F.col("e"), slot_end))
-    share = F.col("energy") * overlap / seconds_between(F.col("s"), F.col("e"))
-    return slots.select("meter_id", "slot_ts", share.alias("kwh"))
+                              F.least(F.col("e"), F.col("slot_ts") + step))
+    return slots.withColumn("share", overlap / seconds_between(F.col("s"), F.col("e"))).drop("s", "e")
+
+
+def split_parts(readings: DataFrame, energy: str = "consumption", slot_seconds: int = 3600,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Each reading's share of energy in every grid slot it overlaps; readings with null energy are left out."""
+    shares = slot_shares(readings.where(F.col(energy).isNotNull()), slot_seconds, [energy, *keep])
+    return shares.select("meter_id", "slot_ts", (F.col(energy) * F.col("share")).alias("kwh"), *keep)
 
 
 def split_to_slots(readings: DataFrame, energy: str = "consumption",
@@ -62,13 +69,11 @@ def attach_places(slots: DataFrame, meters: DataFrame) -> DataFrame:
                       "meter_id", "left")
 
 
-def one_spelling(production: DataFrame) -> DataFrame:
-    """Production with regions trimmed and lower-cased.
-
-    Intensity that meters join is computed on this, so that a zone landed under two
-    spellings has one intensity a slot and no energy counts twice.
-    """
-    return production.withColumn("region", norm_key(F.col("region")))
+def stored(slot_table: DataFrame) -> DataFrame:
+    """A table with one row for each place and slot, written to the shared folder to be counted and joined."""
+    folder = new_run_dir(slot_table.sparkSession, "slot-table")
+    slot_table.write.parquet(folder)
+    return slot_table.sparkSession.read.schema(slot_table.schema).parquet(folder)
 
 
 def attach_intensity(slots: DataFrame, intensity: DataFrame, place: str,
@@ -76,11 +81,13 @@ def attach_intensity(slots: DataFrame, intensity: DataFrame, place: str,
     """Add intensity columns of the slot's place (``region_key`` or ``zone_key``) and time.
 
     Intensity rows of the given resolution are matched on the trimmed,
-    lower-cased region and the slot start.
+    lower-cased region and the slot start. While regions and hours are few enough, the
+    intensities are broadcast and the slots of all meters stay where they are. The rows
+    are counted first, so pass a ``stored`` table.
     """
-    right = (intensity.where(F.col("resolution") == resolution)
-             .select(norm_key(F.col("region")).alias("__place"), F.col("ts").alias("__ts"),
-                     *columns))
+    right = bounded_broadcast(intensity.where(F.col("resolution") == resolution)
+                              .select(norm_key(F.col("region")).alias("__place"), F.col("ts").alias("__ts"),
+                                      *columns), MAX_BROADCAST_SLOTS)
     cond = (slots[place] == right["__place"]) & (slots["slot_ts"] == right["__ts"])
     return slots.join(right, cond, "left").drop("__place", "__ts")
 

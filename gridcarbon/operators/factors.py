@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.codes import OPEN_END
-from gridcarbon.functions.timefns import utc_date
+from gridcarbon.functions.timefns import known_at_closing, utc_date
 from gridcarbon.operators.merge import one_per_key
 from gridcarbon.sources.tables import bounded_broadcast
 
@@ -101,3 +101,20 @@ def join_as_of(production: DataFrame, history: DataFrame,
                              "left")
     return joined.drop("__code", "__to").withColumn(
         "emission_per_source", F.col("g_per_kwh") * F.col("production"))
+
+
+def join_known(production: DataFrame, changes: DataFrame, tz: str) -> DataFrame:
+    """Left join of production to the factor that applied on the UTC date of ``ts``, as far as known at its closing.
+
+    ``closing`` is the first day of the month that a row is reported in; of ``changes``
+    (bronze rows) only those count that had been entered when that month was closed.
+    Each code and date is looked up once, in the few changes of that code.
+    """
+    rows = production.withColumns({"__code": F.trim("filter_code"), "__date": utc_date(F.col("ts"))})
+    entered = changes.where(F.col("g_per_kwh").isNotNull()).select(
+        F.col("powerplant_id").alias("__code"), "effective_date", F.col("ingest_time").alias("__entered"), "g_per_kwh")
+    dates = ["__code", "__date", "closing"]
+    known = rows.select(*dates).distinct().join(bounded_broadcast(entered, MAX_BROADCAST_VERSIONS), "__code").where(
+        (F.col("effective_date") <= F.col("__date")) & known_at_closing(F.col("__entered"), F.col("closing"), tz))
+    latest = known.groupBy(*dates).agg(F.max(F.struct("effective_date", "__entered", "g_per_kwh")).alias("__last"))
+    return rows.join(latest, dates, "left").withColumn("g_per_kwh", F.col("__last.g_per_kwh")).drop("__code", "__date", "__last")

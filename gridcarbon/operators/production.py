@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.codes import KIND_GENERATION
+from gridcarbon.functions.energy import norm_key
 from gridcarbon.functions.names import chunk_name_parts
 from gridcarbon.functions.timefns import epoch_millis_text, snap_to_grid
 from gridcarbon.operators.merge import one_per_key
@@ -89,6 +90,15 @@ def latest_values(points: DataFrame, batch_id: int = -1) -> DataFrame:
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
+def one_spelling(rows: DataFrame) -> DataFrame:
+    """Rows with regions trimmed and lower-cased.
+
+    Points must be brought to one spelling before the latest landing is picked: a zone may be
+    revised under another spelling than it first landed under.
+    """
+    return rows.withColumn("region", norm_key(F.col("region")))
+
+
 def bronze_to_silver(bronze: DataFrame, batch_id: int = -1) -> DataFrame:
     """Silver production from bronze rows: unpack, type and keep the latest landing."""
     return latest_points(explode_points(bronze), batch_id)

@@ -86,11 +86,6 @@ def readings_to_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.split_to_slots(layers.silver_consumption(spark, base_dir))
 
 
-def _placed_generation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generation with factors, each region under one spelling, for intensities that meters join."""
-    return attribution.one_spelling(layers.generation_as_of(spark, base_dir))
-
-
 def _with_all_models(spark: SparkSession, base_dir: str, slots: DataFrame) -> DataFrame:
     """Attach all four intensities to slot shares: country models by the meter's region,
     the local model by its control zone.
@@ -98,15 +93,15 @@ def _with_all_models(spark: SparkSession, base_dir: str, slots: DataFrame) -> Da
     The four models come from one aggregate over the production pipeline,
     referenced by both joins, so production is read and reduced once.
     """
-    models = intensity.all_models(_placed_generation(spark, base_dir),
-                                  read_table(spark, base_dir, "merit_ranks"),
-                                  read_table(spark, base_dir, "redispatch_moves"))
+    models = attribution.stored(intensity.all_models(layers.placed_generation(spark, base_dir),
+                                                     read_table(spark, base_dir, "merit_ranks"),
+                                                     read_table(spark, base_dir, "redispatch_moves")))
     slots = attribution.attach_intensity(slots, models, "region_key",
                                          ["avg_g", "merit_g", "worst_g"])
     return attribution.attach_intensity(slots, models, "zone_key", ["local_g"])
 
 
-def _slot_parts(spark: SparkSession, base_dir: str, energy: str = "consumption",
+def slot_parts(spark: SparkSession, base_dir: str, energy: str = "consumption",
                 readings: DataFrame | None = None) -> DataFrame:
     """Slot shares of the meters' readings with the meters' places attached.
 
@@ -120,7 +115,7 @@ def _slot_parts(spark: SparkSession, base_dir: str, energy: str = "consumption",
 
 
 def _household(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
-    rows = _placed_generation(spark, base_dir)
+    rows = layers.placed_generation(spark, base_dir)
     if model == "local":
         table = intensity.local_intensity(rows, read_table(spark, base_dir, "redispatch_moves"))
     elif model == "merit_order":
@@ -129,7 +124,7 @@ def _household(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
         table = {"average": intensity.average_intensity,
                  "worst_emitter": intensity.worst_emitter_intensity}[model](rows)
     place = "zone_key" if model == "local" else "region_key"
-    with_i = attribution.attach_intensity(_slot_parts(spark, base_dir), table, place, ["intensity"])
+    with_i = attribution.attach_intensity(slot_parts(spark, base_dir), attribution.stored(table), place, ["intensity"])
     monthly = attribution.monthly_attribution(with_i, {"intensity": ""})
     return monthly.select("meter_id", "year", "month", "kwh",
                           F.col("emissions").alias("emissions_g"),
@@ -163,7 +158,7 @@ def fleet_emissions_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     once, then one aggregate per meter and month (carrying the meter's zone)
     and one per zone and month.
     """
-    slots = _with_all_models(spark, base_dir, _slot_parts(spark, base_dir))
+    slots = _with_all_models(spark, base_dir, slot_parts(spark, base_dir))
     monthly = attribution.monthly_attribution(
         slots, {"avg_g": "avg_", "merit_g": "merit_", "worst_g": "worst_", "local_g": "local_"},
         carry=["zone_key"])
@@ -174,15 +169,20 @@ def fleet_emissions_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.sum("local_emissions").alias("local_g")))
 
 
-def ev_emissions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly EV charging energy per meter and the emissions it caused (average model)."""
+def ev_slot_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slot shares of the energy that electric vehicles charged, with the meters' places."""
     readings = layers.silver_consumption(spark, base_dir)
     hours = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(3.6e9)
     ev = readings.withColumn("ev_kwh", ev_kw(F.col("power"), EV_CHARGER_KW) * hours) \
         .where(F.col("ev_kwh") > 0)
-    slots = _slot_parts(spark, base_dir, energy="ev_kwh", readings=ev)
-    slots = attribution.attach_intensity(slots, intensity.average_intensity(_placed_generation(spark, base_dir)),
-                                         "region_key", ["intensity"])
+    return slot_parts(spark, base_dir, energy="ev_kwh", readings=ev)
+
+
+def ev_emissions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly EV charging energy per meter and the emissions it caused (average model)."""
+    slots = ev_slot_parts(spark, base_dir)
+    mix = attribution.stored(intensity.average_intensity(layers.placed_generation(spark, base_dir)))
+    slots = attribution.attach_intensity(slots, mix, "region_key", ["intensity"])
     monthly = attribution.monthly_attribution(slots, {"intensity": ""}, energy_out="ev_kwh")
     return (monthly.where(F.col("ev_kwh") > 0)
             .select("meter_id", "year", "month", "ev_kwh",
@@ -196,7 +196,7 @@ def household_emissions_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     The local year is that of each hourly slot in Europe/Berlin; each model's
     grams sum ``kwh * intensity`` over slots that have an intensity.
     """
-    slots = _with_all_models(spark, base_dir, _slot_parts(spark, base_dir))
+    slots = _with_all_models(spark, base_dir, slot_parts(spark, base_dir))
     year = local_parts(F.col("slot_ts"), HOME_TZ)["year"]
     kwh = F.col("kwh")
     grams = [F.sum(F.when(F.col(c).isNotNull(), kwh * F.col(c))).alias(c)

@@ -69,7 +69,10 @@ _SLOTS = "WITH" + SILVER_CONSUMPTION + READING_SLOTS
 READINGS_TO_SLOTS = _SLOTS + """
 SELECT * FROM readings_to_slots"""
 
-_WITH_SLOTS_AND_INTENSITIES = _ALL_INTENSITIES + "," + SILVER_CONSUMPTION.lstrip() + READING_SLOTS
+# Meters join intensities of regions under one spelling, whichever the latest landing of a point has.
+_PLACED_INTENSITIES = _ALL_INTENSITIES.replace("parts[2] AS region", "lower(trim(parts[2])) AS region")
+
+_WITH_SLOTS_AND_INTENSITIES = _PLACED_INTENSITIES + "," + SILVER_CONSUMPTION.lstrip() + READING_SLOTS
 
 HOUSEHOLD_EMISSIONS_AVERAGE = _WITH_SLOTS_AND_INTENSITIES + household("average_intensity",
                                                                       "region")

@@ -7,6 +7,9 @@ columns and pushes the filters each job does not need.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcarbon.operators import consumption, factors, production
@@ -44,6 +47,24 @@ def generation(spark: SparkSession, base_dir: str) -> DataFrame:
     return production.latest_values(points)
 
 
+GRID = ["grid_chunks"]
+ALL_GRID = ["grid_chunks", "area_chunks"]
+
+
+def placed_points(spark: SparkSession, base_dir: str, tables: Sequence[str] = GRID) -> DataFrame:
+    """Every typed point of every landing in ``tables``, each region under one spelling."""
+    landed = [read_table(spark, base_dir, name) for name in tables]
+    points = production.explode_points(production.chunks_to_bronze(functools.reduce(DataFrame.unionByName, landed)))
+    return production.one_spelling(points)
+
+
+def placed_generation(spark: SparkSession, base_dir: str, tables: Sequence[str] = GRID) -> DataFrame:
+    """Generation values with the factor valid on their date, as the intensities that meters join need them."""
+    points = production.generation_only(placed_points(spark, base_dir, tables), read_table(spark, base_dir, "series_codes"))
+    return factors.join_as_of(production.latest_values(points), factor_history(spark, base_dir),
+                              read_table(spark, base_dir, "factor_changes"))
+
+
 def bronze_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed meter pages: file name, meter id, raw JSON payload, ingest time."""
     return consumption.pages_to_bronze(read_table(spark, base_dir, "meter_pages"))

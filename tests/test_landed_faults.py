@@ -10,7 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.timefns import epoch_millis_text, parse_offset_time, utc_wall_clock
-from gridcarbon.operators import attribution, consumption, intensity
+from gridcarbon.operators import attribution, consumption, intensity, production
 from gridcarbon.streaming.landing import stream_landing, with_landing_facts
 
 
@@ -65,7 +65,7 @@ def test_two_spellings_of_a_zone_count_energy_once(spark):
         [(z, "hour", at, "a", 1.0, 100.0) for z in ("TransnetBW", "TransNetBW ")],
         "region string, resolution string, ts timestamp, filter_code string, production double, g_per_kwh double")
     slots = spark.createDataFrame([("m", at, 16.0, "transnetbw")], "meter_id string, slot_ts timestamp, kwh double, zone_key string")
-    table = intensity.average_intensity(attribution.one_spelling(made))
+    table = intensity.average_intensity(production.one_spelling(made))
     rows = attribution.attach_intensity(slots, table, "zone_key", ["intensity"]).collect()
     assert [(r.kwh, r.intensity) for r in rows] == [(16.0, 100.0)]
 
