@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridcarbon.codes import HOME_TZ
 from gridcarbon.functions.energy import norm_key
 from gridcarbon.functions.timefns import floor_to_grid, local_parts, seconds_between
-from gridcarbon.session import new_run_dir
 from gridcarbon.sources.tables import bounded_broadcast
 
 # Meter registries larger than this (about 50 MB of ids and zones) are joined
@@ -69,13 +68,6 @@ def attach_places(slots: DataFrame, meters: DataFrame) -> DataFrame:
                       "meter_id", "left")
 
 
-def stored(slot_table: DataFrame) -> DataFrame:
-    """A table with one row for each place and slot, written to the shared folder to be counted and joined."""
-    folder = new_run_dir(slot_table.sparkSession, "slot-table")
-    slot_table.write.parquet(folder)
-    return slot_table.sparkSession.read.schema(slot_table.schema).parquet(folder)
-
-
 def attach_intensity(slots: DataFrame, intensity: DataFrame, place: str,
                      columns: Sequence[str], resolution: str = "hour") -> DataFrame:
     """Add intensity columns of the slot's place (``region_key`` or ``zone_key``) and time.
@@ -83,7 +75,7 @@ def attach_intensity(slots: DataFrame, intensity: DataFrame, place: str,
     Intensity rows of the given resolution are matched on the trimmed,
     lower-cased region and the slot start. While regions and hours are few enough, the
     intensities are broadcast and the slots of all meters stay where they are. The rows
-    are counted first, so pass a ``stored`` table.
+    are counted first, so pass a stored table.
     """
     right = bounded_broadcast(intensity.where(F.col("resolution") == resolution)
                               .select(norm_key(F.col("region")).alias("__place"), F.col("ts").alias("__ts"),

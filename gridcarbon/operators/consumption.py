@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from gridcarbon.codes import HOME_TZ
 from gridcarbon.functions.energy import mean_power_kw
@@ -27,14 +27,18 @@ def pages_to_bronze(landed: DataFrame) -> DataFrame:
     return landed.select("file_name", F.col("id").alias("meter_id"), "consumption", "ingest_time")
 
 
-def whole_object(payload: str) -> F.Column:
-    """The payload as a page, null unless it is one JSON object with nothing after it.
+def whole_object(payload: str, schema: StructType = METER_PAYLOAD) -> F.Column:
+    """The payload as a page, null unless it is one JSON object with nothing before or after it.
 
-    The JSON parser stops at the end of the first object; as the only item of a
-    list, the payload must be valid to its last character.
+    The JSON parser stops where the first value ends. So the payload is read as the first of two
+    items of a list: only if it is one whole value does the second follow, which holds the
+    payload's hash, so that no payload can bring it along.
     """
-    items = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), ArrayType(METER_PAYLOAD))
-    return F.get(items, F.lit(0))
+    mark = F.xxhash64(payload)
+    items = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit(', {"end": '), mark.cast("string"), F.lit("}]")),
+                        ArrayType(StructType([*schema.fields, StructField("end", LongType())])))
+    whole = F.transform(F.array(items), lambda x: F.when((F.size(x) == 2) & (F.get(x, F.lit(1))["end"] == mark), F.get(x, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def page_readings(bronze: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ def rescued_fields(bronze: DataFrame) -> DataFrame:
     Pages whose nodes only hold known fields are absent; one row per landing.
     """
     known = F.array(*[F.lit(k) for k in KNOWN_READING_FIELDS])
-    nodes = F.from_json("consumption", "struct<nodes: array<string>>")["nodes"]
+    nodes = whole_object("consumption", StructType().add("nodes", ArrayType(StringType())))["nodes"]
     unknown_per_node = F.transform(
         nodes, lambda n: F.array_except(F.coalesce(F.json_object_keys(n),
                                                    F.array().cast("array<string>")), known))

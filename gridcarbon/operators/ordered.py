@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 def running_sum(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
                 value: str, out: str) -> DataFrame:
-    """Running sum of ``value`` per ``key`` in ``order``, up to and including each row.
+    """Running sum of ``value`` per ``key`` in ``order``, up to and including each row and those equal to it in ``order``.
 
     ``bucket`` must not decrease along ``order`` within a key (for example
     the day of the leading order column). Null keys form one group.
     """
     b = df.withColumn("__bucket", bucket)
     inner = Window.partitionBy(key, "__bucket").orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, 0)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     b = b.withColumn("__in", F.sum(value).over(inner))
     summary = b.groupBy(key, "__bucket").agg(F.sum(value).alias("__bsum"))
     before = Window.partitionBy(key).orderBy("__bucket") \
@@ -32,7 +32,7 @@ def running_sum(df: DataFrame, key: str, bucket: Column, order: Sequence[str],
     summary = summary.withColumn("__offset", F.coalesce(F.sum("__bsum").over(before), F.lit(0)))
     right = summary.select(F.col(key).alias("__k"), F.col("__bucket").alias("__b"), "__offset")
     joined = b.join(right, F.col(key).eqNullSafe(F.col("__k"))
-                    & (F.col("__bucket") == F.col("__b")))
+                    & F.col("__bucket").eqNullSafe(F.col("__b")))
     return (joined.withColumn(out, F.col("__offset") + F.col("__in"))
             .drop("__bucket", "__in", "__k", "__b", "__offset"))
 

@@ -9,7 +9,7 @@ from gridcarbon.codes import HOME_TZ
 from gridcarbon.functions.timefns import floor_to_grid, known_at_closing, local_month_start, local_parts, seconds_between, utc_date
 from gridcarbon.operators import attribution, factors, intensity, production
 from gridcarbon.plans import layers
-from gridcarbon.sources.tables import read_table
+from gridcarbon.sources.tables import read_table, stored
 
 QUARTER_HOUR = 900
 
@@ -35,8 +35,8 @@ def quarter_hour_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = layers.silver_consumption(spark, base_dir)
     short = readings.where(seconds_between(F.col("start_ts"), F.col("end_ts")) <= QUARTER_HOUR)
     slots = _placed(spark, base_dir, attribution.split_parts(short, slot_seconds=QUARTER_HOUR))
-    mix = attribution.stored(
-        intensity.average_intensity(layers.placed_generation(spark, base_dir, layers.ALL_GRID)).where("intensity is not null"))
+    mix = stored(
+        intensity.average_intensity(layers.placed_generation(spark, base_dir, layers.ALL_GRID)).where("intensity is not null"), "slots")
     slots = attribution.attach_intensity(slots, mix.withColumnRenamed("intensity", "quarter_g"), "region_key", ["quarter_g"], "quarterhour")
     slots = slots.withColumnsRenamed({"slot_ts": "quarter_ts"}).withColumn("slot_ts", floor_to_grid(F.col("quarter_ts"), 3600))
     slots = attribution.attach_intensity(slots, mix.withColumnRenamed("intensity", "hour_g"), "region_key", ["hour_g"])
@@ -53,8 +53,8 @@ def market_price_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     for code, region, countries in MARKETS:
         places = F.when((F.col("filter_code") == code) & (F.col("region") == region), F.array(*map(F.lit, countries))).otherwise(places)
     points = layers.placed_points(spark, base_dir, layers.ALL_GRID).where(F.col("resolution") == "hour").where(places.isNotNull())
-    prices = attribution.stored(production.latest_values(points).select(
-        F.explode(places).alias("region"), "resolution", "ts", F.col("production").alias("price")))
+    prices = stored(production.latest_values(points).select(
+        F.explode(places).alias("region"), "resolution", "ts", F.col("production").alias("price")), "slots")
 
     readings = layers.silver_consumption(spark, base_dir).where("cost is not null and currency = 'EUR'")
     slots = attribution.slot_shares(readings.where("consumption is not null"), keep=["consumption", "cost"])
@@ -90,12 +90,12 @@ def month_close_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     month = local_month_start(F.col("ts"), HOME_TZ)
     points = production.generation_only(layers.placed_points(spark, base_dir), read_table(spark, base_dir, "series_codes"))
     points = points.where(F.col("resolution") == "hour")
-    final = attribution.stored(intensity.average_intensity(layers.placed_generation(spark, base_dir)).withColumnRenamed("intensity", "final_g"))
+    final = stored(intensity.average_intensity(layers.placed_generation(spark, base_dir)).withColumnRenamed("intensity", "final_g"), "slots")
 
     early = production.latest_values(points.where(known_at_closing(F.col("ingest_time"), month, HOME_TZ))).withColumn("closing", month)
     changes = layers.bronze_factors(spark, base_dir)
-    closed = attribution.stored(
-        intensity.average_intensity(factors.join_known(early, changes, HOME_TZ)).withColumnRenamed("intensity", "closing_g"))
+    closed = stored(
+        intensity.average_intensity(factors.join_known(early, changes, HOME_TZ)).withColumnRenamed("intensity", "closing_g"), "slots")
 
     readings = layers.silver_consumption(spark, base_dir)
     slots = _placed(spark, base_dir, attribution.split_parts(readings, keep=["ingest_time"]))

@@ -68,7 +68,7 @@ SELECT * FROM flagged WHERE bad_region OR bad_resolution"""
 
 PAGE_AUDIT = """
 WITH pages AS (
-  SELECT DISTINCT id AS meter_id, file_name, ingest_time,
+  SELECT DISTINCT id AS meter_id, file_name, ingest_time, consumption,
          CAST(json_array_length(consumption, '$.nodes') AS BIGINT) AS readings,
          json_extract_string(consumption, '$.nodes[0].from') AS first_from,
          json_extract_string(consumption, '$.pageInfo.endCursor') AS end_cursor,
@@ -79,7 +79,7 @@ WITH pages AS (
 )
 SELECT meter_id, file_name, ingest_time, readings,
        CAST(sum(readings) OVER (PARTITION BY meter_id ORDER BY ingest_time, file_name
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
          AS running_total,
        first_from, end_cursor, has_next_page
 FROM pages"""

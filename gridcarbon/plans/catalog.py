@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcarbon.plans import (bookkeeping, bookkeeping_sql, emissions, emissions_sql, ingest,
+from gridcarbon.plans import (accounting, bookkeeping, charging, bookkeeping_sql, emissions, emissions_sql, ingest,
                               ingest_sql, refresh, reporting, reporting_sql)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -48,6 +48,13 @@ JOBS: dict[str, Job] = {
     "ev_emissions_monthly": emissions.ev_emissions_monthly,
     "household_emissions_yearly": emissions.household_emissions_yearly,
     "intensity_hourly_profile": emissions.intensity_hourly_profile,
+    # accounts and charging plans
+    "month_close_revisions": accounting.month_close_revisions,
+    "quarter_hour_attribution": accounting.quarter_hour_attribution,
+    "market_price_benchmark": accounting.market_price_benchmark,
+    "redispatch_emissions_effect": accounting.redispatch_emissions_effect,
+    "next_day_intensity_forecast": charging.next_day_intensity_forecast,
+    "ev_shift_savings": charging.ev_shift_savings,
     # reports
     "monthly_cost": reporting.monthly_cost,
     "monthly_totals": reporting.monthly_totals,

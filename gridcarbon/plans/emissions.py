@@ -16,7 +16,7 @@ from gridcarbon.functions.names import utc_text
 from gridcarbon.functions.timefns import local_parts
 from gridcarbon.operators import attribution, factors, intensity, reports
 from gridcarbon.plans import layers
-from gridcarbon.sources.tables import read_table
+from gridcarbon.sources.tables import read_table, stored
 
 
 def emissions_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,9 +93,9 @@ def _with_all_models(spark: SparkSession, base_dir: str, slots: DataFrame) -> Da
     The four models come from one aggregate over the production pipeline,
     referenced by both joins, so production is read and reduced once.
     """
-    models = attribution.stored(intensity.all_models(layers.placed_generation(spark, base_dir),
+    models = stored(intensity.all_models(layers.placed_generation(spark, base_dir),
                                                      read_table(spark, base_dir, "merit_ranks"),
-                                                     read_table(spark, base_dir, "redispatch_moves")))
+                                                     read_table(spark, base_dir, "redispatch_moves")), "intensity")
     slots = attribution.attach_intensity(slots, models, "region_key",
                                          ["avg_g", "merit_g", "worst_g"])
     return attribution.attach_intensity(slots, models, "zone_key", ["local_g"])
@@ -124,7 +124,7 @@ def _household(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
         table = {"average": intensity.average_intensity,
                  "worst_emitter": intensity.worst_emitter_intensity}[model](rows)
     place = "zone_key" if model == "local" else "region_key"
-    with_i = attribution.attach_intensity(slot_parts(spark, base_dir), attribution.stored(table), place, ["intensity"])
+    with_i = attribution.attach_intensity(slot_parts(spark, base_dir), stored(table, "intensity"), place, ["intensity"])
     monthly = attribution.monthly_attribution(with_i, {"intensity": ""})
     return monthly.select("meter_id", "year", "month", "kwh",
                           F.col("emissions").alias("emissions_g"),
@@ -181,7 +181,7 @@ def ev_slot_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 def ev_emissions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly EV charging energy per meter and the emissions it caused (average model)."""
     slots = ev_slot_parts(spark, base_dir)
-    mix = attribution.stored(intensity.average_intensity(layers.placed_generation(spark, base_dir)))
+    mix = stored(intensity.average_intensity(layers.placed_generation(spark, base_dir)), "intensity")
     slots = attribution.attach_intensity(slots, mix, "region_key", ["intensity"])
     monthly = attribution.monthly_attribution(slots, {"intensity": ""}, energy_out="ev_kwh")
     return (monthly.where(F.col("ev_kwh") > 0)

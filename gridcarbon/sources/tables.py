@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcarbon.session import new_run_dir
 from gridcarbon.sources.schemas import TABLES
 
 
@@ -76,3 +77,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000,
     if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that it can be counted and joined without computing it again."""
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -10,7 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.timefns import epoch_millis_text, parse_offset_time, utc_wall_clock
-from gridcarbon.operators import attribution, consumption, intensity, production
+from gridcarbon.operators import attribution, consumption, feeds, intensity, production
 from gridcarbon.streaming.landing import stream_landing, with_landing_facts
 
 
@@ -53,10 +53,22 @@ def test_offset_times_with_any_fraction(spark):
 
 def test_text_after_a_page_makes_it_malformed(spark):
     page = json.dumps({"nodes": [{"from": "2024-03-04T01:00:00Z", "to": "2024-03-04T02:00:00Z", "consumption": 1.0}]})
-    pages = spark.createDataFrame([("a", "m", page, None), ("b", "m", page + " left over", None)],
-                                  "file_name string, meter_id string, consumption string, ingest_time timestamp")
+    extra = page.replace('"consumption"', '"unitPrice": 2, "consumption"')
+    faults = [" left over", "] left over", ", " + page, ', {"end": 1}] left over']
+    rows = [("a", "m", f" {extra}\n", None), *((str(i), "m", extra + x, None) for i, x in enumerate(faults))]
+    pages = spark.createDataFrame(rows, "file_name string, meter_id string, consumption string, ingest_time timestamp")
     assert [r.file_name for r in consumption.page_readings(pages).collect()] == ["a"]
-    assert [(r.file_name, r.reason) for r in consumption.quarantine_pages(pages).collect()] == [("b", "malformed_json")]
+    assert {(r.file_name, r.reason) for r in consumption.quarantine_pages(pages).collect()} == {
+        (str(i), "malformed_json") for i in range(len(faults))}
+    assert [(r.file_name, r.unknown_fields) for r in consumption.rescued_fields(pages).collect()] == [("a", ["unitPrice"])]
+    assert [r.file_name for r in feeds.page_audit(pages).collect()] == ["a"]
+
+
+def test_pages_that_share_name_and_time_are_audited_each(spark):
+    at = dt.datetime(2024, 3, 5)
+    pages = [(name, "m", json.dumps({"nodes": [{"from": str(i)}] * n}), at) for i, (name, n) in enumerate([("a", 1), ("a", 2), ("b", 1), ("a", 1)])]
+    found = feeds.page_audit(spark.createDataFrame([*pages, pages[0]], "file_name string, meter_id string, consumption string, ingest_time timestamp"))
+    assert sorted((r.file_name, r.readings, r.running_total) for r in found.collect()) == [("a", 1, 4), ("a", 1, 4), ("a", 2, 4), ("b", 1, 5)]
 
 
 def test_two_spellings_of_a_zone_count_energy_once(spark):

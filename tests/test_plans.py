@@ -31,10 +31,15 @@ def test_payload_parsed_once(spark, small_dir, name):
     assert plan.count("from_json(") == 1
 
 
-def test_page_audit_parses_once_a_branch(spark, small_dir):
-    # One branch has the pages, the other their totals per day.
+def test_page_audit_totals_come_from_parsed_pages(spark, small_dir):
     plan = physical_plan(JOBS["page_audit"](spark, small_dir))
-    assert plan.count("from_json(") == 2
+    assert "from_json(" not in plan and "consumption" not in plan
+
+
+def test_slots_of_meters_are_not_shuffled_for_their_intensity(spark, small_dir):
+    plan = physical_plan(JOBS["household_emissions_average"](spark, small_dir))
+    assert "hashpartitioning(region_key" not in plan and "hashpartitioning(slot_ts" not in plan
+    assert "SortMergeJoin" not in plan
 
 
 def test_pages_without_a_grant_are_not_parsed(spark, small_dir):
