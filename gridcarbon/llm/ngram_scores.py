@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from gridcarbon.llm.text import coded_words, hash_words, mix, slices
 from gridcarbon.session import new_run_dir
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 # Counts above this are taken as they are.
 DISCOUNTED = 5
 # What follows a context with more than this share of all tokens is spread over all buckets: 1/share contexts at most.
@@ -82,7 +82,7 @@ class Block:
     def __init__(self, row: dict):
         self.name = row["block"]
         self.words = unpack(row["words"], np.uint64)
-        self.tokens = unpack(row["tokens"], np.int32).astype(np.int64)
+        self.tokens = unpack(row["tokens"], np.int32)
         self.doc_ids, self.lengths = unpack(row["doc_ids"], np.int64), unpack(row["lengths"], np.int64)
         self.learn = np.repeat(unpack(row["learn"], np.bool_), self.lengths)
 
@@ -221,22 +221,24 @@ class Level:
     def __init__(self, block: Block, lower: Level | None, buckets: int, common: float):
         self.block, self.lower, n = block, lower, np.uint64(buckets)
         if lower is None:
-            self.each, self.word = block.tokens, np.arange(len(block.words))
+            self.each, self.word = block.tokens, np.arange(len(block.words), dtype=np.int32)
             self.before, self.context, self.hashes = np.zeros_like(self.word), np.zeros_like(block.words), block.words
             self.less, asked, spread = np.zeros(len(self.word)), np.ones(len(self.word), bool), np.zeros(len(self.word), bool)
             slot = 2 * (block.words % n)
         else:
-            before = np.concatenate([[-1], lower.each[:-1]])
+            before = np.concatenate([np.array([-1], np.int32), lower.each[:-1]])
             before[np.cumsum(block.lengths) - block.lengths] = np.searchsorted(block.words, END) if lower.lower is None else -1
             at = np.flatnonzero(before >= 0)
-            keys, each = np.unique(before[at] * len(block.words) + block.tokens[at], return_inverse=True)
-            self.each = np.full(len(before), -1)
+            keys, each = np.unique(before[at] * np.int64(len(block.words)) + block.tokens[at], return_inverse=True)
+            self.each = np.full(len(before), -1, np.int32)
             self.each[at] = each
-            self.before, self.word = keys // len(block.words), keys % len(block.words)
+            self.before, self.word = ((x.astype(np.int32)) for x in np.divmod(keys, len(block.words)))
+            del keys, before
             self.context = lower.hashes[self.before]
             self.hashes = mix(self.context, block.words[self.word])
-            shorter = np.empty(len(keys), np.int64)
+            shorter = np.empty(len(self.word), np.int32)
             shorter[each] = lower.each[at]
+            del each, at
             self.less = lower.chance[shorter]
             asked, spread = lower.shared[self.before], lower.counts[self.before] > common
             slot = np.where(spread, 2 * (self.hashes % n) + np.uint64(1), 2 * (self.context % n))
@@ -245,6 +247,11 @@ class Level:
         self.order = asked[np.argsort(self.slot[asked], kind="stable")]
         self.counts = np.bincount(self.each[block.learn & (self.each >= 0)], minlength=len(self.word))
 
+    def slim(self) -> None:
+        """Keep only what scores need, once the next order is built."""
+        for name in ("before", "word", "context", "hashes", "less", "slot", "spread", "local", "order", "shared"):
+            delattr(self, name)
+
     def ask(self, buckets: int) -> Iterator[dict]:
         """Requests for the n-grams that other blocks may have too, and the sums of the others."""
         to = self.order
@@ -309,6 +316,8 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         for n, (sums, shared) in enumerate(model, 1):
             level = Level(block, level, buckets, share * model[0][0][0])
             level.read(f"{folder}/{n}", sums, *shared.value)
+            if level.lower:
+                level.lower.slim()
         return level
 
     def learn(model: list) -> tuple:
