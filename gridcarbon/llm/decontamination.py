@@ -9,6 +9,7 @@ and words of the answer must both be found in the passage.
 
 from __future__ import annotations
 
+import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -37,15 +38,30 @@ MAXIMA = 1 << 22
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """The part up to the last question mark and the rest; without one, the last sentence or else third is the answer."""
+    """The part up to the last question mark and the rest; without one, the last sentence or else third is the answer.
+
+    Parts are cut between words, so a text of one word has no answer.
+    """
     text = text.strip()
     cut = text.rstrip("?").rfind("?") + 1 or text[:-1].rfind("\n") + 1 or text[:-1].rfind(". ") + 1
-    return (text[:cut], text[cut:]) if cut else (text[:2 * len(text) // 3], text[2 * len(text) // 3:])
+    if cut:
+        return text[:cut], text[cut:]
+    words = text.split()
+    cut = -(-2 * len(words) // 3)
+    return " ".join(words[:cut]), " ".join(words[cut:])
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
-    """Distinct runs of five words; a shorter list gives none."""
-    return {tuple(words[i:i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)}
+def shingles(words: list[str], size: int = SHINGLE_WORDS) -> set[tuple[str, ...]]:
+    """Distinct runs of ``size`` words; a shorter list gives none."""
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+
+def window_words(length: int) -> int:
+    """Words from one window to the next for an item of this length; windows are twice as long, so each item lies whole in one.
+
+    Each step is a power of two times the shortest one, so the windows of short items fit into those of long ones.
+    """
+    return PASSAGE_WORDS << max(0, -(-length // PASSAGE_WORDS) - 1).bit_length()
 
 
 class Index:
@@ -61,19 +77,23 @@ class Index:
         texts = [(item, split(text), *map(split, question_and_answer(text))) for item, text in items]
         texts = [x for x in texts if x[1]]
         self.ids = [x[0] for x in texts]
-        self.parts = [(shingles(x[2]) or set(x[2]), set(x[3])) for x in texts]  # short questions word by word
+        # A question shorter than a shingle must be there as a whole.
+        sizes = [max(1, min(SHINGLE_WORDS, len(x[2]))) for x in texts]
+        self.parts = [(size, shingles(x[2], size), set(x[3])) for x, size in zip(texts, sizes)]
+        self.windows = [window_words(len(x[1])) for x in texts]
         if spread is None or lengths is None:
             spread, sizes = Counter(w for x in texts for w in set(x[1])), [len(x[1]) for x in texts] or [1]
             lengths = len(texts), float(np.mean(sizes)), max(sizes)
         count, mean, longest = lengths
-        self.passage = max(PASSAGE_WORDS, longest)
+        self.passage = window_words(longest)
         lists = defaultdict(list)
         for i, (_, words, *_) in enumerate(texts):
             norm = K1 * (1 - B + B * len(words) / mean)
             scores = {w: np.log(1 + (count - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                       for w, n in Counter(words).items()}
+            whole = sum(scores.values())
             for w, score in scores.items():
-                lists[w].append((i, float(score / sum(scores.values()))))
+                lists[w].append((i, float(score / whole)))
         self.words = pa.array(lists, pa.string())
         self.postings = list(lists.values())
         self.blocks = 1 + len(texts) // ITEMS_PER_BLOCK
@@ -140,6 +160,28 @@ class Index:
             a = b
         return left[hopeful]
 
+    def share(self, word: int, item: int) -> float:
+        """What a word adds to an item's score."""
+        postings = self.postings[word]  # in order of item
+        at = bisect.bisect_left(postings, (item,))
+        return postings[at][1] if at < len(postings) and postings[at][0] == item else 0.0
+
+    def confirmed(self, passage: list[str], item: int, least: float, overlap: float) -> Iterator[tuple[float, float, float]]:
+        """Score and overlaps of an item in each window of its own length where it reaches both bounds.
+
+        So words scattered over a passage that is as long as other items need are no match.
+        """
+        step, (size, question, answer) = self.windows[item], self.parts[item]
+        for start in range(0, min(len(passage), self.passage), step):
+            window = passage[start:start + 2 * step]
+            words = set(window)
+            terms = [x for x in pc.index_in(pa.array(words, pa.string()), self.words).to_pylist() if x is not None]
+            score = sum(self.share(x, item) for x in terms)
+            shares = [len(part & there) / len(part) if part else 1.0
+                      for part, there in ((question, shingles(window, size)), (answer, words))]
+            if score >= least and min(shares) >= overlap:
+                yield score, *shares
+
     def matches(self, texts: pa.Array, least: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
         """(row, item_id, score, question overlap, answer overlap) of each text and each item in it."""
         codes, firsts, words = coded_words(pc.utf8_lower(texts))
@@ -160,11 +202,9 @@ class Index:
                 i = int(np.searchsorted(begin, p, "right")) - 1
                 start = firsts[i] + (p - begin[i]) * self.passage
                 passage = words.take(pa.array(codes[start:min(firsts[i + 1], start + 2 * self.passage)])).to_pylist()
-                there = shingles(passage) | set(passage)
-                for item, score in hits:
-                    shares = [len(part & there) / max(1, len(part)) for part in self.parts[item]]
-                    if min(shares) >= overlap:
-                        best[i, item] = max(best.get((i, item), (0.0, 0.0, 0.0)), (score, *shares))
+                for item, _ in hits:
+                    for found in self.confirmed(passage, item, least, overlap):
+                        best[i, item] = max(best.get((i, item), found), found)
         return [(i, self.ids[item], *x) for (i, item), x in sorted(best.items())]
 
 

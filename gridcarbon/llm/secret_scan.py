@@ -8,6 +8,8 @@ programming. Only values above a bound count as secrets.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -24,8 +26,9 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # The keyword may be part of a longer name, such as DB_PASSWORD or secretKey, but not of words like "secretary" or "opinion".
-CONTEXT = re.compile(r"""(?i:pass(?:word|wd|phrase|code)|pwd|secret(?!ar[iy])|token(?!i[sz])|api[ _-]?key|credential|login|(?<![a-z])pin(?![a-z]))"""
-                     r"""[\w-]{0,100}["']?(?:\x20+(?:is|was):?\x20+|\x20*(?:=>|:=|[:=])\x20*)["'`]?([^\s"'`<>]{6,})""", re.A)
+# A name is read once, from its beginning to the separator, however long it is and however many keywords it holds.
+CONTEXT = re.compile(r"""(?<![\w-])(?>[\w-]*?(?P<name>(?i:pass(?:word|wd|phrase|code)|pwd|secret(?!ar[iy])|token(?!i[sz])|api[ _-]?key|credential"""
+                     r"""|login|(?<![a-z])pin(?![a-z]))))[\w-]*+["']?(?:\x20+(?:is|was):?\x20+|\x20*(?:=>|:=|[:=])\x20*)["'`]?(?P<value>[^\s"'`<>]{6,})""", re.A)
 # Texts without any of these hold nothing that the patterns above could match.
 HINT = r"(?i)pass(word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|credential|login|(^|[^a-z])pin([^a-z]|$)|AKIA|[0-9a-f]{32}"
 
@@ -50,41 +53,45 @@ def _neighbours(a: str, b: str) -> bool:
     return abs(x - u) <= 1 and abs(y - v) <= 1 and a != b
 
 
-def guess_cost(value: str, ranks: dict[str, int]) -> float:
-    """Log10 of the guesses for ``value`` by its cheapest segmentation; ``ranks`` has common words from 1 up.
-
-    Each further segment doubles the guesses; so does a word with capitals or with
-    digits for letters.
-    """
+def cheap_segments(value: str, ranks: dict[str, int]) -> dict[int, list[tuple[int, float]]]:
+    """Ends and costs of the words, dates, repeats and keyboard walks that begin at each place of ``value``."""
     lower = value.lower()
     plain, n = lower.translate(LEET), len(value)
-    spans: dict[int, list[tuple[int, float]]] = {}
+    found: dict[int, list[tuple[int, float]]] = {}
     for match in DATE.finditer(value):
-        spans.setdefault(match.start(), []).append((match.end(), 2.1 if len(match[0]) == 4 else 4.6))
+        found.setdefault(match.start(), []).append((match.end(), 2.1 if len(match[0]) == 4 else 4.6))
     for match in REPEAT.finditer(value):
         cost = sum(map(_tries, match[1])) + math.log10(len(match[0]) / len(match[1]))
-        spans.setdefault(match.start(), []).append((match.end(), cost))
+        found.setdefault(match.start(), []).append((match.end(), cost))
     start = 0
     for i in range(1, n + 1):
         if i == n or not _neighbours(lower[i - 1], lower[i]):
             if i - start >= 3:
-                spans.setdefault(start, []).append((i, math.log10(47 * 6 * (i - start))))
+                found.setdefault(start, []).append((i, math.log10(47 * 6 * (i - start))))
             start = i
-    best, brute = [0.0] + [math.inf] * n, [False] * (n + 1)
     for i in range(n):
-        more = best[i] + (math.log10(2) if i else 0)
-        found = list(spans.get(i, ()))
         for j in range(i + 3, min(n, i + 24) + 1):
             if rank := ranks.get(lower[i:j]) or ranks.get(plain[i:j]):
                 changed = (lower[i:j] not in ranks) + (value[i:j] != lower[i:j])
-                found.append((j, math.log10(rank + 1) + changed * math.log10(2)))
-        for j, cost in found:
-            if more + cost < best[j]:
-                best[j], brute[j] = more + cost, False
-        one = (best[i] if brute[i] else more) + _tries(value[i])
-        if one < best[i + 1]:
-            best[i + 1], brute[i + 1] = one, True
-    return best[n]
+                found.setdefault(i, []).append((j, math.log10(rank + 1) + changed * math.log10(2)))
+    return found
+
+
+def guess_cost(value: str, ranks: dict[str, int]) -> float:
+    """Log10 of the guesses for ``value`` by its cheapest segmentation; ``ranks`` has common words from 1 up.
+
+    Each further segment doubles the guesses; so does a word with capitals or with
+    digits for letters. Characters tried one by one in a row are one segment, so the cheapest
+    way to each place is kept twice: with such characters last, and with another segment.
+    """
+    segments, n = cheap_segments(value, ranks), len(value)
+    tried, other = [math.inf] * (n + 1), [0.0] + [math.inf] * n
+    for i in range(n):
+        more = min(tried[i], other[i]) + (math.log10(2) if i else 0)
+        for j, cost in segments.get(i, ()):
+            other[j] = min(other[j], more + cost)
+        tried[i + 1] = min(tried[i], more) + _tries(value[i])
+    return min(tried[n], other[n])
 
 
 def find_secrets(text: str, ranks: dict[str, int], hard: float = HARD_TO_GUESS) -> list[tuple[str, int, int]]:
@@ -92,12 +99,14 @@ def find_secrets(text: str, ranks: dict[str, int], hard: float = HARD_TO_GUESS)
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted(x[1:] for x in found)
+    starts, reach = [x[0] for x in known], list(itertools.accumulate((x[1] for x in known), max))
     for match in CONTEXT.finditer(text):
-        value = match[1].rstrip(".,;:!?)")
-        if not any(start <= match.start(1) and match.start(1) + len(value) <= end for _, start, end in known):
+        value = match["value"].rstrip(".,;:!?)")
+        before = bisect.bisect_right(starts, match.start("value"))
+        if not (before and reach[before - 1] >= match.start("value") + len(value)):
             if guess_cost(value, ranks) >= hard:
-                found.append(("guess", *match.span()))
+                found.append(("guess", match.start("name"), match.end()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
