@@ -87,6 +87,8 @@ JOBS: dict[str, Job] = {
     "missing_chunks": bookkeeping.missing_chunks,
     "invalid_codes": bookkeeping.invalid_codes,
     "page_audit": bookkeeping.page_audit,
+    "unwrap_meter_responses": bookkeeping.unwrap_meter_responses,
+    "meter_response_sync": bookkeeping.meter_response_sync,
     "key_audit": bookkeeping.key_audit,
     "ingest_times": bookkeeping.ingest_times,
     # whole chain and published views

@@ -24,6 +24,19 @@ METER_PAGE = T.StructType([
 GRID_FILE = T.StructType([f for f in GRID_CHUNK.fields if f.name not in ("file_name", "ingest_time")])
 METER_FILE = T.StructType([f for f in METER_PAGE.fields if f.name not in ("file_name", "ingest_time")])
 
+# Saved response of the meter API: all homes of one account.
+METER_RESPONSE = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+# Its body: data.viewer.homes[] of {id, consumption}. Payloads stay JSON text.
+RESPONSE_HOME = T.StructType([T.StructField("id", T.StringType()), T.StructField("consumption", T.StringType())])
+RESPONSE_BODY = T.StructType([T.StructField("data", T.StructType([T.StructField("viewer", T.StructType([
+    T.StructField("homes", T.ArrayType(RESPONSE_HOME))]))]))])
+
 # Hand-entered emission factor changes.
 FACTOR_CHANGE = T.StructType([
     T.StructField("powerplant_id", T.StringType()),
@@ -76,6 +89,7 @@ TABLES = {
     "grid_chunks": GRID_CHUNK,
     "area_chunks": GRID_CHUNK,
     "meter_pages": METER_PAGE,
+    "meter_responses": METER_RESPONSE,
     "factor_changes": FACTOR_CHANGE,
     "chunk_index": CHUNK_INDEX,
     "meters": METERS,

@@ -10,7 +10,7 @@ from gridcarbon.sources.schemas import TABLES
 
 
 # Landed tables whose rows carry large payloads that every job parses.
-PAYLOAD_TABLES = {"meter_pages", "grid_chunks", "area_chunks"}
+PAYLOAD_TABLES = {"meter_pages", "grid_chunks", "area_chunks", "meter_responses"}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
