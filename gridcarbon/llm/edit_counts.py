@@ -2,8 +2,11 @@
 
 Each document keeps a segment tree over its pre-token pieces, with the characters and
 tokens below every node. An edit finds the pieces that it touches by descending the
-tree, encodes them again together with one piece on either side, and updates the sums
-above them.
+tree and joins them, with one piece on either side, into a region. Once a document's
+edits are in, only its regions are encoded, and the sums above them are updated.
+
+The trees' leaves are columns of a table, so they can be written and used again: the
+next round of edits starts from them, and again encodes only what it touches.
 """
 
 from __future__ import annotations
@@ -15,15 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcarbon.llm.text import slices
+from gridcarbon.llm.text import slices, texts_of
 from gridcarbon.llm.tokens import encoder
 
+TREES = "doc_id long, text string, piece_chars array<int>, piece_tokens array<int>, n_tokens long"
+
 
 class CountTree:
     """Characters and tokens of a text's pieces, summed over a binary tree."""
 
-    def __init__(self, text: str, chars: np.ndarray, tokens: np.ndarray, count):
-        self.text, self.count, self.encoded = text, count, 0
+    def __init__(self, text: str, chars: np.ndarray, tokens: np.ndarray):
+        self.text, self.edited = text, set()
         self.leaves = 1 << max(0, len(chars) - 1).bit_length()
         level = np.zeros((self.leaves, 2), np.int64)
         level[:len(chars), 0], level[:len(chars), 1] = chars, tokens
@@ -37,7 +42,7 @@ class CountTree:
 
     @property
     def total(self) -> int:
-        """Tokens of the whole text."""
+        """Tokens of the whole text; those of regions count once they are settled."""
         return self.tokens[1]
 
     def _leaf_at(self, char: int) -> tuple[int, int]:
@@ -74,39 +79,90 @@ class CountTree:
         else:
             first = last = self.leaves
             a = b = 0
-        region = self.text[a:start] + new + self.text[end:b]
         self.text = self.text[:start] + new + self.text[end:]
-        self.encoded += len(region)
         for leaf in range(first + 1, last + 1):
             self._set(leaf, 0, 0)
-        self._set(first, len(region), self.count(region))
+        self.edited.difference_update(range(first + 1, last + 1))
+        self.edited.add(first)
+        self._set(first, b - a + len(new) - (end - start), 0)
+
+    def regions(self) -> list[str]:
+        """The texts to encode after the edits, in order."""
+        found = []
+        for leaf in sorted(self.edited):
+            node, start = leaf, 0
+            while node > 1:
+                start += self.chars[node - 1] if node % 2 else 0
+                node //= 2
+            found.append(self.text[start:start + self.chars[leaf]])
+        return found
+
+    def settle(self, pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the characters and tokens of each region's pieces; returns those of all pieces of the text."""
+        at, chars, tokens = self.leaves, [], []
+        for leaf, (n_chars, n_tokens) in zip(sorted(self.edited), pieces, strict=True):
+            self._set(leaf, int(n_chars.sum()), int(n_tokens.sum()))
+            chars += [self.chars[at:leaf], n_chars]
+            tokens += [self.tokens[at:leaf], n_tokens]
+            at = leaf + 1
+        chars, tokens = (np.concatenate([*parts, rest[at:]]).astype(np.int32)
+                         for parts, rest in ((chars, self.chars), (tokens, self.tokens)))
+        self.edited = set()
+        return chars[chars > 0], tokens[chars > 0]
+
+
+def _lists(values: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(values, pa.int32()))
+
+
+def count_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Encode whole texts once: doc_id, text, piece_chars, piece_tokens (the tree's leaves) and n_tokens.
+
+    Null texts count as empty, repeated rows are kept, rows without a doc_id go.
+    """
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enc = encoder(tokenizer)
+        for batch in slices(batches):
+            chars, tokens, firsts = enc.count_pieces(batch.column("text"))
+            upto = np.concatenate([[0], np.cumsum(tokens)])[firsts]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, _lists(chars, firsts), _lists(tokens, firsts), pa.array(np.diff(upto), pa.int64())],
+                ["doc_id", "text", "piece_chars", "piece_tokens", "n_tokens"])
+
+    return texts_of(docs).mapInArrow(build, TREES)
 
 
-def recount(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token counts before and after edits: doc_id, n_tokens, edited_tokens, edited_chars, encoded_chars.
+def follow_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
+    """The trees after edits, with the columns of ``count_trees``, tokens_before and encoded_chars.
 
-    ``docs`` has doc_id, text and edits, an array of structs (start, end, text) that
-    are applied in turn; places are characters of the text as it then is. Null
-    texts, replacements and edits count as empty. encoded_chars tells how much text
-    the edits made the tokenizer read again.
+    ``trees`` comes from ``count_trees`` or from here, with a further column edits: an array of
+    structs (start, end, text) that are applied in turn; places are characters of the text as it
+    then is. Null edits change nothing; a null replacement is empty. encoded_chars tells how much
+    text the edits made the tokenizer read.
     """
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(tokenizer)
-        count = lambda text: len(enc.tokenizer.encode(text, add_special_tokens=False).ids)
         for batch in slices(batches):
-            texts = batch.column("text")
-            chars, tokens, firsts = enc.count_pieces(texts)
-            rows = []
-            for text, edits, a, b in zip(texts.to_pylist(), batch.column("edits").to_pylist(), firsts[:-1], firsts[1:]):
-                tree = CountTree(text, chars[a:b], tokens[a:b], count)
-                before = tree.total
-                for edit in edits or ():
+            held, regions = [], []
+            columns = (batch.column(x) for x in ("text", "edits", "piece_chars", "piece_tokens"))
+            for text, edits, chars, tokens in zip(*columns):
+                tree = CountTree(text.as_py(), *(x.values.to_numpy(zero_copy_only=False) for x in (chars, tokens)))
+                for edit in edits.as_py() or ():
                     if edit:
                         tree.replace(edit["start"] or 0, edit["end"] or 0, edit["text"] or "")
-                rows.append((before, tree.total, len(tree.text), tree.encoded))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in zip(*rows))],
-                                             ["doc_id", "n_tokens", "edited_tokens", "edited_chars", "encoded_chars"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), "edits")
-    return rows.where("doc_id is not null").mapInArrow(
-        follow, "doc_id long, n_tokens long, edited_tokens long, edited_chars long, encoded_chars long")
+                held.append((tree, len(regions)))
+                regions += tree.regions()
+            chars, tokens, firsts = enc.count_pieces(pa.array(regions, pa.string()))
+            pieces = [(chars[a:b], tokens[a:b]) for a, b in zip(firsts[:-1], firsts[1:])]
+            settled = [tree.settle(pieces[at:at + len(tree.edited)]) for tree, at in held]
+            ends = np.cumsum([0, *(len(x) for x, _ in settled)])
+            read = np.concatenate([[0], np.cumsum([len(x) for x in regions])]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([tree.text for tree, _ in held], pa.string()),
+                 *(_lists(np.concatenate(x), ends) for x in zip(*settled)),
+                 pa.array([tree.total for tree, _ in held], pa.int64()), batch.column("n_tokens"),
+                 pa.array(np.diff(read[[*(at for _, at in held), len(regions)]]), pa.int64())],
+                ["doc_id", "text", "piece_chars", "piece_tokens", "n_tokens", "tokens_before", "encoded_chars"])
+
+    rows = trees.select("doc_id", "text", "piece_chars", "piece_tokens", "n_tokens", F.col("edits"))
+    return rows.mapInArrow(follow, f"{TREES}, tokens_before long, encoded_chars long")

@@ -51,22 +51,22 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 LEARNING = "doc_id is not null and crc32(cast(cast(doc_id as string) as binary)) % 5 <> 0"
 
 
-def _scored(spark: SparkSession, base_dir: str, method, least: float) -> DataFrame:
+def _scored(spark: SparkSession, base_dir: str, fit, score, least: float, *more: str) -> DataFrame:
     """Fit on four fifths of the labelled documents and score all; the fifth left out is marked as held out."""
     docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
-    scores = quality.score_documents(docs, method.fit(docs, labels.where(LEARNING)))
-    return scores.select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
-                         (F.col("score") >= least).cast("int").alias("predicted"))
+    return score(docs, fit(docs, labels.where(LEARNING))).select(
+        "doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= least).cast("int").alias("predicted"), *more)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that each document is of good quality."""
-    return _scored(spark, base_dir, quality, 0.3)
+    return _scored(spark, base_dir, quality.fit, quality.score_documents, 0.3)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chance that each document is toxic."""
-    return _scored(spark, base_dir, toxicity, 0.5)
+    """Chance that each document is toxic, and the sentences to blame."""
+    return _scored(spark, base_dir, toxicity.fit, toxicity.judge_documents, 0.5, "sentences")
 
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridcarbon.llm.quality import fit_on_sample, score_documents
+from gridcarbon.llm.quality import fit_on_sample
 from gridcarbon.llm.subwords import word_features, word_weights
 from gridcarbon.llm.text import coded_words, mark_repeats, ranges, slices, string_array, text_buffers, texts_of
 
@@ -142,21 +142,35 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
     return Model(*fit_on_sample(docs, labels, "toxic", sample_rows, train))
 
 
-def toxic_sentences(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
-    """The sentences to blame: doc_id, sentence (its number in the text, from 0), text, score."""
+def judge_documents(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """doc_id, score and sentences: those to blame, as structs of number in the text (from 0), text and score.
+
+    A sentence is to blame if it scores ``least`` or more by itself, and the likeliest one of a
+    document also if only the document as a whole does. Clean documents have an empty array. Null
+    texts count as empty, repeated rows are kept, rows without a doc_id go.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             spans, firsts = sentences(batch.column("text"))
-            likely = 1 / (1 + np.exp(-shared.value.odds(spans)))
-            at = np.flatnonzero(likely >= least)
-            row = np.searchsorted(firsts, at, "right") - 1
+            odds = shared.value.odds(spans)
+            likely = np.exp(-np.logaddexp(0, -odds))
+            scores = -np.expm1(np.minimum(_log_none(odds, firsts), 0))
+            blamed = likely >= least
+            for row in np.flatnonzero(scores >= least):
+                blamed[firsts[row] + np.argmax(likely[firsts[row]:firsts[row + 1]])] = True
+            at = np.flatnonzero(blamed)
+            ends = np.searchsorted(at, firsts)
+            number = at - np.repeat(firsts[:-1], np.diff(ends))
+            found = pa.StructArray.from_arrays([pa.array(number, pa.int64()), spans.take(pa.array(at)), pa.array(likely[at])],
+                                               ["sentence", "text", "score"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(at - firsts[row]), spans.take(pa.array(at)),
-                 pa.array(likely[at])], ["doc_id", "sentence", "text", "score"])
+                [batch.column("doc_id"), pa.array(scores), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)],
+                ["doc_id", "score", "sentences"])
 
-    return texts_of(docs).mapInArrow(locate, "doc_id long, sentence long, text string, score double")
+    return texts_of(docs).mapInArrow(
+        judge, "doc_id long, score double, sentences array<struct<sentence: long, text: string, score: double>>")
 
 
-__all__ = ["Model", "fit", "score_documents", "sentences", "toxic_sentences", "train"]
+__all__ = ["Model", "fit", "judge_documents", "sentences", "train"]

@@ -14,6 +14,7 @@ from gridcarbon.llm import (
     decontamination, edit_counts, fingerprints, near_duplicates, packing, quality, secret_scan, token_store, toxicity,
 )
 from gridcarbon.session import new_run_dir
+from gridcarbon.sources.tables import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, sequence_id string"
 STORY = " ".join(f"word{i}" for i in range(60))
@@ -106,22 +107,34 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
-def test_edits_keep_the_count_exact(spark, tokenizer):
+def test_edits_keep_the_count_exact_round_after_round(spark, nothing, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     random = np.random.default_rng(3)
-    rows, texts = [], []
-    for i, text in enumerate(TEXTS * 3):
-        edits, text_now = [], text or ""
-        for _ in range(6):
-            start, end = sorted(random.integers(0, len(text_now) + 3, 2).tolist())
-            new = str(random.choice(["", " ", "new", " a b", "\n\n", "'s"]))
-            edits.append((start, end, new))
-            text_now = text_now[:start] + new + text_now[end:]
-        rows.append((i, text, edits))
-        texts.append(text_now)
-    docs = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start:long,end:long,text:string>>")
-    found = edit_counts.recount(docs, tokenizer).orderBy("doc_id").collect()
-    assert [r.edited_tokens for r in found] == [len(plain.encode(t, add_special_tokens=False).ids) for t in texts]
+    texts = dict(enumerate(x or "" for x in TEXTS * 3))
+    trees = stored(edit_counts.count_trees(spark.createDataFrame([*texts.items()], "doc_id long, text string"), tokenizer), "trees")
+    for _ in range(3):
+        rows = []
+        for i, text in texts.items():
+            edits = []
+            for _ in range(4):
+                start, end = sorted(random.integers(0, len(text) + 3, 2).tolist())
+                new = str(random.choice(["", " ", "new", " a b", "\n\n", "'s"]))
+                end = min(end, start + 30)
+                edits.append((start, end, new))
+                text = text[:start] + new + text[end:]
+            rows.append((i, [None, *edits]))
+            texts[i] = text
+        edits = spark.createDataFrame(rows, "doc_id long, edits array<struct<start:long,end:long,text:string>>")
+        trees = stored(edit_counts.follow_edits(trees.join(edits, "doc_id"), tokenizer), "trees")
+        found = {r.doc_id: r for r in trees.collect()}
+        for i, text in texts.items():
+            assert found[i].text == text and sum(found[i].piece_chars) == len(text)
+            assert found[i].n_tokens == sum(found[i].piece_tokens) == len(plain.encode(text, add_special_tokens=False).ids)
+        # Every round reads a long text only around its edits.
+        assert found[8].encoded_chars < 200 < len(texts[8])
+    unedited = edit_counts.follow_edits(trees.withColumn("edits", F.lit(None).cast(edits.schema["edits"].dataType)), tokenizer)
+    assert unedited.agg(F.sum("encoded_chars")).first()[0] == 0
+    assert edit_counts.count_trees(nothing, tokenizer).count() == 0
 
 
 def test_secrets(spark, nothing):
@@ -225,3 +238,19 @@ def test_toxicity_scale_follows_documents_left_out():
     assert toxicity.calibrate(model, texts, np.arange(50) % 2).scores(texts)[0] == pytest.approx(0.5, abs=0.1)
     surer = toxicity.calibrate(model, texts, (np.arange(50) == 0).astype(int)).scores(texts)[0]
     assert surer < 0.15
+
+
+def test_toxic_documents_name_their_sentences(spark, docs, nothing):
+    texts = pa.array([f"Plain words {i}. " + ("Awful awful! " if i % 2 else "Kind words! ") + "The end." for i in range(400)])
+    model = toxicity.train(texts, np.arange(400) % 2)
+    rows = [(0, "The end. Awful awful! Plain words. Awful awful! Plain"), (1, "Kind words. The end."), (2, None), (None, "Awful!")]
+    found = {r.doc_id: r for r in toxicity.judge_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert {i: [(x.sentence, x.text.strip()) for x in r.sentences] for i, r in found.items()} == {
+        0: [(1, "Awful awful!"), (3, "Awful awful!")], 1: [], 2: []}
+    # Where no sentence is likely by itself, a toxic document still names one.
+    even = toxicity.Model(np.zeros(toxicity.BUCKETS), -0.5)
+    [row] = toxicity.judge_documents(spark.createDataFrame([(0, "One. Two. Three.")], "doc_id long, text string"), even).collect()
+    assert row.score > 0.5 and len(row.sentences) == 1
+    plain = {r.doc_id: r.score for r in quality.score_documents(docs, model).collect()}
+    assert {r.doc_id: r.score for r in toxicity.judge_documents(docs, model).collect()} == plain
+    assert toxicity.judge_documents(nothing, model).count() == 0
