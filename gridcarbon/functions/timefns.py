@@ -54,6 +54,11 @@ def local_parts(ts: Column, tz: str) -> dict[str, Column]:
     }
 
 
+def month_start(ts: Column) -> Column:
+    """First day of the month that instant ``ts`` falls in (UTC)."""
+    return F.to_date(F.date_trunc("month", utc_wall_clock(ts)))
+
+
 def local_date(ts: Column, tz: str) -> Column:
     """Calendar date of ``ts`` in zone ``tz``."""
     return F.to_date(local_wall_clock(ts, tz))
