@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.codes import HOME_TZ
@@ -51,3 +51,15 @@ def restricted_daily_consumption(readings: DataFrame, meters: DataFrame, grants:
             .agg(F.count_distinct("meter_id").alias("meters"),
                  F.sum("consumption").alias("consumption"))
             .where(F.col("meters") >= min_group))
+
+
+def rows_by_consumer(rows: DataFrame, grants: DataFrame, key: Column) -> DataFrame:
+    """The rows of every consumer's granted meters, with an ``alias`` in place of the meter id.
+
+    A meter keeps its alias for one consumer and has another one for each other consumer, so two
+    consumers can't match their rows. Without the secret ``key`` no alias can be computed from a meter id.
+    """
+    granted = grants.select(norm_key(F.col("consumer")).alias("consumer"), "meter_id").distinct()
+    inner = F.sha2(F.concat(key, F.to_json(F.struct("consumer", "meter_id"))), 256)
+    return (rows.join(granted, "meter_id").withColumn("alias", F.sha2(F.concat(key, inner), 256))
+            .select("consumer", "alias", *[x for x in rows.columns if x != "meter_id"]))

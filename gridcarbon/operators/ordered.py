@@ -60,3 +60,27 @@ def interval_gaps(readings: DataFrame, key: str, start: str, end: str,
     return (joined.withColumn("__prev", prev)
             .where(F.col("__prev").isNotNull() & (F.col(start) > F.col("__prev")))
             .select(key, F.col("__prev").alias("gap_start"), F.col(start).alias("gap_end")))
+
+
+def joined_intervals(df: DataFrame, key: str, start: str, end: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the start of the unbroken stretch of intervals that each row belongs to.
+
+    A stretch goes on while the next interval of its key starts no later than the latest end
+    before it. ``bucket`` is as in ``interval_gaps``. ``df`` is read three times, so pass a stored table.
+    """
+    b = df.withColumn("__bucket", bucket)
+    inner = Window.partitionBy(key, "__bucket").orderBy(start, end)
+    buckets = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+
+    def from_earlier(rows: DataFrame, column: str) -> DataFrame:
+        """Add the largest ``column`` of all earlier buckets."""
+        summary = rows.groupBy(key, "__bucket").agg(F.max(column).alias("__top")).withColumn("__before", F.max("__top").over(buckets))
+        return rows.join(summary.drop("__top"), [key, "__bucket"])
+
+    latest = F.greatest(F.max(end).over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.col("__before"))
+    opened = from_earlier(b, end).withColumn("__latest", latest).withColumn(
+        "__opens", F.when(F.col("__latest").isNull() | (F.col(start) > F.col("__latest")), F.col(start))).drop("__before")
+    # By range, so that equal rows, whose order may differ from before, share what any of them opened.
+    own = F.max("__opens").over(inner.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (from_earlier(opened, "__opens").withColumn(out, F.coalesce(own, F.col("__before")))
+            .drop("__bucket", "__latest", "__opens", "__before"))

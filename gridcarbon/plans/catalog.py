@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcarbon.plans import (accounting, bookkeeping, charging, bookkeeping_sql, emissions, emissions_sql, ingest,
-                              ingest_sql, refresh, reporting, reporting_sql)
+from gridcarbon.plans import (accounting, bookkeeping, charging, bookkeeping_sql, emissions, emissions_sql, exports,
+                              ingest, ingest_sql, refresh, reporting, reporting_sql)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,6 +55,8 @@ JOBS: dict[str, Job] = {
     "redispatch_emissions_effect": accounting.redispatch_emissions_effect,
     "next_day_intensity_forecast": charging.next_day_intensity_forecast,
     "ev_shift_savings": charging.ev_shift_savings,
+    "ev_charging_sessions": charging.ev_charging_sessions,
+    "consumer_exports": exports.consumer_exports,
     # reports
     "monthly_cost": reporting.monthly_cost,
     "monthly_totals": reporting.monthly_totals,

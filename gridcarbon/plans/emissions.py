@@ -169,13 +169,17 @@ def fleet_emissions_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.sum("local_emissions").alias("local_g")))
 
 
-def ev_slot_parts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Slot shares of the energy that electric vehicles charged, with the meters' places."""
+def ev_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings during which an electric vehicle charged, with its energy as ``ev_kwh``."""
     readings = layers.silver_consumption(spark, base_dir)
     hours = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(3.6e9)
-    ev = readings.withColumn("ev_kwh", ev_kw(F.col("power"), EV_CHARGER_KW) * hours) \
+    return readings.withColumn("ev_kwh", ev_kw(F.col("power"), EV_CHARGER_KW) * hours) \
         .where(F.col("ev_kwh") > 0)
-    return slot_parts(spark, base_dir, energy="ev_kwh", readings=ev)
+
+
+def ev_slot_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slot shares of the energy that electric vehicles charged, with the meters' places."""
+    return slot_parts(spark, base_dir, energy="ev_kwh", readings=ev_readings(spark, base_dir))
 
 
 def ev_emissions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 
 import pytest
 from builders import FACTORS, SERIES_CODES, UTC, chunk, node, page, utc, write_tables
+from pyspark.sql import functions as F
 
-from gridcarbon.plans import accounting, charging, emissions
+from gridcarbon.operators.ordered import joined_intervals
+from gridcarbon.plans import accounting, charging, emissions, exports
 
 DAY = utc(2024, 1, 10)
 HOURS = [DAY + dt.timedelta(hours=i) for i in range(24)]
@@ -124,3 +127,45 @@ def test_forecast_uses_earlier_days_only(spark):
     errors = [(abs(x - actual), abs(known[t - dt.timedelta(days=7)] - actual)) for t, (x, actual) in found.items()
               if actual is not None and known.get(t - dt.timedelta(days=7)) is not None]
     assert sum(x for x, _ in errors) < sum(x for _, x in errors)
+
+
+def test_charging_sessions(spark, tmp_path):
+    evening = [DAY + dt.timedelta(hours=18 + i) for i in range(5)]
+    night = DAY + dt.timedelta(hours=23, minutes=30)
+    folder = tables(spark, tmp_path, area_chunks=mix("DE", "hour", {evening[0]: 100.0, evening[1]: 300.0, HOURS[23]: 200.0}), meter_pages=[
+        page("m1", [*(reading(t, 60, kwh, kwh / 4) for t, kwh in zip(evening, [13.0, 12.0, 11.0])),
+                    reading(night, 60, 22.0, 5.0), reading(night + dt.timedelta(hours=1), 60, 22.0)], SOON, "p"),
+        page("m2", [reading(evening[0], 60, 22.0, 4.0)], SOON, "q")])
+    found = sorted(map(tuple, charging.ev_charging_sessions(spark, folder).collect()))
+    plain = lambda t: t.replace(tzinfo=None)
+    assert found == [
+        ("m1", plain(evening[0]), plain(evening[2]), 22.0, pytest.approx(5.5), pytest.approx(4400.0), 0.0),
+        ("m1", plain(night), plain(night + dt.timedelta(hours=2)), 22.0, None, pytest.approx(1100.0), 16.5),
+        ("m2", plain(evening[0]), plain(evening[1]), 11.0, pytest.approx(2.0), None, 11.0)]
+
+
+def test_joined_intervals_equal_a_plain_walk(spark):
+    chance = random.Random(4)
+    rows = [(f"m{i % 3}", DAY + dt.timedelta(minutes=15 * (a := chance.randrange(900))), DAY + dt.timedelta(minutes=15 * (a + chance.choice([1, 1, 2, 4, 120]))))
+            for i in range(150)]
+    rows += rows[:5]
+    expected, latest, opened = [], {}, {}
+    for key, start, end in sorted(rows):
+        if key not in latest or start > latest[key]:
+            opened[key] = start
+        latest[key] = max(latest.get(key, end), end)
+        expected.append(tuple(x if isinstance(x, str) else x.replace(tzinfo=None) for x in (key, start, end, opened[key])))
+    df = spark.createDataFrame(rows, "meter_id string, s timestamp, e timestamp")
+    found = joined_intervals(df, "meter_id", "s", "e", F.to_date("s"), "opened").select("meter_id", "s", "e", "opened")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_consumers_get_their_meters_under_aliases(spark, tmp_path):
+    pages = [page(m, [reading(DAY, 60, kwh)], SOON, m) for m, kwh in (("m1", 1.0), ("m2", 2.0), ("m3", 3.0))]
+    run = lambda grants: exports.consumer_exports(spark, tables(spark, tmp_path, meter_pages=pages, access_grants=grants)).collect()
+    before = run([("Acme ", "m1"), ("acme", "m1"), ("acme", "m2"), (" ", "m1"), ("bolt", "M3")])
+    assert sorted((r.consumer, r.kwh) for r in before) == [("", 1.0), ("acme", 1.0), ("acme", 2.0)]
+    assert len({r.alias for r in before}) == 3 and not {"m1", "m2"} & {x for r in before for x in r}
+    # Aliases stay in later runs, and a new grant changes no other row.
+    after = run([("acme", "m1"), ("acme", "m2"), ("", "m1"), ("bolt", "m3")])
+    assert set(before) < set(after) and [r.kwh for r in set(after) - set(before)] == [3.0]
