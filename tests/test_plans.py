@@ -68,6 +68,23 @@ def test_thin_landing_scan_is_spread_to_the_cores(spark, small_dir):
     assert read_table(spark, small_dir, "meters").rdd.getNumPartitions() == 1
 
 
+def test_payloads_are_parsed_apart_from_a_wide_scan(spark, tmp_path):
+    from gridcarbon.plans.layers import silver_consumption
+    from gridcarbon.sources.tables import TASKS_PER_SPLIT, read_table
+    files = 3 * spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "meter_pages.parquet")
+    # Made-up pages, one a file.
+    (spark.range(files).selectExpr("concat('f', id) file_name", "'m' id", "'{\"nodes\":[]}' consumption", "timestamp_seconds(id) ingest_time")
+     .repartition(files).write.parquet(path))
+    splits = spark.read.parquet(path).rdd.getNumPartitions()
+    assert splits >= spark.sparkContext.defaultParallelism
+    pages = read_table(spark, str(tmp_path), "meter_pages")
+    assert pages.rdd.getNumPartitions() == TASKS_PER_SPLIT * splits
+    plan = physical_plan(silver_consumption(spark, str(tmp_path)))
+    below = plan[plan.index("from_json("):]
+    assert "Exchange hashpartitioning(file_name" in below and "RoundRobin" not in below
+
+
 def test_bounded_broadcast_falls_back_above_its_bound(spark):
     from gridcarbon.sources.tables import bounded_broadcast
     big = spark.range(1000).withColumnRenamed("id", "k")
