@@ -85,6 +85,21 @@ def test_payloads_are_parsed_apart_from_a_wide_scan(spark, tmp_path):
     assert "Exchange hashpartitioning(file_name" in below and "RoundRobin" not in below
 
 
+def test_tasks_that_parse_payloads_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
+    from gridcarbon.sources import tables
+    files = 3 * spark.sparkContext.defaultParallelism
+    path = tmp_path / "meter_pages.parquet"
+    # Made-up pages, one a file.
+    (spark.range(files).selectExpr("concat('f', id) file_name", "'m' id", "'{\"nodes\":[]}' consumption", "timestamp_seconds(id) ingest_time")
+     .repartition(files).write.parquet(str(path)))
+    stored = sum(f.stat().st_size for f in path.glob("part-*.parquet"))
+    assert tables.read_table(spark, str(tmp_path), "meter_pages").rdd.getNumPartitions() < 150
+    monkeypatch.setattr(tables, "TASK_BYTES", stored // 150)
+    assert tables.read_table(spark, str(tmp_path), "meter_pages").rdd.getNumPartitions() == stored // (stored // 150)
+    monkeypatch.setattr(tables, "TASK_BYTES", 1)
+    assert tables.read_table(spark, str(tmp_path), "meter_pages").rdd.getNumPartitions() == tables.UNSORTED_TASKS
+
+
 def test_bounded_broadcast_falls_back_above_its_bound(spark):
     from gridcarbon.sources.tables import bounded_broadcast
     big = spark.range(1000).withColumnRenamed("id", "k")
