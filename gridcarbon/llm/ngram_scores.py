@@ -10,13 +10,16 @@ once, from single words up; requests of all blocks for the same key meet in one
 bucket, where the counts are summed and answered. What follows very common contexts is
 spread over all buckets, and what follows a context that no other block has is counted
 in the block itself. The answers are tables partitioned by block, so a task reads only
-what its own texts need, however large the model is.
+what its own texts need, however large the model is. Requests for longer n-grams take more
+room than the texts, so the longest go out in several passes, each for a part of the keys.
+Once counted, words have numbers, small for frequent ones, which pack better than hashes.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.llm.text import coded_words, hash_words, mix, slices
-from gridcarbon.session import new_run_dir
+from gridcarbon.session import freed_shuffles, new_run_dir
 
 BLOCK_TOKENS = 1_000_000
 # Counts above this are taken as they are.
@@ -36,19 +39,27 @@ COMMON_SHARE = 5e-5
 END = np.uint64(0x5851F42D4C957F2D)
 # Words of the longest n-grams.
 ORDER = 3
+# Passes in which n-grams of three or more words are counted: each takes its share of the disk, and builds the n-grams anew.
+PASSES = 2
 
 _ZSTD = pa.Codec("zstd", 1)
-REPLY = "block long, slot long, counts binary, contexts binary, sums array<double>, common array<struct<context:long,facts:array<double>>>"
+REQUEST = "slot long, block long, contexts binary, runs binary, words binary, counts binary, lower binary, sums array<double>"
+REPLY = "block long, slot long, counts binary, contexts binary, less binary, sums array<double>, common array<struct<context:long,facts:array<double>>>"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array as compressed bytes."""
+    """An array as compressed bytes. Of integers, first the lowest byte of each, then the next, as the upper ones are mostly alike."""
+    if values.dtype.kind in "iu":
+        values = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T)
     return values.nbytes.to_bytes(8, "little") + _ZSTD.compress(values.tobytes(), asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     """The array that ``pack`` took."""
-    return np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), kind)
+    data = _ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+    if np.dtype(kind).kind in "iu":
+        return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+    return np.frombuffer(data, kind)
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -76,6 +87,13 @@ def discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return counts * np.where(counts > DISCOUNTED, 1.0, kept[np.minimum(counts, DISCOUNTED)])
 
 
+def word_chances(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Probabilities of single words with these counts; ``sums`` are those of all words."""
+    kept = discounts(sums[1:])
+    divisor, rest = left_over(sums[0], sums[2:2 + DISCOUNTED], kept)
+    return np.where(counts > 0, discounted(counts, kept) / max(divisor, 1), rest)
+
+
 class Block:
     """The tokens of many documents, as ranks in the block's own word list, which is in order of hash."""
 
@@ -120,22 +138,21 @@ def _requests(block: int, slot: np.ndarray, context: np.ndarray, word: np.ndarra
               lower: np.ndarray, parts: int) -> Iterator[dict]:
     """One message for each slot; keys are in order of slot, and those of one context lie together.
 
-    Of each word's hash go the upper ``parts`` times 16 bits: among the words that
-    follow one context, 48 bits tell all apart.
+    Of each word go the lower ``parts`` times 16 bits: a hash needs all four, a number three.
     """
-    word = np.ascontiguousarray(word.view(np.uint16).reshape(-1, 4)[:, 4 - parts:])
+    word = word.view(np.uint16).reshape(-1, 4)[:, :parts]
     starts = np.append(_runs(slot), len(slot))
     for a, b in zip(starts[:-1], starts[1:]):
         first = _runs(context[a:b])
         yield {"slot": int(slot[a]), "block": block, "contexts": pack(context[a:b][first]),
-               "runs": pack(np.diff(np.append(first, b - a)).astype(np.int32)), "words": pack(word[a:b]),
+               "runs": pack(np.diff(np.append(first, b - a)).astype(np.int32)), "words": pack(word[a:b].T.ravel()),
                "counts": pack(counts[a:b].astype(np.int32)), "lower": pack(lower[a:b]), "sums": None}
 
 
-def _hashes(parts: np.ndarray, n: int) -> np.ndarray:
+def _whole(parts: np.ndarray, n: int) -> np.ndarray:
     whole = np.zeros((n, 4), np.uint16)
-    parts = parts.reshape(n, -1)
-    whole[:, 4 - parts.shape[1]:] = parts
+    parts = parts.reshape(-1, n).T
+    whole[:, :parts.shape[1]] = parts
     return whole.view(np.uint64)[:, 0]
 
 
@@ -151,55 +168,73 @@ def _facts(counts: np.ndarray, lower: np.ndarray, first: np.ndarray) -> np.ndarr
     return np.stack([np.add.reduceat(x.astype(np.float64), first) if len(first) else np.empty(0) for x in columns], 1)
 
 
-def _answer(slot: int, rows: list[dict]) -> Iterator[dict]:
+def _answer(slot: int, rows: list[dict], buckets: int = 0, singles: np.ndarray | None = None) -> Iterator[dict]:
     """Sum the counts of one slot's keys over all blocks, and tell each block those it asked for.
 
-    Each count goes out doubled, plus one if more than one block asked.
+    Each count goes out doubled, plus one if more than one block asked. With ``buckets``, the
+    keys are single words and get numbers. With ``singles``, the sums of all single words, the
+    keys are pairs, and came with the counts of their second words in place of probabilities.
     """
     local = sum((np.array(x["sums"]) for x in rows if x["sums"]), np.zeros(DISCOUNTED + 3))
     rows = [x for x in rows if not x["sums"]]
     if not rows:
-        yield {"block": -1, "slot": slot, "counts": None, "contexts": None, "sums": local.tolist(), "common": None}
+        yield {"block": -1, "slot": slot, "counts": None, "contexts": None, "less": None, "sums": local.tolist(), "common": None}
         return
     runs = [unpack(x["runs"], np.int32) for x in rows]
-    words = [_hashes(unpack(x["words"], np.uint16), r.sum()) for x, r in zip(rows, runs)]
+    words = [_whole(unpack(x["words"], np.uint16), r.sum()) for x, r in zip(rows, runs)]
     context = np.concatenate([np.repeat(unpack(x["contexts"], np.uint64), r) for x, r in zip(rows, runs)])
     word = np.concatenate(words)
     order = np.lexsort((word, context))
     new = np.append(True, (context[order][1:] != context[order][:-1]) | (word[order][1:] != word[order][:-1]))
     starts = np.flatnonzero(new)
     sums = np.add.reduceat(np.concatenate([unpack(x["counts"], np.int32) for x in rows])[order].astype(np.int64), starts)
-    lower = np.concatenate([unpack(x["lower"], np.float64) for x in rows])[order][starts]
+    kind = np.float64 if singles is None else np.int64
+    lower = np.maximum.reduceat(np.concatenate([unpack(x["lower"], kind) for x in rows])[order], starts)
+    if singles is not None:
+        lower = word_chances(lower, singles)
+    if buckets:
+        numbers, ranks = np.empty(len(order), np.int64), np.empty(len(sums), np.int64)
+        ranks[np.argsort(-sums, kind="stable")] = np.arange(len(sums))
+        numbers[order] = (ranks * buckets + slot // 2)[np.cumsum(new) - 1]
     totals = np.empty(len(order), np.int64)
     totals[order] = (2 * sums + (np.diff(np.append(starts, len(order))) > 1))[np.cumsum(new) - 1]
     contexts = context[order][starts]
     first = _runs(contexts)
     facts = _facts(sums, lower, first)
     at = 0
-    for row, asked in zip(rows, words):
-        ctx = np.searchsorted(contexts[first], unpack(row["contexts"], np.uint64))
-        yield {"block": row["block"], "slot": slot, "counts": pack(totals[at:at + len(asked)]),
-               "contexts": pack(facts[ctx].T.copy()) if slot % 2 == 0 else None, "sums": None, "common": None}
-        at += len(asked)
-    yield {"block": -1, "slot": slot, "counts": None, "contexts": None,
+    for row, run in zip(rows, runs):
+        counts = totals[at:at + run.sum()]
+        if buckets:
+            yield {"block": row["block"], "slot": slot, "counts": pack(counts), "contexts": pack(numbers[at:at + len(counts)]),
+                   "less": None, "sums": None, "common": None}
+            at += len(counts)
+            continue
+        told = facts[np.searchsorted(contexts[first], unpack(row["contexts"], np.uint64))]
+        # Only words never seen after a context need what the known ones have without its first word.
+        told[np.minimum.reduceat(counts, np.cumsum(run) - run) > 1, -1] = 0
+        yield {"block": row["block"], "slot": slot, "counts": pack(counts),
+               "contexts": pack(told[:, :-1].T.astype(np.int64).ravel()) if slot % 2 == 0 else None,
+               "less": pack(told[:, -1]) if slot % 2 == 0 else None, "sums": None, "common": None}
+        at += len(counts)
+    yield {"block": -1, "slot": slot, "counts": None, "contexts": None, "less": None,
            "sums": (local + _sums(sums)).tolist(),
            "common": [{"context": c, "facts": f} for c, f in zip(contexts[first].view(np.int64).tolist(), facts.tolist())]
            if slot % 2 else None}
 
 
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(buckets: int, singles: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("block", pa.int64()), ("slot", pa.int64()), ("counts", pa.binary()), ("contexts", pa.binary()),
-                        ("sums", pa.list_(pa.float64())),
+                        ("less", pa.binary()), ("sums", pa.list_(pa.float64())),
                         ("common", pa.list_(pa.struct([("context", pa.int64()), ("facts", pa.list_(pa.float64()))])))])
     rows: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
             if rows and rows[0]["slot"] != row["slot"]:
-                yield pa.RecordBatch.from_pylist(list(_answer(rows[0]["slot"], rows)), schema)
+                yield pa.RecordBatch.from_pylist(list(_answer(rows[0]["slot"], rows, buckets, singles)), schema)
                 rows = []
             rows.append(row)
     if rows:
-        yield pa.RecordBatch.from_pylist(list(_answer(rows[0]["slot"], rows)), schema)
+        yield pa.RecordBatch.from_pylist(list(_answer(rows[0]["slot"], rows, buckets, singles)), schema)
 
 
 def _read_answers(folder: str, block: int) -> list[dict]:
@@ -207,7 +242,7 @@ def _read_answers(folder: str, block: int) -> list[dict]:
     system, path = fs.FileSystem.from_uri(f"{folder}/block={block}")
     files = system.get_file_info(fs.FileSelector(path, allow_not_found=True))  # a block may have had nothing to ask
     rows = [row for x in files if x.base_name.endswith(".parquet")
-            for row in pq.ParquetFile(system.open_input_file(x.path)).read(["slot", "counts", "contexts"]).to_pylist()]
+            for row in pq.ParquetFile(system.open_input_file(x.path)).read(["slot", "counts", "contexts", "less"]).to_pylist()]
     return sorted(rows, key=lambda x: x["slot"])
 
 
@@ -244,7 +279,7 @@ class Level:
             slot = np.where(spread, 2 * (self.hashes % n) + np.uint64(1), 2 * (self.context % n))
         self.slot, self.spread, self.local = slot.astype(np.int64), spread, np.flatnonzero(~asked)
         asked = np.flatnonzero(asked)
-        self.order = asked[np.argsort(self.slot[asked], kind="stable")]
+        self.order = asked[np.argsort(self.slot[asked].astype(np.min_scalar_type(2 * buckets)), kind="stable")]
         self.counts = np.bincount(self.each[block.learn & (self.each >= 0)], minlength=len(self.word))
 
     def slim(self) -> None:
@@ -252,12 +287,18 @@ class Level:
         for name in ("before", "word", "context", "hashes", "less", "slot", "spread", "local", "order", "shared"):
             delattr(self, name)
 
-    def ask(self, buckets: int) -> Iterator[dict]:
-        """Requests for the n-grams that other blocks may have too, and the sums of the others."""
-        to = self.order
-        yield from _requests(self.block.name, self.slot[to], self.context[to], self.block.words[self.word[to]], self.counts[to],
-                             self.less[to], 3 if self.lower else 4)
-        if len(self.local):
+    def ask(self, buckets: int, part: int = 0, parts: int = 1) -> Iterator[dict]:
+        """One of several parts of the requests for n-grams that other blocks may have too; the first has the sums of the others.
+
+        The chance of an n-gram without its first word comes from the blocks that learn it; for pairs, the word's count says it.
+        """
+        to = self.order[self.slot[self.order] // 2 % parts == part]
+        pairs = self.lower and not self.lower.lower
+        less = self.lower.counts[self.word[to]] if pairs else self.less[to]
+        words = self.block.numbers if self.lower else self.block.words
+        yield from _requests(self.block.name, self.slot[to], self.context[to], words[self.word[to]], self.counts[to],
+                             less * (self.counts[to] > 0), 3 if self.lower else 4)
+        if len(self.local) and part == 0:
             yield {"slot": 2 * (self.block.name % buckets), "block": self.block.name, "contexts": None, "runs": None, "words": None,
                    "counts": None, "lower": None, "sums": _sums(self.counts[self.local]).tolist()}
 
@@ -269,8 +310,8 @@ class Level:
             counts = np.concatenate([unpack(x["counts"], np.int64) for x in answers])
             self.counts[to], self.shared[to] = counts >> 1, counts & 1
         if self.lower is None:
-            divisor, rest = left_over(sums[0], sums[2:2 + DISCOUNTED], kept)
-            self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / max(divisor, 1), rest)
+            self.chance, self.block.numbers = word_chances(self.counts, sums), np.empty(len(self.word), np.int64)
+            self.block.numbers[to] = np.concatenate([unpack(x["contexts"], np.int64) for x in answers])
             return
         facts = np.zeros((len(self.lower.word), DISCOUNTED + 2))
         first = _runs(self.before[self.local])
@@ -278,8 +319,9 @@ class Level:
         whole = to[~self.spread[to]]
         whole = whole[_runs(self.before[whole])]
         if len(whole):
-            facts[self.before[whole]] = np.concatenate([unpack(x["contexts"], np.float64).reshape(DISCOUNTED + 2, -1).T
-                                                        for x in answers if x["contexts"] is not None])
+            told = [x for x in answers if x["contexts"] is not None]
+            facts[self.before[whole], :-1] = np.concatenate([unpack(x["contexts"], np.int64).reshape(DISCOUNTED + 1, -1).T for x in told])
+            facts[self.before[whole], -1] = np.concatenate([unpack(x["less"], np.float64) for x in told])
         spread = to[self.spread[to]]
         if len(spread):
             facts[self.before[spread]] = common[np.searchsorted(contexts, self.context[spread])]
@@ -301,7 +343,7 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     if order < 1:
         raise ValueError("order must be 1 or more")
-    spark, share = docs.sparkSession, COMMON_SHARE
+    spark, share, passes = docs.sparkSession, COMMON_SHARE, PASSES
     folder = new_run_dir(spark, "ngram-scores")
     docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn")).mapInArrow(
         _blocks, "block long, words binary, tokens binary, doc_ids binary, lengths binary, learn binary").write.parquet(f"{folder}/blocks")
@@ -322,17 +364,21 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def learn(model: list) -> tuple:
         """The next order: its sums, and the facts of its very common contexts."""
-        def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, parts = f"{folder}/{len(model) + 1}", min(passes, buckets) if len(model) > 1 else 1
+
+        def requests(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
                     block = Block(batch.slice(i, 1).to_pylist()[0])
                     level = Level(block, levels(block, model), buckets, share * model[0][0][0] if model else 0)
-                    yield pa.RecordBatch.from_pylist(list(level.ask(buckets)), asked)
-
-        name = f"{folder}/{len(model) + 1}"
-        (blocks.mapInArrow(requests, "slot long, block long, contexts binary, runs binary, words binary, counts binary, lower binary, sums array<double>")
-         .repartition(2 * buckets, "slot").sortWithinPartitions("slot", "block").mapInArrow(_answers, REPLY)
-         .repartition("block").write.partitionBy("block").parquet(name))
+                    yield pa.RecordBatch.from_pylist(list(level.ask(buckets, part, parts)), asked)
+
+        answer = partial(_answers, 0 if model else buckets, model[0][0] if len(model) == 1 else None)
+        for part in range(parts):
+            with freed_shuffles(spark):
+                (blocks.mapInArrow(partial(requests, part), REQUEST)
+                 .repartition(-(-2 * buckets // parts), "slot").sortWithinPartitions("slot", "block").mapInArrow(answer, REPLY)
+                 .repartition("block").write.partitionBy("block").mode("append").parquet(name))
         answers = spark.read.schema(REPLY).parquet(name).where("block = -1")
         sums = answers.agg(*[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0.0)) for i in range(DISCOUNTED + 3)]).first()
         # One row for each very common context, so 1/COMMON_SHARE at most.

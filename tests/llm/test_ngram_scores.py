@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from gridcarbon.llm import ngram_scores
+from gridcarbon.session import freed_shuffles
 
 TEXTS = ["the cat sat on the mat", "The cat ran", "a dog sat on a mat", "the the the the the the the cat", "", None,
          "  the\tdog\nran on  ", "the cat sat on the mat", "new words only here"]
@@ -66,3 +67,21 @@ def test_counts_of_all_blocks_together_exceed_32_bits():
     ask = lambda block: next(ngram_scores._requests(block, np.zeros(1, np.int64), one, one, np.array([2 ** 31 - 1]), np.zeros(1), 4))
     first, second, _ = ngram_scores._answer(0, [ask(1), ask(2)])
     assert [ngram_scores.unpack(x["counts"], np.int64).tolist() for x in (first, second)] == [[2 * (2 ** 32 - 2) + 1]] * 2
+
+
+def test_requests_stay_small_and_leave_no_shuffle_files(spark):
+    """Frequent words go as small numbers, and what only unseen words need isn't sent without them."""
+    words, counts = np.arange(1, 5001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.ones(5000, np.int64)
+    slot, context = np.zeros(5000, np.int64), np.arange(5000, dtype=np.uint64)
+    ask = next(ngram_scores._requests(1, slot, context, np.arange(5000), counts, counts, 3))
+    assert len(ask["words"]) < 3 * 5000 and len(ask["lower"]) < 5000
+    told = next(ngram_scores._answer(0, [ask], singles=np.array([5000.0, 5000, 5000, 0, 0, 0, 0, 0])))
+    assert not ngram_scores.unpack(told["less"], np.float64).any()
+    ask = next(ngram_scores._requests(1, slot, np.zeros(5000, np.uint64), words, counts, counts * 0.0, 4))
+    told = next(ngram_scores._answer(0, [ask], buckets=7))
+    assert sorted(ngram_scores.unpack(told["contexts"], np.int64)) == list(range(0, 35000, 7))
+
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with freed_shuffles(spark):
+        assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
