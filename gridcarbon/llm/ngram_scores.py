@@ -313,22 +313,30 @@ class Level:
             self.chance, self.block.numbers = word_chances(self.counts, sums), np.empty(len(self.word), np.int64)
             self.block.numbers[to] = np.concatenate([unpack(x["contexts"], np.int64) for x in answers])
             return
-        facts = np.zeros((len(self.lower.word), DISCOUNTED + 2))
-        first = _runs(self.before[self.local])
-        facts[self.before[self.local][first]] = _facts(self.counts[self.local], self.less[self.local], first)
+        divisor, backoff = np.ones(len(self.lower.word)), np.ones(len(self.lower.word))
+
+        def take(before: np.ndarray, sums: np.ndarray, less: np.ndarray) -> None:
+            total = sums[:, 0]
+            whole, rest = left_over(total, sums[:, 1:], kept)
+            divisor[before] = np.maximum(whole, 1)
+            backoff[before] = np.where(total > 0, rest / np.maximum(1 - less, 1e-300), 1.0)
+
+        if len(self.local):
+            first = _runs(self.before[self.local])
+            facts = _facts(self.counts[self.local], self.less[self.local], first)
+            take(self.before[self.local][first], facts[:, :-1], facts[:, -1])
         whole = to[~self.spread[to]]
         whole = whole[_runs(self.before[whole])]
         if len(whole):
             told = [x for x in answers if x["contexts"] is not None]
-            facts[self.before[whole], :-1] = np.concatenate([unpack(x["contexts"], np.int64).reshape(DISCOUNTED + 1, -1).T for x in told])
-            facts[self.before[whole], -1] = np.concatenate([unpack(x["less"], np.float64) for x in told])
+            take(self.before[whole], np.concatenate([unpack(x["contexts"], np.int64).reshape(DISCOUNTED + 1, -1) for x in told], 1).T,
+                 np.concatenate([unpack(x["less"], np.float64) for x in told]))
         spread = to[self.spread[to]]
         if len(spread):
-            facts[self.before[spread]] = common[np.searchsorted(contexts, self.context[spread])]
-        total = facts[:, 0]
-        divisor, rest = left_over(total, facts[:, 1:-1], kept)
-        backoff = np.where(total > 0, rest / np.maximum(1 - facts[:, -1], 1e-300), 1.0)
-        self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / np.maximum(divisor, 1)[self.before],
+            spread = spread[np.unique(self.before[spread], return_index=True)[1]]
+            facts = common[np.searchsorted(contexts, self.context[spread])]
+            take(self.before[spread], facts[:, :-1], facts[:, -1])
+        self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / divisor[self.before],
                                backoff[self.before] * self.less)
 
 
@@ -348,7 +356,7 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn")).mapInArrow(
         _blocks, "block long, words binary, tokens binary, doc_ids binary, lengths binary, learn binary").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    buckets = max(1, blocks.count())
+    buckets = -(-blocks.count() // 2) or 1  # the fewer, the larger and better packed are the messages
     asked = pa.schema([("slot", pa.int64()), ("block", pa.int64()), *((x, pa.binary()) for x in ("contexts", "runs", "words", "counts", "lower")),
                        ("sums", pa.list_(pa.float64()))])
 
