@@ -11,7 +11,7 @@ bucket, where the counts are summed and answered. What follows very common conte
 spread over all buckets, and what follows a context that no other block has is counted
 in the block itself. The answers are tables partitioned by block, so a task reads only
 what its own texts need, however large the model is. Requests for longer n-grams take more
-room than the texts, so the longest go out in several passes, each for a part of the keys.
+room than the texts, so they go out in several passes, each for a part of the keys.
 Once counted, words have numbers, small for frequent ones, which pack better than hashes.
 """
 
@@ -39,7 +39,7 @@ COMMON_SHARE = 5e-5
 END = np.uint64(0x5851F42D4C957F2D)
 # Words of the longest n-grams.
 ORDER = 3
-# Passes in which n-grams of three or more words are counted: each takes its share of the disk, and builds the n-grams anew.
+# Passes in which n-grams of two or more words are counted: each takes its share of the disk, and builds the n-grams anew.
 PASSES = 2
 
 _ZSTD = pa.Codec("zstd", 1)
@@ -87,20 +87,16 @@ def discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return counts * np.where(counts > DISCOUNTED, 1.0, kept[np.minimum(counts, DISCOUNTED)])
 
 
-def word_chances(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Probabilities of single words with these counts; ``sums`` are those of all words."""
-    kept = discounts(sums[1:])
-    divisor, rest = left_over(sums[0], sums[2:2 + DISCOUNTED], kept)
-    return np.where(counts > 0, discounted(counts, kept) / max(divisor, 1), rest)
-
-
 class Block:
     """The tokens of many documents, as ranks in the block's own word list, which is in order of hash."""
 
     def __init__(self, row: dict):
         self.name = row["block"]
-        self.words = unpack(row["words"], np.uint64)
-        self.tokens = unpack(row["tokens"], np.int32)
+        words = unpack(row["words"], np.uint64)  # the most frequent first
+        order = np.argsort(words)
+        ranks = np.empty(len(words), np.int32)
+        ranks[order] = np.arange(len(words), dtype=np.int32)
+        self.words, self.tokens = words[order], ranks[unpack(row["tokens"], np.int32)]
         self.doc_ids, self.lengths = unpack(row["doc_ids"], np.int64), unpack(row["lengths"], np.int64)
         self.learn = np.repeat(unpack(row["learn"], np.bool_), self.lengths)
 
@@ -123,12 +119,24 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _block(held: list[tuple]) -> pa.RecordBatch:
     hashes, doc_ids, lengths, learn = (np.concatenate(x) for x in zip(*held))
-    words, tokens = np.unique(hashes, return_inverse=True)
+    words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    # Small numbers for frequent words pack better.
+    order = np.argsort(-counts, kind="stable")
+    ranks = np.empty(len(words), np.int32)
+    ranks[order] = np.arange(len(words), dtype=np.int32)
     return pa.RecordBatch.from_pylist([{
-        "block": uuid.uuid4().int >> 66, "words": pack(words), "tokens": pack(tokens.astype(np.int32)),
+        "block": uuid.uuid4().int >> 66, "words": pack(words[order]), "tokens": pack(ranks[tokens]),
         "doc_ids": pack(doc_ids.astype(np.int64)), "lengths": pack(lengths.astype(np.int64)), "learn": pack(learn.astype(np.bool_))}])
 
 
+def join_codes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The code of each n-gram, from that of its context and the number of its last word.
+
+    Two numbers below 2^32 are put side by side, which packs better than a hash.
+    """
+    return np.where((context | word) >> np.uint64(32) == 0, context << np.uint64(32) | word, mix(context, word))
+
+
 def _runs(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
@@ -163,7 +171,7 @@ def _sums(counts: np.ndarray) -> np.ndarray:
 
 def _facts(counts: np.ndarray, lower: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each context, whose keys begin at ``first``: their sum, how many have each count from 1 to 5, and the
-    probability that the known ones have without the context's first word."""
+    probability or discounted count that the known ones have together without the context's first word."""
     columns = [counts, *((counts == r) for r in range(1, DISCOUNTED + 1)), lower * (counts > 0)]
     return np.stack([np.add.reduceat(x.astype(np.float64), first) if len(first) else np.empty(0) for x in columns], 1)
 
@@ -172,8 +180,8 @@ def _answer(slot: int, rows: list[dict], buckets: int = 0, singles: np.ndarray |
     """Sum the counts of one slot's keys over all blocks, and tell each block those it asked for.
 
     Each count goes out doubled, plus one if more than one block asked. With ``buckets``, the
-    keys are single words and get numbers. With ``singles``, the sums of all single words, the
-    keys are pairs, and came with the counts of their second words in place of probabilities.
+    keys are single words and get numbers. With ``singles``, the sums over every single n-gram that is
+    one word shorter, the keys came with their counts without the first word, which are discounted.
     """
     local = sum((np.array(x["sums"]) for x in rows if x["sums"]), np.zeros(DISCOUNTED + 3))
     rows = [x for x in rows if not x["sums"]]
@@ -188,10 +196,9 @@ def _answer(slot: int, rows: list[dict], buckets: int = 0, singles: np.ndarray |
     new = np.append(True, (context[order][1:] != context[order][:-1]) | (word[order][1:] != word[order][:-1]))
     starts = np.flatnonzero(new)
     sums = np.add.reduceat(np.concatenate([unpack(x["counts"], np.int32) for x in rows])[order].astype(np.int64), starts)
-    kind = np.float64 if singles is None else np.int64
-    lower = np.maximum.reduceat(np.concatenate([unpack(x["lower"], kind) for x in rows])[order], starts)
+    lower = np.maximum.reduceat(np.concatenate([unpack(x["lower"], np.int64) for x in rows])[order], starts)
     if singles is not None:
-        lower = word_chances(lower, singles)
+        lower = discounted(lower, discounts(singles[1:]))
     if buckets:
         numbers, ranks = np.empty(len(order), np.int64), np.empty(len(sums), np.int64)
         ranks[np.argsort(-sums, kind="stable")] = np.arange(len(sums))
@@ -257,8 +264,9 @@ class Level:
         self.block, self.lower, n = block, lower, np.uint64(buckets)
         if lower is None:
             self.each, self.word = block.tokens, np.arange(len(block.words), dtype=np.int32)
-            self.before, self.context, self.hashes = np.zeros_like(self.word), np.zeros_like(block.words), block.words
+            self.before, self.context = np.zeros_like(self.word), np.zeros_like(block.words)
             self.less, asked, spread = np.zeros(len(self.word)), np.ones(len(self.word), bool), np.zeros(len(self.word), bool)
+            self.shorter_counts, self.shorter_divisor = np.zeros(len(self.word), np.int64), np.ones(len(self.word))
             slot = 2 * (block.words % n)
         else:
             before = np.concatenate([np.array([-1], np.int32), lower.each[:-1]])
@@ -269,14 +277,14 @@ class Level:
             self.each[at] = each
             self.before, self.word = ((x.astype(np.int32)) for x in np.divmod(keys, len(block.words)))
             del keys, before
-            self.context = lower.hashes[self.before]
-            self.hashes = mix(self.context, block.words[self.word])
+            self.context = lower.codes[self.before]
+            self.codes = join_codes(self.context, block.numbers[self.word].view(np.uint64))
             shorter = np.empty(len(self.word), np.int32)
             shorter[each] = lower.each[at]
             del each, at
-            self.less = lower.chance[shorter]
+            self.less, self.shorter_counts, self.shorter_divisor = lower.chance[shorter], lower.counts[shorter], lower.divisor[shorter]
             asked, spread = lower.shared[self.before], lower.counts[self.before] > common
-            slot = np.where(spread, 2 * (self.hashes % n) + np.uint64(1), 2 * (self.context % n))
+            slot = 2 * (mix(np.where(spread, self.codes, self.context), END) % n) + spread.astype(np.uint64)
         self.slot, self.spread, self.local = slot.astype(np.int64), spread, np.flatnonzero(~asked)
         asked = np.flatnonzero(asked)
         self.order = asked[np.argsort(self.slot[asked].astype(np.min_scalar_type(2 * buckets)), kind="stable")]
@@ -284,20 +292,20 @@ class Level:
 
     def slim(self) -> None:
         """Keep only what scores need, once the next order is built."""
-        for name in ("before", "word", "context", "hashes", "less", "slot", "spread", "local", "order", "shared"):
+        for name in ("before", "word", "context", "codes", "less", "shorter_counts", "shorter_divisor", "divisor", "slot", "spread",
+                     "local", "order", "shared"):
             delattr(self, name)
 
     def ask(self, buckets: int, part: int = 0, parts: int = 1) -> Iterator[dict]:
         """One of several parts of the requests for n-grams that other blocks may have too; the first has the sums of the others.
 
-        The chance of an n-gram without its first word comes from the blocks that learn it; for pairs, the word's count says it.
+        The blocks that learn an n-gram tell its count without its first word. Its probability follows from that, since all
+        n-grams after one context have the same divisor, and counts are small numbers, which pack far better.
         """
         to = self.order[self.slot[self.order] // 2 % parts == part]
-        pairs = self.lower and not self.lower.lower
-        less = self.lower.counts[self.word[to]] if pairs else self.less[to]
         words = self.block.numbers if self.lower else self.block.words
         yield from _requests(self.block.name, self.slot[to], self.context[to], words[self.word[to]], self.counts[to],
-                             less * (self.counts[to] > 0), 3 if self.lower else 4)
+                             self.shorter_counts[to] * (self.counts[to] > 0), 3 if self.lower else 4)
         if len(self.local) and part == 0:
             yield {"slot": 2 * (self.block.name % buckets), "block": self.block.name, "contexts": None, "runs": None, "words": None,
                    "counts": None, "lower": None, "sums": _sums(self.counts[self.local]).tolist()}
@@ -310,8 +318,12 @@ class Level:
             counts = np.concatenate([unpack(x["counts"], np.int64) for x in answers])
             self.counts[to], self.shared[to] = counts >> 1, counts & 1
         if self.lower is None:
-            self.chance, self.block.numbers = word_chances(self.counts, sums), np.empty(len(self.word), np.int64)
+            whole, rest = left_over(sums[0], sums[2:2 + DISCOUNTED], kept)
+            self.divisor = np.full(len(self.word), max(whole, 1.0))
+            self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / self.divisor, rest)
+            self.block.numbers = np.empty(len(self.word), np.int64)
             self.block.numbers[to] = np.concatenate([unpack(x["contexts"], np.int64) for x in answers])
+            self.codes = self.block.numbers.view(np.uint64)
             return
         divisor, backoff = np.ones(len(self.lower.word)), np.ones(len(self.lower.word))
 
@@ -330,13 +342,14 @@ class Level:
         if len(whole):
             told = [x for x in answers if x["contexts"] is not None]
             take(self.before[whole], np.concatenate([unpack(x["contexts"], np.int64).reshape(DISCOUNTED + 1, -1) for x in told], 1).T,
-                 np.concatenate([unpack(x["less"], np.float64) for x in told]))
+                 np.concatenate([unpack(x["less"], np.float64) for x in told]) / self.shorter_divisor[whole])
         spread = to[self.spread[to]]
         if len(spread):
             spread = spread[np.unique(self.before[spread], return_index=True)[1]]
             facts = common[np.searchsorted(contexts, self.context[spread])]
-            take(self.before[spread], facts[:, :-1], facts[:, -1])
-        self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / divisor[self.before],
+            take(self.before[spread], facts[:, :-1], facts[:, -1] / self.shorter_divisor[spread])
+        self.divisor = divisor[self.before]
+        self.chance = np.where(self.counts > 0, discounted(self.counts, kept) / self.divisor,
                                backoff[self.before] * self.less)
 
 
@@ -372,7 +385,7 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def learn(model: list) -> tuple:
         """The next order: its sums, and the facts of its very common contexts."""
-        name, parts = f"{folder}/{len(model) + 1}", min(passes, buckets) if len(model) > 1 else 1
+        name, parts = f"{folder}/{len(model) + 1}", min(passes, buckets) if model else 1
 
         def requests(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -381,7 +394,7 @@ def katz_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
                     level = Level(block, levels(block, model), buckets, share * model[0][0][0] if model else 0)
                     yield pa.RecordBatch.from_pylist(list(level.ask(buckets, part, parts)), asked)
 
-        answer = partial(_answers, 0 if model else buckets, model[0][0] if len(model) == 1 else None)
+        answer = partial(_answers, 0 if model else buckets, model[-1][0] if model else None)
         for part in range(parts):
             with freed_shuffles(spark):
                 (blocks.mapInArrow(partial(requests, part), REQUEST)

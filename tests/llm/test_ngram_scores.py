@@ -85,3 +85,11 @@ def test_requests_stay_small_and_leave_no_shuffle_files(spark):
     with freed_shuffles(spark):
         assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
+def test_contexts_of_frequent_words_pack_well():
+    first, second = (x.ravel().astype(np.uint64) for x in np.meshgrid(np.arange(100), np.arange(100)))
+    codes = ngram_scores.join_codes(first, second)
+    assert len(np.unique(codes)) == 10_000 and len(ngram_scores.pack(codes)) < 2 * 10_000
+    large = np.array([2 ** 32, 1], np.uint64)
+    assert len(np.unique(np.append(codes, ngram_scores.join_codes(large, large[::-1])))) == 10_002
